@@ -62,13 +62,14 @@ def fold_by_key(
     b0, b1 = "_run_part", "_run_block"
     runs = df.withColumns({b0: F.col(order[0]), b1: F.expr(f"`{order[1]}` div {int(bucket_width)}")})
     partial_ddl = f"`{key}` {key_type}, {b0} {df.schema[order[0]].dataType.simpleString()}, {b1} bigint, {fold.partial_schema}"
+    partial_names = [f.name for f in StructType.fromDDL(partial_ddl).fields]
 
     def fold_run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values([key, *order], kind="stable")
         out = fold.fold_runs(pdf, key)
         out[b0] = pdf[b0].iloc[0]
         out[b1] = pdf[b1].iloc[0]
-        return out[[f.name for f in StructType.fromDDL(partial_ddl).fields]]
+        return out[partial_names]
 
     partial = runs.groupBy(b0, b1).applyInPandas(fold_run, partial_ddl)
     result_ddl = f"`{key}` {key_type}, {fold.result_schema}"

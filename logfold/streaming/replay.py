@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -84,10 +85,14 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Runs a query over everything available now, then stops.
 
     Restarting with the same checkpoint continues after the last committed
-    micro-batch: only input that arrived since is processed.
+    micro-batch: only input that arrived since is processed. A failed query
+    is returned too; its ``exception()`` tells why.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        pass
     return query
 
 

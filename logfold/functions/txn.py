@@ -18,6 +18,14 @@ def floor_millis(ts: Column) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
+def txn_json(value: Column) -> Column:
+    """The payload as a variant: null unless the bytes are valid UTF-8
+    holding exactly one JSON object without repeated names."""
+    text = value.cast("string")
+    parsable = F.is_valid_utf8(text) & text.rlike(OBJECT_START)
+    return F.when(parsable, F.try_parse_json(text))
+
+
 def parse_txn(value: Column) -> dict[str, Column]:
     """Columns describing a transaction payload given as bytes.
 
@@ -35,9 +43,11 @@ def parse_txn(value: Column) -> dict[str, Column]:
     - ``reason``: ``not_json``, ``no_amount`` or ``bad_time`` (first that
       applies), null for a usable record.
     """
-    text = value.cast("string")
-    parsable = F.is_valid_utf8(text) & text.rlike(OBJECT_START)
-    obj = F.when(parsable, F.try_parse_json(text))
+    return txn_fields(txn_json(value))
+
+
+def txn_fields(obj: Column) -> dict[str, Column]:
+    """The columns of ``parse_txn`` from an already parsed payload ``obj``."""
     raw_amount = F.try_variant_get(obj, "$.amount", "variant")
     amount = F.when(
         raw_amount.isNotNull(),

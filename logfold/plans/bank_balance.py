@@ -26,7 +26,7 @@ from logfold.functions import delivery_id, instant_text, utf8_bytes
 from logfold.operators.fold import LOWEST_BALANCE, fold_by_key
 from logfold.operators.keyed import aggregate_by_key, compact_log, count_by_key, dedupe_deliveries, latest_by_key
 from logfold.operators.scan import Running, running_aggregate
-from logfold.plans.common import start, topic_configs, topic_setting, txn_log
+from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
 from logfold.streaming import BatchTableSink, LogReplay, latest_updates, read_updates, run_to_end
 from logfold.streaming.state import balance_changelog_stream, dedupe_stream
@@ -46,8 +46,12 @@ BALANCES = StructType(
 # --- building blocks -------------------------------------------------------
 
 def typed_txns(log: DataFrame) -> DataFrame:
-    """The log with parsed transaction columns (see ``read_json_log``)."""
-    return read_json_log(log)
+    """The log with parsed transaction columns (see ``read_json_log``).
+
+    JSON parsing is the costly per-record step, so a batch scan with few
+    splits is spread over the cluster's cores first.
+    """
+    return read_json_log(log if log.isStreaming else spread(log, "partition", "offset"))
 
 
 def txn_rejects(typed: DataFrame) -> DataFrame:

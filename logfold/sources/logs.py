@@ -23,7 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from logfold.functions import decode_utf8, parse_txn
+from logfold.functions import decode_utf8
+from logfold.functions.txn import txn_fields, txn_json
 
 ENVELOPE = StructType(
     [
@@ -93,13 +94,19 @@ def read_json_log(log: DataFrame) -> DataFrame:
 
     Adds ``account`` (the key as text), ``name``, ``amount``, ``time``,
     ``time_ms``, ``valid`` (key and value present and the value usable)
-    and ``reason`` (why a present value is unusable). The payload is
-    parsed once; later selections prune what they do not need.
+    and ``reason`` (why a present value is unusable).
+
+    The payload is parsed once per record. The parse is produced by a
+    one-element generator, which later filters on the parsed fields cannot
+    be pushed below; otherwise the optimizer would inline the parse into
+    every filter and projection that uses a field, parsing each payload
+    several times.
     """
-    p = parse_txn(F.col("value"))
+    staged = log.select("*", F.explode(F.array(txn_json(F.col("value")))).alias("_json"))
+    p = txn_fields(F.col("_json"))
     present = F.col("key").isNotNull() & F.col("value").isNotNull()
-    return log.select(
-        "*",
+    return staged.select(
+        *[F.col(c) for c in log.columns],
         decode_utf8(F.col("key")).alias("account"),
         p["name"].alias("name"),
         p["name_is_text"].alias("name_is_text"),

@@ -21,14 +21,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
-def _after(pdf: pd.DataFrame, part: int | None, off: int | None) -> pd.DataFrame:
-    # Rows of one record key, which stays in one partition: sort them and
-    # drop any at or before the last applied position.
-    pdf = pdf.sort_values(["partition", "offset"], kind="stable")
-    if part is None:
-        return pdf
-    newer = (pdf["partition"] > part) | ((pdf["partition"] == part) & (pdf["offset"] > off))
-    return pdf[newer]
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    first = next(batches, None)
+    rest = list(batches)
+    if first is None:
+        return pd.DataFrame()
+    return pd.concat([first, *rest], ignore_index=True) if rest else first
+
+
+def _ordered(pdf: pd.DataFrame, part: int | None, off: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row order by (partition, offset), and the positions after the last applied one.
+
+    The rows belong to one record key, which stays in one partition.
+    """
+    parts = pdf["partition"].to_numpy()
+    offs = pdf["offset"].to_numpy()
+    idx = np.lexsort((offs, parts))
+    if part is not None:
+        newer = (parts[idx] > part) | ((parts[idx] == part) & (offs[idx] > off))
+        idx = idx[newer]
+    return idx, parts[idx], offs[idx]
 
 
 # --- retractions: each user's current group -------------------------------
@@ -40,21 +52,30 @@ REGROUP_STATE = "partition int, offset bigint, colour string"
 def regroup_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per user: a retraction of the previous colour and an addition of the new one."""
     part, off, colour = state.get if state.exists else (None, None, None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = _after(pdf, part, off)
+    pdf = _rows(batches)
     if pdf.empty:
         return
-    colours = pdf["colour"].astype(object).tolist()
-    prev = [colour] + colours[:-1]
-    retract = pd.DataFrame({"partition": pdf["partition"].values, "offset": pdf["offset"].values,
-                            "step": 0, "colour": prev, "delta": -1})
-    retract = retract[pd.Series(prev).notna().values]
-    add = pd.DataFrame({"partition": pdf["partition"].values, "offset": pdf["offset"].values,
-                        "step": 1, "colour": colours, "delta": 1})
-    out = pd.concat([retract, add], ignore_index=True).sort_values(["partition", "offset", "step"])
-    last = pdf.iloc[-1]
-    state.update((int(last["partition"]), int(last["offset"]), last["colour"]))
-    yield out.astype({"step": "int32", "delta": "int32"})
+    idx, parts, offs = _ordered(pdf, part, off)
+    if len(idx) == 0:
+        return
+    colours = pdf["colour"].to_numpy(dtype=object)[idx]
+    prev = np.empty(len(idx), dtype=object)
+    prev[0] = colour
+    prev[1:] = colours[:-1]
+    has_prev = np.fromiter((p is not None for p in prev), dtype=bool, count=len(prev))
+    n_ret = int(has_prev.sum())
+    out_parts = np.concatenate([parts[has_prev], parts])
+    out_offs = np.concatenate([offs[has_prev], offs])
+    steps = np.concatenate([np.zeros(n_ret, dtype="int32"), np.ones(len(idx), dtype="int32")])
+    order = np.lexsort((steps, out_offs, out_parts))
+    state.update((int(parts[-1]), int(offs[-1]), colours[-1]))
+    yield pd.DataFrame({
+        "partition": out_parts[order],
+        "offset": out_offs[order],
+        "step": steps[order],
+        "colour": np.concatenate([prev[has_prev], colours])[order],
+        "delta": np.concatenate([np.full(n_ret, -1, dtype="int32"), np.ones(len(idx), dtype="int32")])[order],
+    })
 
 
 def regroup_stream(updates: DataFrame, key: str = "user", group: str = "colour") -> DataFrame:
@@ -71,13 +92,16 @@ class RunningGroupCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         n = self.n.get()[0] if self.n.exists() else 0
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["partition", "offset", "step"], kind="stable")
+        pdf = _rows(rows)
         if pdf.empty:
             return
-        running = n + pdf["delta"].astype("int64").cumsum()
-        self.n.update((int(running.iloc[-1]),))
-        yield pd.DataFrame({"offset": pdf["offset"].values, "step": pdf["step"].astype("int32").values,
-                            "colour": pdf["colour"].values, "n": running.values})
+        steps = pdf["step"].to_numpy()
+        offs = pdf["offset"].to_numpy()
+        order = np.lexsort((steps, offs, pdf["partition"].to_numpy()))
+        running = n + np.cumsum(pdf["delta"].to_numpy(dtype="int64")[order])
+        self.n.update((int(running[-1]),))
+        yield pd.DataFrame({"offset": offs[order], "step": steps[order].astype("int32"),
+                            "colour": key[0], "n": running})
 
     def close(self) -> None:
         pass
@@ -106,14 +130,15 @@ def count_word(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     other in arrival order.
     """
     n = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = _rows(batches)
     if pdf.empty:
         return
-    pdf = pdf.sort_values(["partition", "offset", "pos"], kind="stable")
+    parts, offs, pos = pdf["partition"].to_numpy(), pdf["offset"].to_numpy(), pdf["pos"].to_numpy()
+    order = np.lexsort((pos, offs, parts))
     running = n + np.arange(1, len(pdf) + 1, dtype="int64")
     state.update((int(running[-1]),))
-    yield pd.DataFrame({"partition": pdf["partition"].values, "offset": pdf["offset"].values,
-                        "pos": pdf["pos"].values, "word": key[0], "n": running})
+    yield pd.DataFrame({"partition": parts[order], "offset": offs[order], "pos": pos[order],
+                        "word": key[0], "n": running})
 
 
 def word_changelog_stream(tokens: DataFrame) -> DataFrame:
@@ -129,17 +154,18 @@ BALANCE_CHANGELOG_OUT = "partition int, offset bigint, account string, n bigint,
 def fold_balance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per account: count, balance and latest time after each transaction."""
     n, bal, tms, part, off = state.get if state.exists else (0, 0, 0, None, None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = _after(pdf, part, off)
+    pdf = _rows(batches)
     if pdf.empty:
         return
-    ns = n + np.arange(1, len(pdf) + 1, dtype="int64")
-    bals = bal + pdf["amount"].astype("int64").cumsum().values
-    times = np.maximum.accumulate(np.maximum(pdf["time_ms"].astype("int64").values, tms))
-    last = pdf.iloc[-1]
-    state.update((int(ns[-1]), int(bals[-1]), int(times[-1]), int(last["partition"]), int(last["offset"])))
-    yield pd.DataFrame({"partition": pdf["partition"].values, "offset": pdf["offset"].values,
-                        "account": key[0], "n": ns, "balance": bals, "time_ms": times})
+    idx, parts, offs = _ordered(pdf, part, off)
+    if len(idx) == 0:
+        return
+    ns = n + np.arange(1, len(idx) + 1, dtype="int64")
+    bals = bal + np.cumsum(pdf["amount"].to_numpy(dtype="int64")[idx])
+    times = np.maximum.accumulate(np.maximum(pdf["time_ms"].to_numpy(dtype="int64")[idx], tms))
+    state.update((int(ns[-1]), int(bals[-1]), int(times[-1]), int(parts[-1]), int(offs[-1])))
+    yield pd.DataFrame({"partition": parts, "offset": offs, "account": key[0],
+                        "n": ns, "balance": bals, "time_ms": times})
 
 
 def balance_changelog_stream(txns: DataFrame) -> DataFrame:
@@ -156,10 +182,10 @@ def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     """Per delivery id: the first copy ever seen by (offset, partition)."""
     if state.exists:
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = _rows(batches)
     if pdf.empty:
         return
-    first = pdf.sort_values(["offset", "partition"], kind="stable").head(1)
+    first = pdf.iloc[[int(np.lexsort((pdf["partition"].to_numpy(), pdf["offset"].to_numpy()))[0])]]
     state.update((True,))
     yield first
 

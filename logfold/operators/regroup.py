@@ -26,18 +26,20 @@ def regroup_table(
 
     ``updates`` holds one row per update (``key`` gets ``group``) with the
     ``order`` columns. Each update gives, when the key had a group ``p``
-    before, a row ``(step 0, p, delta -1)``, then always ``(step 1, new
-    group, delta +1)``, also when the group is unchanged. The previous group
-    is found with a bucketed running aggregate, so a key with very many
-    updates is spread over many tasks.
+    before, a row ``(step 0, p, delta -1)``, then ``(step 1, new group,
+    delta +1)``, also when the group is unchanged. A null group deletes
+    the key: only the retraction is emitted. Updates with a null key are
+    skipped. The previous group is found with a bucketed running aggregate,
+    so a key with very many updates is spread over many tasks.
     """
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
     with_prev = running_aggregate(
-        updates.select(key, group, *order), [key], list(order), {"_prev": Running("previous", group)}, **kw
+        updates.filter(F.col(key).isNotNull()).select(key, group, *order),
+        [key], list(order), {"_prev": Running("previous", group)}, **kw,
     )
     retract = F.struct(F.lit(0).alias("step"), F.col("_prev").alias(group), F.lit(-1).alias("delta"))
     add = F.struct(F.lit(1).alias("step"), F.col(group).alias(group), F.lit(1).alias("delta"))
-    rows = F.when(F.col("_prev").isNull(), F.array(add)).otherwise(F.array(retract, add))
+    rows = F.filter(F.array(retract, add), lambda r: r[group].isNotNull())
     return with_prev.select(*order, F.inline(rows))
 
 

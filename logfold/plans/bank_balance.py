@@ -29,7 +29,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
 from logfold.streaming import BatchTableSink, LogReplay, latest_updates, read_updates, run_to_end
-from logfold.streaming.state import balance_changelog_stream, dedupe_stream
+from logfold.streaming.state import balance_changelog_stream, first_copies_stream
 
 ORDER = ["partition", "offset"]
 
@@ -138,7 +138,7 @@ def stream_balances(
     for first, stop in arrivals:
         replay.land_range(first, stop)
         for attempt in range(2):
-            src = replay.stream(spark, files_per_batch=1)
+            src = replay.stream(spark)
             typed = typed_txns(src)
             q1 = run_to_end(
                 balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
@@ -345,7 +345,7 @@ def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: in
     ck = f"{out}/checkpoint"
     for i in range(chunks):
         replay.land(i)
-        src = replay.stream(spark, files_per_batch=1)
+        src = replay.stream(spark)
         typed = typed_txns(src)
         q1 = run_to_end(
             balance_changelog_stream(valid_txns(typed)).writeStream.format("parquet").option("path", f"{out}/changelog"),
@@ -364,7 +364,7 @@ def _stream_to_end(spark: SparkSession, out: str, replay: LogReplay, build, mode
     ck = f"{out}/checkpoint"
     for i in range(replay.chunks):
         replay.land(i)
-        rows = build(replay.stream(spark, files_per_batch=1))
+        rows = build(replay.stream(spark))
         if mode == "update":
             writer = rows.writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/rows"))
         else:
@@ -401,12 +401,31 @@ def latest_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
 
 
 def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Streaming de-duplication by delivery id with no time bound."""
+    """Streaming de-duplication by delivery id with no time bound.
+
+    Records with an id go through a stateful first-copy aggregate whose
+    per-batch updates land in an exactly-once table; records without an id
+    are appended as they are. The kept records are the newest update per
+    id plus every record without an id.
+    """
     out = start(spark, "dedupe_deliveries_stream")
     replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-
-    def build(src: DataFrame) -> DataFrame:
-        recs = with_delivery_ids(src).select("key", "value", "partition", "offset", "timestamp", "delivery_id")
-        return dedupe_stream(recs)
-
-    return _stream_to_end(spark, out, replay, build, "append", None)
+    ck = f"{out}/checkpoint"
+    cols = ["key", "value", "partition", "offset", "timestamp", "delivery_id"]
+    for i in range(chunks):
+        replay.land(i)
+        recs = with_delivery_ids(replay.stream(spark)).select(*cols)
+        q1 = run_to_end(
+            first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/first")),
+            f"{ck}/first",
+        )
+        q2 = run_to_end(
+            recs.filter(F.col("delivery_id").isNull()).writeStream.format("parquet").option("path", f"{out}/no-id"),
+            f"{ck}/no-id",
+        )
+        for q in (q1, q2):
+            if q.exception():
+                raise RuntimeError(str(q.exception()))
+    schema = txn_log(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("string")).select(*cols).schema
+    first = latest_updates(read_updates(spark, f"{out}/first", schema), "delivery_id").select(*cols)
+    return first.unionByName(spark.read.schema(schema).parquet(f"{out}/no-id"))

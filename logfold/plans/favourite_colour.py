@@ -119,7 +119,7 @@ def stream_colour_counts(spark: SparkSession, replay: LogReplay, out: str, arriv
     paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
     for first, stop in arrivals:
         replay.land_range(first, stop)
-        src = replay.stream(spark, files_per_batch=1)
+        src = replay.stream(spark)
         counts = regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
         q1 = run_to_end(
             counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
@@ -249,7 +249,7 @@ def _stream_deltas(spark: SparkSession, data_dir: str, job: str, chunks: int, co
     ck = f"{out}/checkpoint"
     for i in range(chunks):
         replay.land(i)
-        src = replay.stream(spark, files_per_batch=1)
+        src = replay.stream(spark)
         deltas = regroup_stream(valid_choices(src))
         rows = running_group_count_stream(deltas) if counted else deltas.select("offset", "step", "colour", "delta")
         q1 = run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{ck}/rows")

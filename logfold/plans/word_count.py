@@ -101,7 +101,7 @@ def stream_word_counts(spark: SparkSession, replay: LogReplay, out: str, arrival
     paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
     for first, stop in arrivals:
         replay.land_range(first, stop)
-        src = replay.stream(spark, files_per_batch=1)
+        src = replay.stream(spark)
         counts = count_words(word_tokens(src))
         q1 = run_to_end(
             counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
@@ -234,7 +234,7 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
     ck = f"{out}/checkpoint"
     for i in range(chunks):
         replay.land(i)
-        src = replay.stream(spark, files_per_batch=1)
+        src = replay.stream(spark)
         q1 = run_to_end(
             word_changelog_stream(word_tokens(src)).writeStream.format("parquet").option("path", f"{out}/changelog"),
             f"{ck}/changelog",

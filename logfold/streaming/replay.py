@@ -59,7 +59,7 @@ class LogReplay:
             for r in rows:
                 pairs += [F.lit(r[self.group]), F.array(*[F.lit(v) for v in r["b"]])]
             bounds = F.element_at(F.create_map(*pairs), F.col(self.group))
-        self._chunk = F.size(F.filter(bounds, lambda b: F.col(self.order) >= b))
+        self._chunk = F.size(F.filter(bounds, lambda b: F.col(self.order) > b))
         return self._chunk
 
     def land(self, chunk: int) -> None:
@@ -74,7 +74,13 @@ class LogReplay:
         part.write.mode("append").parquet(self.folder)
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The landing folder as a streaming DataFrame with the source schema."""
+        """The landing folder as a streaming DataFrame with the source schema.
+
+        Without ``files_per_batch`` each run takes everything that arrived
+        since the last one as one micro-batch. The files of one arrival are
+        not ordered among themselves, so order-sensitive jobs should not
+        split an arrival across batches.
+        """
         reader = spark.readStream.schema(self.source.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

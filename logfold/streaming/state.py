@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
@@ -178,34 +179,29 @@ def balance_changelog_stream(txns: DataFrame) -> DataFrame:
 
 # --- de-duplication by delivery id -----------------------------------------
 
-def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per delivery id: the first copy ever seen by (offset, partition)."""
-    if state.exists:
-        return
-    pdf = _rows(batches)
-    if pdf.empty:
-        return
-    first = pdf.iloc[[int(np.lexsort((pdf["partition"].to_numpy(), pdf["offset"].to_numpy()))[0])]]
-    state.update((True,))
-    yield first
-
-
-def dedupe_stream(records: DataFrame, delivery_id: str = "delivery_id") -> DataFrame:
-    """Streaming ``dedupe_deliveries`` with no time bound: ids are kept as state.
+def first_copies_stream(records: DataFrame, delivery_id: str = "delivery_id",
+                        order: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
+    """Streaming first copy per delivery id, with no time bound.
 
-    Records without an id bypass the state and are all kept.
+    A built-in aggregate keeps, per id, the copy lowest in ``order`` as
+    state, so a resend is caught however late it arrives and a copy that
+    arrives in the same batch as the first one is resolved exactly. Run it
+    in update mode; the newest update per id is the kept record. Records
+    without an id are not part of this stream (they are all kept).
     """
-    schema = records.schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    with_id = records.filter(records[delivery_id].isNotNull()).groupBy(delivery_id).applyInPandasWithState(
-        first_delivery, ddl, "seen boolean", "append", NO_TIMEOUT
+    cols = [c for c in records.columns]
+    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
+    return (
+        records.filter(F.col(delivery_id).isNotNull())
+        .groupBy(delivery_id)
+        .agg(first.alias("_r"))
+        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     )
-    return records.filter(records[delivery_id].isNull()).unionByName(with_id)
 
 
 __all__ = [
     "balance_changelog_stream",
-    "dedupe_stream",
+    "first_copies_stream",
     "regroup_stream",
     "running_group_count_stream",
     "word_changelog_stream",

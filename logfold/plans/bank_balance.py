@@ -28,7 +28,7 @@ from logfold.operators.keyed import aggregate_by_key, compact_log, count_by_key,
 from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, read_updates, run_to_end
+from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_to_end, run_together
 from logfold.streaming.state import balance_changelog_stream, first_copies_stream
 
 ORDER = ["partition", "offset"]
@@ -137,23 +137,28 @@ def stream_balances(
     sink = BatchTableSink(paths["balances"], crash_after_batch=crash_after_batch)
     for first, stop in arrivals:
         replay.land_range(first, stop)
-        for attempt in range(2):
-            src = replay.stream(spark)
-            typed = typed_txns(src)
-            q1 = run_to_end(
-                balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
-                f"{paths['checkpoint']}/balances",
-            )
-            if q1.exception() is None:
-                break
-            if attempt == 1 or not sink.crashed:
-                raise RuntimeError(str(q1.exception()))
-        q2 = run_to_end(
+        typed = typed_txns(replay.stream(spark))
+        main = (
+            balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
+            f"{paths['checkpoint']}/balances",
+        )
+        rejects = (
             txn_rejects(typed).writeStream.format("parquet").option("path", paths["rejects"]),
             f"{paths['checkpoint']}/rejects",
         )
-        if q2.exception():
-            raise RuntimeError(str(q2.exception()))
+        q_main, q_rejects = run_together([main, rejects])
+        raise_failures([q_rejects])
+        if q_main.exception() is not None:
+            if not sink.crashed or sink.restarted:
+                raise RuntimeError(str(q_main.exception()))
+            # Restart after the failure: the batch that was written but not
+            # committed runs again and replaces its output.
+            sink.restarted = True
+            typed = typed_txns(replay.stream(spark))
+            raise_failures(run_together([(
+                balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
+                f"{paths['checkpoint']}/balances",
+            )]))
     return paths
 
 
@@ -347,16 +352,14 @@ def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: in
         replay.land(i)
         src = replay.stream(spark)
         typed = typed_txns(src)
-        q1 = run_to_end(
-            balance_changelog_stream(valid_txns(typed)).writeStream.format("parquet").option("path", f"{out}/changelog"),
-            f"{ck}/changelog",
-        )
-        q2 = run_to_end(
-            txn_rejects(typed).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (
+                balance_changelog_stream(valid_txns(typed)).writeStream.format("parquet")
+                .option("path", f"{out}/changelog"),
+                f"{ck}/changelog",
+            ),
+            (txn_rejects(typed).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"),
+        ]))
     return spark.read.parquet(f"{out}/changelog")
 
 
@@ -415,17 +418,16 @@ def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3
     for i in range(chunks):
         replay.land(i)
         recs = with_delivery_ids(replay.stream(spark)).select(*cols)
-        q1 = run_to_end(
-            first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/first")),
-            f"{ck}/first",
-        )
-        q2 = run_to_end(
-            recs.filter(F.col("delivery_id").isNull()).writeStream.format("parquet").option("path", f"{out}/no-id"),
-            f"{ck}/no-id",
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (
+                first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/first")),
+                f"{ck}/first",
+            ),
+            (
+                recs.filter(F.col("delivery_id").isNull()).writeStream.format("parquet").option("path", f"{out}/no-id"),
+                f"{ck}/no-id",
+            ),
+        ]))
     schema = txn_log(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("string")).select(*cols).schema
     first = latest_updates(read_updates(spark, f"{out}/first", schema), "delivery_id").select(*cols)
     return first.unionByName(spark.read.schema(schema).parquet(f"{out}/no-id"))

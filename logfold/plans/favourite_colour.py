@@ -31,7 +31,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct_by
 from logfold.plans.common import choice_log, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, read_updates, run_to_end
+from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_together
 from logfold.streaming.state import regroup_stream, running_group_count_stream
 
 ORDER = ("partition", "offset")
@@ -121,17 +121,16 @@ def stream_colour_counts(spark: SparkSession, replay: LogReplay, out: str, arriv
         replay.land_range(first, stop)
         src = replay.stream(spark)
         counts = regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
-        q1 = run_to_end(
-            counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
-            f"{paths['checkpoint']}/counts",
-        )
-        q2 = run_to_end(
-            choice_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
-            f"{paths['checkpoint']}/rejects",
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (
+                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
+                f"{paths['checkpoint']}/counts",
+            ),
+            (
+                choice_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
+                f"{paths['checkpoint']}/rejects",
+            ),
+        ]))
     return paths
 
 
@@ -252,13 +251,10 @@ def _stream_deltas(spark: SparkSession, data_dir: str, job: str, chunks: int, co
         src = replay.stream(spark)
         deltas = regroup_stream(valid_choices(src))
         rows = running_group_count_stream(deltas) if counted else deltas.select("offset", "step", "colour", "delta")
-        q1 = run_to_end(rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{ck}/rows")
-        q2 = run_to_end(
-            choice_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{ck}/rows"),
+            (choice_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"),
+        ]))
     return spark.read.parquet(f"{out}/rows")
 
 

@@ -24,7 +24,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct, heavy_hitters
 from logfold.plans.common import start, text_log, topic_configs, topic_setting
 from logfold.sources import assign_log_positions, read_count_log, read_log, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, read_updates, run_to_end
+from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_together
 from logfold.streaming.state import word_changelog_stream
 
 ORDER = ["partition", "offset", "pos"]
@@ -103,17 +103,16 @@ def stream_word_counts(spark: SparkSession, replay: LogReplay, out: str, arrival
         replay.land_range(first, stop)
         src = replay.stream(spark)
         counts = count_words(word_tokens(src))
-        q1 = run_to_end(
-            counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
-            f"{paths['checkpoint']}/counts",
-        )
-        q2 = run_to_end(
-            line_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
-            f"{paths['checkpoint']}/rejects",
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (
+                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
+                f"{paths['checkpoint']}/counts",
+            ),
+            (
+                line_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
+                f"{paths['checkpoint']}/rejects",
+            ),
+        ]))
     return paths
 
 
@@ -235,16 +234,15 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
     for i in range(chunks):
         replay.land(i)
         src = replay.stream(spark)
-        q1 = run_to_end(
-            word_changelog_stream(word_tokens(src)).writeStream.format("parquet").option("path", f"{out}/changelog"),
-            f"{ck}/changelog",
-        )
-        q2 = run_to_end(
-            line_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"
-        )
-        for q in (q1, q2):
-            if q.exception():
-                raise RuntimeError(str(q.exception()))
+        raise_failures(run_together([
+            (
+                word_changelog_stream(word_tokens(src)).writeStream.format("parquet").option("path", f"{out}/changelog"),
+                f"{ck}/changelog",
+            ),
+            (
+                line_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects",
+            ),
+        ]))
     return spark.read.parquet(f"{out}/changelog")
 
 

@@ -7,7 +7,15 @@
   changelogs, retractions, delivery de-duplication).
 """
 
-from logfold.streaming.replay import LogReplay, run_to_end
+from logfold.streaming.replay import LogReplay, raise_failures, run_to_end, run_together
 from logfold.streaming.sinks import BatchTableSink, latest_updates, read_updates
 
-__all__ = ["BatchTableSink", "LogReplay", "latest_updates", "read_updates", "run_to_end"]
+__all__ = [
+    "BatchTableSink",
+    "LogReplay",
+    "latest_updates",
+    "raise_failures",
+    "read_updates",
+    "run_to_end",
+    "run_together",
+]

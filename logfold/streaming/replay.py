@@ -102,6 +102,28 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def run_together(jobs: list[tuple[DataStreamWriter, str]]) -> list[StreamingQuery]:
+    """Starts several queries over what is available now and waits for all.
+
+    Each ``(writer, checkpoint)`` pair runs as its own query, concurrently
+    with the others, so jobs reading the same arrival share the wait.
+    """
+    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in jobs]
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except StreamingQueryException:
+            pass
+    return queries
+
+
+def raise_failures(queries: list[StreamingQuery]) -> None:
+    """Raises the first failure among finished queries."""
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
 def run_in_arrivals(
     replay: LogReplay,
     start: Callable[[], StreamingQuery | list[StreamingQuery]],

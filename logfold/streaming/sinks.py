@@ -31,6 +31,7 @@ class BatchTableSink:
         self.crash_after_batch = crash_after_batch
         self.transform = transform
         self.crashed = False
+        self.restarted = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch

@@ -89,6 +89,7 @@ def test_parse_txn(spark, value, amount, time_ms, reason):
 
 
 def test_invalid_utf8_is_not_json(spark):
+    # Made-up payload with a deliberately invalid UTF-8 byte.
     df = spark.createDataFrame([(b'{"amount":1,"time":"2020-05-25T08:00:00Z","name":"\xff"}',)], "v binary")
     (row,) = df.select(parse_txn(F.col("v"))["reason"].alias("r")).collect()
     assert row.r == "not_json"

@@ -20,6 +20,7 @@ TIME_TEXT = re.compile(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?Z$")
 
 
 def test_read_log_repairs_utf8(spark):
+    # Made-up records; the 0xff bytes are deliberately invalid UTF-8.
     log = make_log(spark, [(0, b"k\xff", b"ab\xffcd"), (1, None, None), (2, "K", "  Mixed Case  ")])
     rows = read_log(log).orderBy("offset").collect()
     assert [(r.key, r.value) for r in rows] == [("k\ufffd", "ab\ufffdcd"), (None, None), ("K", "  Mixed Case  ")]

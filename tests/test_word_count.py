@@ -18,14 +18,14 @@ def changelog_rows(spark, lines):
 
 
 def test_first_lines_count_in_token_order(spark):
-    assert changelog_rows(spark, ["Syncsort changes to Precisely", "Syncsort changes again"]) == [
-        ("syncsort", 1), ("changes", 1), ("to", 1), ("precisely", 1),
-        ("syncsort", 2), ("changes", 2), ("again", 1),
+    assert changelog_rows(spark, ["Alpha changes to Omega", "Alpha changes again"]) == [
+        ("alpha", 1), ("changes", 1), ("to", 1), ("omega", 1),
+        ("alpha", 2), ("changes", 2), ("again", 1),
     ]
 
 
 def test_words_become_lower_case(spark):
-    assert changelog_rows(spark, ["SYNCSORT syncsort syncsort"]) == [("syncsort", 1), ("syncsort", 2), ("syncsort", 3)]
+    assert changelog_rows(spark, ["ALPHA alpha alpha"]) == [("alpha", 1), ("alpha", 2), ("alpha", 3)]
 
 
 def test_changelog_spans_buckets(spark):
@@ -51,13 +51,13 @@ def test_null_values_are_rejected(spark):
 def test_restore_from_changelog(spark):
     # The first line is counted and its changelog saved; state is rebuilt
     # from the changelog and the second line continues the counts.
-    first = make_log(spark, [(0, None, "Syncsort changes to Precisely")])
-    second = make_log(spark, [(1, None, "Syncsort changes again")])
+    first = make_log(spark, [(0, None, "Alpha changes to Omega")])
+    second = make_log(spark, [(1, None, "Alpha changes again")])
     saved = wc.word_changelog(wc.word_tokens(first))
     restored = saved.groupBy("word").agg(F.max("n").alias("n"))
     total = restored.unionByName(wc.count_words(wc.word_tokens(second))).groupBy("word").agg(F.sum("n").alias("n"))
     assert {r.word: r.n for r in total.collect()} == {
-        "syncsort": 2, "changes": 2, "to": 1, "precisely": 1, "again": 1,
+        "alpha": 2, "changes": 2, "to": 1, "omega": 1, "again": 1,
     }
 
 
@@ -104,7 +104,7 @@ def test_stream_equals_batch_for_any_cuts(spark, odd_dir, odd_lines):
 
 
 def test_streaming_changelog_gives_one_to_n(spark):
-    log = make_log(spark, [(0, None, "SYNCSORT syncsort"), (1, None, "syncsort x"), (2, None, "x syncsort")])
+    log = make_log(spark, [(0, None, "ALPHA alpha"), (1, None, "alpha x"), (2, None, "x alpha")])
     out = run_folder(spark, "test_stream_changelog")
     replay = LogReplay(log, f"{out}/landing", 3)
     for i in range(3):
@@ -118,7 +118,7 @@ def test_streaming_changelog_gives_one_to_n(spark):
         )
         assert q.exception() is None
     rows = spark.read.parquet(f"{out}/cl").orderBy("offset", "pos").collect()
-    assert [(r.word, r.n) for r in rows] == [("syncsort", 1), ("syncsort", 2), ("syncsort", 3), ("x", 1), ("x", 2), ("syncsort", 4)]
+    assert [(r.word, r.n) for r in rows] == [("alpha", 1), ("alpha", 2), ("alpha", 3), ("x", 1), ("x", 2), ("alpha", 4)]
 
 
 def test_heavy_hitters_bounds(spark, odd_dir, odd_lines):

@@ -266,3 +266,11 @@ def favourite_colour_changelog_stream(spark: SparkSession, data_dir: str, chunks
 def regroup_table_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Retraction and addition rows from a streaming run with per-user state."""
     return _stream_deltas(spark, data_dir, "regroup_table_stream", chunks, counted=False)
+
+
+# Choice records whose value holds a comma.
+FILTER_RECORDS_SQL = """
+SELECT key, value, "partition", "offset", "timestamp"
+FROM colour_choices
+WHERE value IS NOT NULL AND position(',' IN CAST(value AS VARCHAR)) > 0
+"""

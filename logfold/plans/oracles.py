@@ -1,73 +1,30 @@
-"""DuckDB SQL stating what some queries return, used to check them.
+"""DuckDB SQL stating what queries return, used to check them.
 
-Each statement reads the tables as views named after them. They cover
-queries whose inputs DuckDB can decode exactly; the JSON and UTF-8 repair
-rules of the other jobs are checked against record-by-record Python
-versions in the tests instead.
+Each statement reads the tables as views named after them. The SQL lives
+beside each query's code; this module only collects it. Queries whose
+rules need UTF-8 repair of names or lenient JSON reading are checked
+against record-by-record Python versions in the tests instead.
 """
 
-# Seeded fold over pending transactions: one row per account, copies of a
-# transaction counted once.
-PENDING_BALANCES_SQL = """
-SELECT account, count(*) AS n,
-       CAST(coalesce(sum(CAST(amount AS BIGINT)), 0) AS BIGINT) AS balance,
-       CAST(greatest(coalesce(max(epoch_us(created_at) // 1000), 0), 0) AS BIGINT) AS time_ms
-FROM (SELECT DISTINCT txn_id, account, amount, created_at FROM pending_txns)
-WHERE account IS NOT NULL
-GROUP BY account
-"""
-
-# Pending transactions that cannot be published.
-PENDING_REJECTS_SQL = """
-SELECT DISTINCT txn_id,
-       CASE WHEN account IS NULL THEN 'no_account' ELSE 'no_amount' END AS reason
-FROM pending_txns
-WHERE account IS NULL OR amount IS NULL
-"""
-
-# Choice records whose value holds a comma.
-FILTER_RECORDS_SQL = """
-SELECT key, value, "partition", "offset", "timestamp"
-FROM colour_choices
-WHERE value IS NOT NULL AND position(',' IN CAST(value AS VARCHAR)) > 0
-"""
-
-# Text records with a null value.
-TEXT_LINE_REJECTS_SQL = """
-SELECT "partition", "offset", key, 'null_value' AS reason
-FROM text_lines
-WHERE value IS NULL
-"""
-
-# Newest record per non-null key of the transaction log, deletes applied.
-LATEST_BY_KEY_SQL = """
-SELECT key, value, "partition", "offset", "timestamp"
-FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) AS rn
-      FROM bank_transactions WHERE key IS NOT NULL)
-WHERE rn = 1 AND value IS NOT NULL
-"""
-
-# Keys found in more than one partition, and out-of-range partitions.
-PARTITION_LAYOUT_SQL = """
-WITH logs AS (
-  SELECT topic, "partition", key FROM text_lines
-  UNION ALL SELECT topic, "partition", key FROM colour_choices
-  UNION ALL SELECT topic, "partition", key FROM bank_transactions)
-SELECT topic, 'bad_partition' AS problem, CAST(NULL AS BLOB) AS key, count(*) AS records
-FROM logs JOIN topic_configs USING (topic)
-WHERE "partition" < 0 OR "partition" >= partitions
-GROUP BY topic
-UNION ALL
-SELECT topic, 'key_split', key, count(*)
-FROM logs WHERE key IS NOT NULL
-GROUP BY topic, key HAVING min("partition") <> max("partition")
-"""
+from logfold.plans.bank_balance import LATEST_BY_KEY_SQL
+from logfold.plans.favourite_colour import FILTER_RECORDS_SQL
+from logfold.plans.layout import PARTITION_LAYOUT_SQL
+from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
+from logfold.plans.word_count import TEXT_LINE_REJECTS_SQL, WORD_COUNT_CHANGELOG_SQL, WORD_COUNT_SQL, WORD_TOKENS_SQL
 
 ORACLES = {
-    "aggregate_by_key": PENDING_BALANCES_SQL,
-    "pending_rejects": PENDING_REJECTS_SQL,
-    "filter_records": FILTER_RECORDS_SQL,
+    "word_count": WORD_COUNT_SQL,
+    "word_count_stream": WORD_COUNT_SQL,
+    "word_count_resume": WORD_COUNT_SQL,
+    "word_count_restore": WORD_COUNT_SQL,
+    "word_count_state": WORD_COUNT_SQL,
+    "read_results_counts": WORD_COUNT_SQL,
+    "word_count_changelog": WORD_COUNT_CHANGELOG_SQL,
+    "flat_map_values": WORD_TOKENS_SQL,
     "text_line_rejects": TEXT_LINE_REJECTS_SQL,
+    "filter_records": FILTER_RECORDS_SQL,
     "latest_by_key": LATEST_BY_KEY_SQL,
+    "aggregate_by_key": PENDING_BALANCES_SQL,
+    "pending_rejects": PENDING_REJECTS_SQL,
     "partition_layout_check": PARTITION_LAYOUT_SQL,
 }

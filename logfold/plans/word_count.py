@@ -273,3 +273,40 @@ def word_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total.write.parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
+
+
+# Text records with a null value.
+TEXT_LINE_REJECTS_SQL = """
+SELECT "partition", "offset", key, 'null_value' AS reason
+FROM text_lines
+WHERE value IS NULL
+"""
+
+
+# Word counts in DuckDB. Casting bytes to text there escapes every non-ASCII
+# byte as \xHH; each escape becomes a space, which is a token boundary just
+# as every non-ASCII character (and U+FFFD) is.
+WORD_TOKENS_SQL = r"""
+WITH lines AS (
+  SELECT "partition", "offset",
+         lower(regexp_replace(CAST(value AS VARCHAR), '\\x[0-9A-F]{2}', ' ', 'g')) AS v
+  FROM text_lines WHERE value IS NOT NULL),
+arrays AS (
+  SELECT "partition", "offset",
+         CASE WHEN v = '' THEN ['']
+              ELSE regexp_split_to_array(regexp_replace(v, '[^a-z0-9_]+$', ''), '[^a-z0-9_]+') END AS words
+  FROM lines WHERE v = '' OR regexp_matches(v, '[a-z0-9_]'))
+SELECT "partition", "offset", CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS pos, unnest(words) AS word
+FROM arrays
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n FROM ({WORD_TOKENS_SQL}) GROUP BY word
+"""
+
+# Every update of the word counts, occurrences taken in (partition, offset, pos) order.
+WORD_COUNT_CHANGELOG_SQL = f"""
+SELECT "partition", "offset", pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY "partition", "offset", pos) AS n
+FROM ({WORD_TOKENS_SQL})
+"""

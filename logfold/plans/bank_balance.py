@@ -440,3 +440,106 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "
       FROM bank_transactions WHERE key IS NOT NULL)
 WHERE rn = 1 AND value IS NOT NULL
 """
+
+
+# Transactions in DuckDB: a value is usable when it is one JSON object with
+# no repeated top-level names, an amount and a strict UTC time string.
+# Amounts read leniently; times in epoch milliseconds, rounded down.
+TXNS_SQL = r"""
+WITH recs AS (
+  SELECT "partition", "offset", "timestamp", key, value, headers, decode(key) AS account, try(decode(value)) AS txt
+  FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL),
+parsed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                      AND len(json_keys(txt)) = len(list_distinct(json_keys(txt))) THEN txt END AS j
+  FROM recs),
+fields AS (
+  SELECT *, json_type(j, '$.amount') AS amount_type, json_extract_string(j, '$.amount') AS amount_text,
+         CASE WHEN json_type(j, '$.time') = 'VARCHAR' THEN json_extract_string(j, '$.time') END AS t
+  FROM parsed),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
+                 THEN try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS second
+  FROM fields)
+SELECT "partition", "offset", "timestamp", key, value, headers, account,
+  CASE WHEN j IS NULL THEN 'not_json' WHEN amount_type IS NULL THEN 'no_amount'
+       WHEN second IS NULL THEN 'bad_time' END AS reason,
+  CASE WHEN amount_type IN ('BIGINT', 'UBIGINT') THEN coalesce(TRY_CAST(amount_text AS BIGINT), 0)
+       WHEN amount_type = 'DOUBLE' THEN coalesce(TRY_CAST(trunc(CAST(amount_text AS DOUBLE)) AS BIGINT), 0)
+       WHEN amount_type = 'BOOLEAN' THEN CASE WHEN amount_text = 'true' THEN 1 ELSE 0 END
+       WHEN amount_type = 'VARCHAR' THEN coalesce(
+            CASE WHEN regexp_full_match(trim(amount_text), '[+-]?\d+') THEN TRY_CAST(trim(amount_text) AS BIGINT) END,
+            TRY_CAST(trunc(TRY_CAST(trim(amount_text) AS DOUBLE)) AS BIGINT), 0)
+       ELSE 0 END AS amount,
+  epoch_ms(second) + CASE WHEN length(t) > 20 THEN CAST(rpad(substr(t, 21, 3), 3, '0') AS BIGINT) ELSE 0 END AS time_ms,
+  CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END AS name_text
+FROM timed
+"""
+
+BANK_BALANCE_SQL = f"""
+SELECT account, count(*) AS n, CAST(sum(amount) AS BIGINT) AS balance,
+       CAST(greatest(max(time_ms), 0) AS BIGINT) AS time_ms
+FROM ({TXNS_SQL}) WHERE reason IS NULL GROUP BY account
+"""
+
+BANK_BALANCE_CHANGELOG_SQL = f"""
+SELECT "partition", "offset", account,
+       count(*) OVER w AS n, CAST(sum(amount) OVER w AS BIGINT) AS balance,
+       CAST(greatest(max(time_ms) OVER w, 0) AS BIGINT) AS time_ms
+FROM ({TXNS_SQL}) WHERE reason IS NULL
+WINDOW w AS (PARTITION BY account ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING)
+"""
+
+TRANSACTION_REJECTS_SQL = f"""
+SELECT "partition", "offset", key, value, reason FROM ({TXNS_SQL}) WHERE reason IS NOT NULL
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT "partition", "offset", account, time_ms, latest_before_ms FROM (
+  SELECT *, max(time_ms) OVER (PARTITION BY account ORDER BY "partition", "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before_ms
+  FROM ({TXNS_SQL}) WHERE reason IS NULL)
+WHERE time_ms < latest_before_ms
+"""
+
+LOWEST_BALANCE_SQL = f"""
+SELECT account, CAST(least(min(running), 0) AS BIGINT) AS lowest_balance,
+       CAST(sum(amount) AS BIGINT) AS final_balance
+FROM (SELECT account, amount,
+             sum(amount) OVER (PARTITION BY account ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING) AS running
+      FROM ({TXNS_SQL}) WHERE reason IS NULL)
+GROUP BY account
+"""
+
+KEY_NAME_MISMATCH_SQL = f"""
+SELECT "partition", "offset", account, name_text AS name
+FROM ({TXNS_SQL}) WHERE reason IS NULL AND name_text IS NOT NULL AND name_text <> account
+"""
+
+COUNT_BY_KEY_SQL = """
+SELECT decode(key) AS key, count(*) AS n
+FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+# First copy of each send by (offset, partition); records without a
+# delivery-id header are all kept.
+DEDUPE_DELIVERIES_SQL = """
+WITH ids AS (
+  SELECT key, value, "partition", "offset", "timestamp",
+         decode(list_filter(headers, lambda h: h.key = 'delivery-id')[1].value) AS delivery_id
+  FROM bank_transactions)
+SELECT key, value, "partition", "offset", "timestamp", delivery_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY "offset", "partition") AS rn
+  FROM ids WHERE delivery_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT key, value, "partition", "offset", "timestamp", delivery_id FROM ids WHERE delivery_id IS NULL
+"""
+
+BANK_BALANCE_DEDUP_SQL = f"""
+SELECT account, count(*) AS n, CAST(sum(amount) AS BIGINT) AS balance,
+       CAST(greatest(max(time_ms), 0) AS BIGINT) AS time_ms
+FROM ({TXNS_SQL}) t
+WHERE reason IS NULL AND ("partition", "offset") IN (SELECT ("partition", "offset") FROM ({DEDUPE_DELIVERIES_SQL}))
+GROUP BY account
+"""

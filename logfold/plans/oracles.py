@@ -6,7 +6,18 @@ rules need UTF-8 repair of names or lenient JSON reading are checked
 against record-by-record Python versions in the tests instead.
 """
 
-from logfold.plans.bank_balance import LATEST_BY_KEY_SQL
+from logfold.plans.bank_balance import (
+    BANK_BALANCE_CHANGELOG_SQL,
+    BANK_BALANCE_DEDUP_SQL,
+    BANK_BALANCE_SQL,
+    COUNT_BY_KEY_SQL,
+    DEDUPE_DELIVERIES_SQL,
+    KEY_NAME_MISMATCH_SQL,
+    LATE_RECORDS_SQL,
+    LATEST_BY_KEY_SQL,
+    LOWEST_BALANCE_SQL,
+    TRANSACTION_REJECTS_SQL,
+)
 from logfold.plans.favourite_colour import FILTER_RECORDS_SQL
 from logfold.plans.layout import PARTITION_LAYOUT_SQL
 from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
@@ -24,6 +35,24 @@ ORACLES = {
     "text_line_rejects": TEXT_LINE_REJECTS_SQL,
     "filter_records": FILTER_RECORDS_SQL,
     "latest_by_key": LATEST_BY_KEY_SQL,
+    "latest_by_key_stream": LATEST_BY_KEY_SQL,
+    "bank_balance": BANK_BALANCE_SQL,
+    "bank_balance_stream": BANK_BALANCE_SQL,
+    "bank_balance_exactly_once": BANK_BALANCE_SQL,
+    "bank_balance_resume": BANK_BALANCE_SQL,
+    "bank_balance_state": BANK_BALANCE_SQL,
+    "read_results_balances": BANK_BALANCE_SQL,
+    "bank_balance_changelog": BANK_BALANCE_CHANGELOG_SQL,
+    "bank_balance_changelog_stream": BANK_BALANCE_CHANGELOG_SQL,
+    "transaction_rejects": TRANSACTION_REJECTS_SQL,
+    "late_records": LATE_RECORDS_SQL,
+    "fold_by_key": LOWEST_BALANCE_SQL,
+    "key_name_mismatch": KEY_NAME_MISMATCH_SQL,
+    "count_by_key": COUNT_BY_KEY_SQL,
+    "count_by_key_stream": COUNT_BY_KEY_SQL,
+    "dedupe_deliveries": DEDUPE_DELIVERIES_SQL,
+    "dedupe_deliveries_stream": DEDUPE_DELIVERIES_SQL,
+    "bank_balance_dedup": BANK_BALANCE_DEDUP_SQL,
     "aggregate_by_key": PENDING_BALANCES_SQL,
     "pending_rejects": PENDING_REJECTS_SQL,
     "partition_layout_check": PARTITION_LAYOUT_SQL,

@@ -15,6 +15,16 @@ QUERIES = {
     "text_line_rejects": word_count.text_line_rejects,
     "read_results_counts": word_count.read_word_count_results,
     "filter_records": favourite_colour.filter_choice_records,
+    "bank_balance": bank_balance.bank_balance,
+    "bank_balance_changelog": bank_balance.bank_balance_changelog,
+    "transaction_rejects": bank_balance.transaction_rejects,
+    "late_records": bank_balance.late_records,
+    "fold_by_key": bank_balance.lowest_balances,
+    "key_name_mismatch": bank_balance.key_name_mismatch,
+    "count_by_key": bank_balance.count_txns_by_key,
+    "dedupe_deliveries": bank_balance.dedupe_txn_deliveries,
+    "bank_balance_dedup": bank_balance.bank_balance_dedup,
+    "read_results_balances": bank_balance.read_balance_results,
     "latest_by_key": bank_balance.latest_txn_by_key,
     "aggregate_by_key": transactions.pending_balances,
     "pending_rejects": transactions.pending_rejects,
@@ -24,6 +34,10 @@ TABLES = ["text_lines", "colour_choices", "bank_transactions", "pending_txns", "
 
 
 def _value(v):
+    if isinstance(v, dict):
+        return tuple(_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_value(x) for x in v)
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

@@ -5,14 +5,16 @@ record. A window partitioned by key would put all records of a key on one
 task, and a key may hold a large share of the log. Instead the order is cut
 into buckets (a range of offsets within a partition):
 
-1. each ``(key, bucket)`` is aggregated (partial aggregation first);
-2. the bucket totals are prefix-summed per key (few rows per key);
-3. records get their running aggregate within their ``(key, bucket)``;
-4. the two are joined on ``(key, bucket)`` and combined.
-
-Step 3's shuffle already partitions the records by ``(key, bucket)``, so
-the join in step 4 only moves the small bucket table. No task holds more
-than one bucket of one key.
+1. records get their running aggregate within their ``(key, bucket)``,
+   and the bucket's total, with one shuffle by ``(key, bucket)``;
+2. the bucket totals (one row per ``(key, bucket)``) are prefix-summed
+   per key: few rows per key;
+3. records are joined to their bucket's prefix on ``(key, bucket)`` and
+   the two are combined.
+
+The records are shuffled once. Steps 2 and 3 only move the small bucket
+table, since the records are already partitioned by ``(key, bucket)``.
+No task holds more than one bucket of one key.
 """
 
 from __future__ import annotations
@@ -40,20 +42,6 @@ class Running:
     inclusive: bool = True
 
 
-def _bucket_total(r: Running, order: list[str]) -> Column:
-    if r.kind == "count":
-        return F.count(F.lit(1))
-    if r.kind == "sum":
-        return F.sum(r.column)
-    if r.kind == "max":
-        return F.max(r.column)
-    if r.kind == "min":
-        return F.min(r.column)
-    if r.kind == "previous":
-        return F.max_by(F.col(r.column), F.struct(*[F.col(c) for c in order]))
-    raise ValueError(f"unknown running aggregate {r.kind}")
-
-
 def _prefix(r: Running, col: str) -> Column:
     if r.kind in ("count", "sum"):
         return F.sum(col)
@@ -71,7 +59,9 @@ def _within(r: Running) -> Column:
         return F.sum(r.column)
     if r.kind == "max":
         return F.max(r.column)
-    return F.min(r.column)
+    if r.kind == "min":
+        return F.min(r.column)
+    raise ValueError(f"unknown running aggregate {r.kind}")
 
 
 def _combine(r: Running, before: Column, within: Column) -> Column:
@@ -103,25 +93,34 @@ def running_aggregate(
         else:
             bucket = [F.col(order[0]), F.expr(f"`{order[1]}` div {int(bucket_width)}")]
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
-    data = df.withColumns({name: expr for name, expr in zip(bcols, bucket)})
+    # Non-null bucket columns keep the optimizer from adding null checks to
+    # one side of the join below only, which would stop the two sides from
+    # sharing the shuffle of the records.
+    data = df.withColumns({name: F.coalesce(expr, F.lit(-1)) for name, expr in zip(bcols, bucket)})
     part = keys + bcols
 
-    totals = data.groupBy(*part).agg(*[_bucket_total(r, order).alias(f"_t_{n}") for n, r in aggs.items()])
-    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*part, *[_prefix(r, f"_t_{n}").over(before).alias(f"_p_{n}") for n, r in aggs.items()])
-
     ordered = Window.partitionBy(*part).orderBy(*order)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upto_before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     detail_cols = []
     for n, r in aggs.items():
         if r.kind == "previous":
             detail_cols.append(F.lag(r.column).over(ordered).alias(f"_w_{n}"))
             detail_cols.append((F.row_number().over(ordered) == F.lit(1)).alias(f"_first_{n}"))
+            detail_cols.append(F.last(r.column).over(whole).alias(f"_t_{n}"))
         else:
             detail_cols.append(_within(r).over(upto if r.inclusive else upto_before).alias(f"_w_{n}"))
+            detail_cols.append(_within(r).over(whole).alias(f"_t_{n}"))
     detail = data.select("*", *detail_cols)
 
+    # Bucket totals come from the windowed records themselves: they are
+    # already partitioned by (key, bucket), so this needs no shuffle and the
+    # log is read once.
+    totals = detail.groupBy(*part).agg(*[F.first(f"_t_{n}").alias(f"_t_{n}") for n in aggs])
+    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*part, *[_prefix(r, f"_t_{n}").over(before).alias(f"_p_{n}") for n, r in aggs.items()])
+
     joined = detail.join(prefix, on=part, how="inner")
     out = {}
     for n, r in aggs.items():

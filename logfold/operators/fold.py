@@ -9,8 +9,11 @@ folds here come in two parts:
 - ``fold_runs`` folds consecutive runs of records (one bucket of the
   order, holding many keys) into a partial state per key, vectorised over
   the run with pandas;
-- ``merge`` combines the partial states of one key, in order, into the
-  result.
+- ``combine`` combines the partial states of one key, in order, into one
+  partial state, and ``finish`` turns a partial state into the result.
+
+The same three parts run a fold over a stream: each micro-batch is one
+run, and the key's combined partial state is kept in the state store.
 
 Runs are grouped by bucket (an offset range of one partition), so each
 pandas call sees a bounded slice of the log; states are few per key.
@@ -31,19 +34,25 @@ from logfold.operators.scan import DEFAULT_BUCKET_WIDTH
 
 @dataclass(frozen=True)
 class KeyedFold:
-    """A fold split into a per-run part and an ordered merge.
+    """A fold split into a per-run part, an ordered combine and a finish.
 
     ``fold_runs(pdf, key)`` gets records of many keys sorted by key and
     order and returns one row per key: the key and ``partial_schema``
-    columns. ``merge(pdf, key)`` gets partial states sorted by key and run
-    order and returns one row per key: the key and ``result_schema``
-    columns.
+    columns. ``combine(pdf, key)`` gets partial states sorted by key and
+    run order and returns one combined partial state per key.
+    ``finish(pdf, key)`` turns partial states into one row per key: the key
+    and ``result_schema`` columns.
     """
 
     partial_schema: str
     result_schema: str
     fold_runs: Callable[[pd.DataFrame, str], pd.DataFrame]
-    merge: Callable[[pd.DataFrame, str], pd.DataFrame]
+    combine: Callable[[pd.DataFrame, str], pd.DataFrame]
+    finish: Callable[[pd.DataFrame, str], pd.DataFrame]
+
+    def merge(self, states: pd.DataFrame, key: str) -> pd.DataFrame:
+        """The result per key from its ordered partial states."""
+        return self.finish(self.combine(states, key), key)
 
 
 def fold_by_key(
@@ -104,20 +113,29 @@ def _lowest_runs(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
     return pd.DataFrame({"total": g["amount"].sum(), "low": g["running"].min()}).reset_index()
 
 
-def _lowest_merge(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
+def _lowest_combine(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
+    # The running balance entering a run is the sum of the runs before it.
     totals = pdf["total"].astype("int64")
     before = totals.groupby(pdf[key], sort=False).cumsum() - totals
     cand = before + pdf["low"].astype("int64")
     g = pd.DataFrame({key: pdf[key], "cand": cand, "total": totals}).groupby(key, sort=False)
-    out = pd.DataFrame({"lowest_balance": g["cand"].min().clip(upper=0), "final_balance": g["total"].sum()})
-    return out.reset_index()
+    return pd.DataFrame({"total": g["total"].sum(), "low": g["cand"].min()}).reset_index()
+
+
+def _lowest_finish(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
+    return pd.DataFrame({
+        key: pdf[key].values,
+        "lowest_balance": pdf["low"].astype("int64").clip(upper=0).values,
+        "final_balance": pdf["total"].astype("int64").values,
+    })
 
 
 LOWEST_BALANCE = KeyedFold(
     partial_schema="total bigint, low bigint",
     result_schema="lowest_balance bigint, final_balance bigint",
     fold_runs=_lowest_runs,
-    merge=_lowest_merge,
+    combine=_lowest_combine,
+    finish=_lowest_finish,
 )
 """Lowest running balance (never above 0) and final balance per key,
 from an ``amount`` column, the balance starting at 0."""

@@ -29,7 +29,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
 from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_to_end, run_together
-from logfold.streaming.state import balance_changelog_stream, first_copies_stream
+from logfold.streaming.state import balance_changelog_stream, first_copies_stream, fold_stream
 
 ORDER = ["partition", "offset"]
 
@@ -403,6 +403,24 @@ def latest_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
     return table.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
 
 
+def lowest_balances_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+    """Lowest running balance and final balance per account, kept by a streaming run.
+
+    The ordered fold of ``lowest_balances`` runs per micro-batch; each
+    account's partial state (balance so far, lowest so far) lives in the
+    state store, and every batch's updated rows go to an exactly-once table.
+    """
+    out = start(spark, "fold_by_key_stream")
+    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
+
+    def build(src: DataFrame) -> DataFrame:
+        return fold_stream(valid_txns(typed_txns(src)), "account", ORDER, LOWEST_BALANCE)
+
+    return _stream_to_end(spark, out, replay, build, "update", "account").select(
+        "account", "lowest_balance", "final_balance"
+    )
+
+
 def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Streaming de-duplication by delivery id with no time bound.
 

@@ -47,6 +47,7 @@ ORACLES = {
     "transaction_rejects": TRANSACTION_REJECTS_SQL,
     "late_records": LATE_RECORDS_SQL,
     "fold_by_key": LOWEST_BALANCE_SQL,
+    "fold_by_key_stream": LOWEST_BALANCE_SQL,
     "key_name_mismatch": KEY_NAME_MISMATCH_SQL,
     "count_by_key": COUNT_BY_KEY_SQL,
     "count_by_key_stream": COUNT_BY_KEY_SQL,

@@ -20,6 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType
 
+from logfold.operators.fold import KeyedFold
+
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -199,9 +201,41 @@ def first_copies_stream(records: DataFrame, delivery_id: str = "delivery_id",
     )
 
 
+# --- ordered user folds --------------------------------------------------------
+
+def fold_stream(df: DataFrame, key: str, order: list[str], fold: KeyedFold) -> DataFrame:
+    """Streaming ``fold_by_key``: the key's partial state is kept as state.
+
+    Each micro-batch's records of a key are one run: they are folded in
+    ``order``, combined after the stored partial state, and the key's
+    result after the batch is emitted.
+    """
+    key_type = df.schema[key].dataType.simpleString()
+    state_names = [f.name for f in StructType.fromDDL(fold.partial_schema).fields]
+    result_ddl = f"`{key}` {key_type}, {fold.result_schema}"
+    result_names = [f.name for f in StructType.fromDDL(result_ddl).fields]
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _rows(batches)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable")
+        runs = fold.fold_runs(pdf, key)
+        if state.exists:
+            stored = pd.DataFrame([dict(zip(state_names, state.get), **{key: k[0]})])
+            runs = pd.concat([stored, runs], ignore_index=True)
+        combined = fold.combine(runs, key)
+        state.update(tuple(combined[n].iloc[0].item() if hasattr(combined[n].iloc[0], "item")
+                           else combined[n].iloc[0] for n in state_names))
+        yield fold.finish(combined, key)[result_names]
+
+    return df.groupBy(key).applyInPandasWithState(step, result_ddl, fold.partial_schema, "update", NO_TIMEOUT)
+
+
 __all__ = [
     "balance_changelog_stream",
     "first_copies_stream",
+    "fold_stream",
     "regroup_stream",
     "running_group_count_stream",
     "word_changelog_stream",

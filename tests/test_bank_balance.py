@@ -125,6 +125,13 @@ def test_lowest_balance_fold(spark, odd_dir, odd_records):
     assert got == expected
 
 
+def test_lowest_balance_stream_equals_batch(spark, odd_dir):
+    batch = {r.account: (r.lowest_balance, r.final_balance) for r in bb.lowest_balances(spark, odd_dir).collect()}
+    stream = {r.account: (r.lowest_balance, r.final_balance)
+              for r in bb.lowest_balances_stream(spark, odd_dir, chunks=3).collect()}
+    assert stream == batch
+
+
 def test_lowest_balance_across_runs(spark):
     rows = [("x", 0, i * 3, a) for i, a in enumerate([5, -10, 20, -30, 1, 2, -4])] + [("y", 1, 1, 7)]
     df = spark.createDataFrame(rows, "account string, partition int, offset bigint, amount bigint")

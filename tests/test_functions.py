@@ -111,3 +111,16 @@ def test_instant_text(spark):
         "2020-05-25T07:23:05.096Z",
         "2020-05-25T06:00:00Z",
     ]
+
+
+def test_split_rejects_fails_on_request(spark):
+    from pyspark.errors import PySparkException
+
+    from logfold.operators.records import split_rejects
+
+    df = spark.createDataFrame([("ok", None), ("bad", "null_value")], "v string, why string")
+    good, bad = split_rejects(df, F.col("why"))
+    assert [r.v for r in good.collect()] == ["ok"] and [r.reason for r in bad.collect()] == ["null_value"]
+    good, _ = split_rejects(df, F.col("why"), on_bad="fail")
+    with pytest.raises(PySparkException):
+        good.collect()

@@ -274,3 +274,63 @@ SELECT key, value, "partition", "offset", "timestamp"
 FROM colour_choices
 WHERE value IS NOT NULL AND position(',' IN CAST(value AS VARCHAR)) > 0
 """
+
+
+# Choice records in DuckDB. A value that is not valid UTF-8 is read from
+# DuckDB's escaped text, each non-ASCII byte becoming U+FFFD; this equals
+# the job's repair when the invalid value's other characters are ASCII.
+CHOICES_SQL = r"""
+WITH decoded AS (
+  SELECT "partition", "offset", value AS raw,
+         coalesce(try(decode(value)),
+                  replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�'::VARCHAR, 'g'),
+                          '\x5C', '\')) AS v
+  FROM colour_choices)
+SELECT "partition", "offset", raw, v,
+       coalesce(position(',' IN v) > 0 AND regexp_matches(v, '^[^,]*,+[^,]'), false) AS valid,
+       lower(split_part(v, ',', 1)) AS "user", lower(split_part(v, ',', 2)) AS colour,
+       CASE WHEN v IS NULL THEN 'null_value'
+            WHEN position(',' IN v) > 0 AND NOT regexp_matches(v, '^[^,]*,+[^,]') THEN 'missing_field' END AS reason
+FROM decoded
+"""
+
+USER_TABLE_SQL = f"""
+SELECT "user", colour FROM (
+  SELECT "user", colour, row_number() OVER (PARTITION BY "user" ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM ({CHOICES_SQL}) WHERE valid)
+WHERE rn = 1
+"""
+
+FAVOURITE_COLOUR_SQL = f"""
+SELECT c.colour, CAST(coalesce(h.n, 0) AS BIGINT) AS n
+FROM (SELECT DISTINCT colour FROM ({CHOICES_SQL}) WHERE valid) c
+LEFT JOIN (SELECT colour, count(*) AS n FROM ({USER_TABLE_SQL}) GROUP BY colour) h USING (colour)
+"""
+
+COLOUR_DELTAS_SQL = f"""
+WITH u AS (
+  SELECT "partition", "offset", colour,
+         lag(colour) OVER (PARTITION BY "user" ORDER BY "partition", "offset") AS prev
+  FROM ({CHOICES_SQL}) WHERE valid)
+SELECT "partition", "offset", 0 AS step, prev AS colour, -1 AS delta FROM u WHERE prev IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", 1, colour, 1 FROM u
+"""
+
+REGROUP_TABLE_SQL = f"""
+SELECT "offset", CAST(step AS INTEGER) AS step, colour, CAST(delta AS INTEGER) AS delta FROM ({COLOUR_DELTAS_SQL})
+"""
+
+FAVOURITE_COLOUR_CHANGELOG_SQL = f"""
+SELECT "offset", CAST(step AS INTEGER) AS step, colour,
+       CAST(sum(delta) OVER (PARTITION BY colour ORDER BY "partition", "offset", step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS n
+FROM ({COLOUR_DELTAS_SQL})
+"""
+
+COLOUR_REJECTS_SQL = f"""
+SELECT "offset", raw AS value, reason FROM ({CHOICES_SQL}) WHERE reason IS NOT NULL
+"""
+
+SELECT_KEY_SQL = f"""
+SELECT "partition", "offset", "user" AS key, v AS value FROM ({CHOICES_SQL}) WHERE valid
+"""

@@ -18,7 +18,15 @@ from logfold.plans.bank_balance import (
     LOWEST_BALANCE_SQL,
     TRANSACTION_REJECTS_SQL,
 )
-from logfold.plans.favourite_colour import FILTER_RECORDS_SQL
+from logfold.plans.favourite_colour import (
+    COLOUR_REJECTS_SQL,
+    FAVOURITE_COLOUR_CHANGELOG_SQL,
+    FAVOURITE_COLOUR_SQL,
+    FILTER_RECORDS_SQL,
+    REGROUP_TABLE_SQL,
+    SELECT_KEY_SQL,
+    USER_TABLE_SQL,
+)
 from logfold.plans.layout import PARTITION_LAYOUT_SQL
 from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
 from logfold.plans.word_count import TEXT_LINE_REJECTS_SQL, WORD_COUNT_CHANGELOG_SQL, WORD_COUNT_SQL, WORD_TOKENS_SQL
@@ -34,6 +42,16 @@ ORACLES = {
     "flat_map_values": WORD_TOKENS_SQL,
     "text_line_rejects": TEXT_LINE_REJECTS_SQL,
     "filter_records": FILTER_RECORDS_SQL,
+    "favourite_colour": FAVOURITE_COLOUR_SQL,
+    "favourite_colour_stream": FAVOURITE_COLOUR_SQL,
+    "favourite_colour_resume": FAVOURITE_COLOUR_SQL,
+    "favourite_colour_user_table": USER_TABLE_SQL,
+    "favourite_colour_changelog": FAVOURITE_COLOUR_CHANGELOG_SQL,
+    "favourite_colour_changelog_stream": FAVOURITE_COLOUR_CHANGELOG_SQL,
+    "regroup_table": REGROUP_TABLE_SQL,
+    "regroup_table_stream": REGROUP_TABLE_SQL,
+    "colour_rejects": COLOUR_REJECTS_SQL,
+    "select_key": SELECT_KEY_SQL,
     "latest_by_key": LATEST_BY_KEY_SQL,
     "latest_by_key_stream": LATEST_BY_KEY_SQL,
     "bank_balance": BANK_BALANCE_SQL,

@@ -561,3 +561,31 @@ FROM ({TXNS_SQL}) t
 WHERE reason IS NULL AND ("partition", "offset") IN (SELECT ("partition", "offset") FROM ({DEDUPE_DELIVERIES_SQL}))
 GROUP BY account
 """
+
+# The balance table as published records: UTF-8 account and compact JSON
+# {"count","balance","time"} with the time in ISO-8601 UTC, '.000' left out.
+WRITE_JSON_LOG_SQL = f"""
+SELECT encode(account) AS key,
+       encode('{{"count":' || n || ',"balance":' || balance || ',"time":"'
+              || regexp_replace(strftime(epoch_ms(time_ms), '%Y-%m-%dT%H:%M:%S.%gZ'), '\\.000Z$', 'Z') || '"}}') AS value
+FROM ({BANK_BALANCE_SQL})
+"""
+
+# Newest record per non-null key, every column kept (delete markers too).
+COMPACT_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", headers FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM bank_transactions WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+COMPACT_LOG_DROP_DELETES_SQL = f"""
+SELECT * FROM ({COMPACT_LOG_SQL}) WHERE value IS NOT NULL
+"""
+
+# Records grouped by key (null keys and values skipped): count and offset range.
+GROUP_BY_KEY_SQL = """
+SELECT decode(key) AS key, count(*) AS records, min("partition") AS "partition",
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM bank_transactions WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""

@@ -334,3 +334,20 @@ SELECT "offset", raw AS value, reason FROM ({CHOICES_SQL}) WHERE reason IS NOT N
 SELECT_KEY_SQL = f"""
 SELECT "partition", "offset", "user" AS key, v AS value FROM ({CHOICES_SQL}) WHERE valid
 """
+
+# The colour counts as published records: UTF-8 colour, 8-byte big-endian count.
+FAVOURITE_COLOUR_PUBLISHED_SQL = f"""
+SELECT encode(colour) AS key, from_hex(lpad(to_hex(n), 16, '0')) AS value FROM ({FAVOURITE_COLOUR_SQL})
+"""
+
+# Valid choices re-keyed by user, value the colour, with their positions.
+WRITE_LOG_SQL = f"""
+SELECT "partition", "offset", encode("user") AS key, encode(colour) AS value FROM ({CHOICES_SQL}) WHERE valid
+"""
+
+COMPACT_USER_COLOUR_LOG_SQL = f"""
+SELECT "partition", "offset", key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM ({WRITE_LOG_SQL}))
+WHERE rn = 1
+"""

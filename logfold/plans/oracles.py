@@ -8,6 +8,10 @@ against record-by-record Python versions in the tests instead.
 
 from logfold.plans.bank_balance import (
     BANK_BALANCE_CHANGELOG_SQL,
+    COMPACT_LOG_DROP_DELETES_SQL,
+    COMPACT_LOG_SQL,
+    GROUP_BY_KEY_SQL,
+    WRITE_JSON_LOG_SQL,
     BANK_BALANCE_DEDUP_SQL,
     BANK_BALANCE_SQL,
     COUNT_BY_KEY_SQL,
@@ -20,6 +24,9 @@ from logfold.plans.bank_balance import (
 )
 from logfold.plans.favourite_colour import (
     COLOUR_REJECTS_SQL,
+    COMPACT_USER_COLOUR_LOG_SQL,
+    FAVOURITE_COLOUR_PUBLISHED_SQL,
+    WRITE_LOG_SQL,
     FAVOURITE_COLOUR_CHANGELOG_SQL,
     FAVOURITE_COLOUR_SQL,
     FILTER_RECORDS_SQL,
@@ -29,7 +36,13 @@ from logfold.plans.favourite_colour import (
 )
 from logfold.plans.layout import PARTITION_LAYOUT_SQL
 from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
-from logfold.plans.word_count import TEXT_LINE_REJECTS_SQL, WORD_COUNT_CHANGELOG_SQL, WORD_COUNT_SQL, WORD_TOKENS_SQL
+from logfold.plans.word_count import (
+    TEXT_LINE_REJECTS_SQL,
+    WORD_COUNT_CHANGELOG_SQL,
+    WORD_COUNT_SQL,
+    WORD_TOKENS_SQL,
+    WRITE_COUNTS_SQL,
+)
 
 ORACLES = {
     "word_count": WORD_COUNT_SQL,
@@ -52,6 +65,14 @@ ORACLES = {
     "regroup_table_stream": REGROUP_TABLE_SQL,
     "colour_rejects": COLOUR_REJECTS_SQL,
     "select_key": SELECT_KEY_SQL,
+    "favourite_colour_published": FAVOURITE_COLOUR_PUBLISHED_SQL,
+    "write_log": WRITE_LOG_SQL,
+    "compact_user_colour_log": COMPACT_USER_COLOUR_LOG_SQL,
+    "write_counts": WRITE_COUNTS_SQL,
+    "write_json_log": WRITE_JSON_LOG_SQL,
+    "compact_log": COMPACT_LOG_SQL,
+    "compact_log_drop_deletes": COMPACT_LOG_DROP_DELETES_SQL,
+    "group_by_key": GROUP_BY_KEY_SQL,
     "latest_by_key": LATEST_BY_KEY_SQL,
     "latest_by_key_stream": LATEST_BY_KEY_SQL,
     "bank_balance": BANK_BALANCE_SQL,

@@ -310,3 +310,8 @@ SELECT "partition", "offset", pos, word,
        row_number() OVER (PARTITION BY word ORDER BY "partition", "offset", pos) AS n
 FROM ({WORD_TOKENS_SQL})
 """
+
+# The count table as published records: UTF-8 word, 8-byte big-endian count.
+WRITE_COUNTS_SQL = f"""
+SELECT encode(word) AS key, from_hex(lpad(to_hex(n), 16, '0')) AS value FROM ({WORD_COUNT_SQL})
+"""

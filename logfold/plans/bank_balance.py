@@ -81,6 +81,28 @@ def balance_changelog(valid: DataFrame) -> DataFrame:
     )
 
 
+def overdrafts(valid: DataFrame) -> DataFrame:
+    """Accounts whose running balance went below zero.
+
+    Per such account: the first record (in partition, offset order) after
+    which the balance was negative, its amount and the balance after it,
+    and how many records in all left the balance negative. The running
+    balance is the bucketed running aggregate of the changelog; the first
+    record is a ``min`` of a struct with a partial step, so an account with
+    many overdrawn records is reduced per task.
+    """
+    run = running_aggregate(valid, ["account"], ORDER, {"_balance": Running("sum", "amount")})
+    below = run.filter(F.col("_balance") < 0)
+    first = F.min(F.struct(*ORDER, "amount", "_balance")).alias("first")
+    per_account = below.groupBy("account").agg(first, F.count(F.lit(1)).alias("records_below_zero"))
+    return per_account.select(
+        "account", "first.partition", "first.offset",
+        F.col("first.amount").cast("bigint").alias("amount"),
+        F.col("first._balance").cast("bigint").alias("balance"),
+        "records_below_zero",
+    )
+
+
 def balances_as_log(bal: DataFrame, topic: str, partitions: int) -> DataFrame:
     """Balances as keyed JSON records ``{"count":n,"balance":b,"time":"T"}``."""
     value = F.to_json(
@@ -282,6 +304,16 @@ def lowest_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_by_key(valid, "account", ORDER, LOWEST_BALANCE).select("account", "lowest_balance", "final_balance")
 
 
+def balance_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdrawn accounts with the first record that overdrew them.
+
+    (account, partition, offset, amount, balance, records_below_zero).
+    """
+    out = start(spark, "balance_overdrafts")
+    overdrafts(valid_txns(typed_txns(txn_log(spark, data_dir)))).write.parquet(f"{out}/overdrafts")
+    return spark.read.parquet(f"{out}/overdrafts")
+
+
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions dated before an earlier transaction of the same account."""
     start(spark, "late_records")
@@ -529,6 +561,20 @@ FROM (SELECT account, amount,
 GROUP BY account
 """
 
+BALANCE_OVERDRAFTS_SQL = f"""
+WITH run AS (
+  SELECT account, "partition", "offset", amount,
+         sum(amount) OVER (PARTITION BY account ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING) AS running
+  FROM ({TXNS_SQL}) WHERE reason IS NULL),
+below AS (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY account) AS records_below_zero
+  FROM run WHERE running < 0)
+SELECT account, "partition", "offset", CAST(amount AS BIGINT) AS amount, CAST(running AS BIGINT) AS balance,
+       records_below_zero
+FROM below WHERE rn = 1
+"""
+
 KEY_NAME_MISMATCH_SQL = f"""
 SELECT "partition", "offset", account, name_text AS name
 FROM ({TXNS_SQL}) WHERE reason IS NULL AND name_text IS NOT NULL AND name_text <> account

@@ -88,6 +88,35 @@ def colour_changelog(deltas: DataFrame) -> DataFrame:
     return run.select("offset", "step", "colour", F.col("n").cast("bigint").alias("n"))
 
 
+def colour_churn(valid: DataFrame) -> DataFrame:
+    """Per colour: users who joined it, users who left it, choices that kept it, and n.
+
+    A choice whose colour differs from the user's previous one (or is the
+    user's first) joins the new colour and, when there was one, leaves the
+    old; a choice repeating the current colour is kept. ``n = joined -
+    left`` is the colour's current count, so the table explains how each
+    count got where it is. The previous colour comes from the bucketed
+    running aggregate and the per-colour sums have a partial step, so
+    neither a busy user nor a popular colour makes a hot task.
+    """
+    prev = running_aggregate(
+        valid.select("user", "colour", *ORDER), ["user"], list(ORDER), {"_prev": Running("previous", "colour")}
+    )
+    moved = (F.col("_prev").isNull() | (F.col("_prev") != F.col("colour"))).cast("long")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = F.filter(
+        F.array(
+            F.struct(F.col("colour").alias("colour"), moved.alias("joined"), zero.alias("left"), (one - moved).alias("kept")),
+            F.struct(F.col("_prev").alias("colour"), zero.alias("joined"), moved.alias("left"), zero.alias("kept")),
+        ),
+        lambda r: r["colour"].isNotNull() & ((r["joined"] + r["left"] + r["kept"]) > 0),
+    )
+    churn = prev.select(F.inline(rows)).groupBy("colour").agg(
+        F.sum("joined").alias("joined"), F.sum("left").alias("left"), F.sum("kept").alias("kept")
+    )
+    return churn.select("colour", "joined", "left", "kept", (F.col("joined") - F.col("left")).alias("n"))
+
+
 def counts_as_log(counts: DataFrame, topic: str, partitions: int) -> DataFrame:
     rec = counts.select(utf8_bytes(F.col("colour")).alias("key"), long_to_be8(F.col("n")).alias("value"))
     return assign_log_positions(rec, topic, partitions)
@@ -220,6 +249,13 @@ def favourite_colour_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_table(spark, f"{out}/colour-tally").select("key", "value")
 
 
+def colour_churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per colour, users who joined and left it over the log: (colour, joined, left, kept, n)."""
+    out = start(spark, "colour_churn")
+    colour_churn(valid_choices(choice_log(spark, data_dir))).write.parquet(f"{out}/churn")
+    return spark.read.parquet(f"{out}/churn")
+
+
 def approx_users_per_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the distinct users that ever chose each colour."""
     start(spark, "approx_users_per_colour")
@@ -327,6 +363,20 @@ SELECT "offset", CAST(step AS INTEGER) AS step, colour,
 FROM ({COLOUR_DELTAS_SQL})
 """
 
+COLOUR_CHURN_SQL = f"""
+WITH u AS (
+  SELECT colour, lag(colour) OVER (PARTITION BY "user" ORDER BY "partition", "offset") AS prev
+  FROM ({CHOICES_SQL}) WHERE valid),
+r AS (
+  SELECT colour, CASE WHEN prev IS DISTINCT FROM colour THEN 1 ELSE 0 END AS joined, 0 AS "left",
+         CASE WHEN prev = colour THEN 1 ELSE 0 END AS kept FROM u
+  UNION ALL
+  SELECT prev, 0, 1, 0 FROM u WHERE prev IS NOT NULL AND prev <> colour)
+SELECT colour, CAST(sum(joined) AS BIGINT) AS joined, CAST(sum("left") AS BIGINT) AS "left",
+       CAST(sum(kept) AS BIGINT) AS kept, CAST(sum(joined) - sum("left") AS BIGINT) AS n
+FROM r GROUP BY colour
+"""
+
 COLOUR_REJECTS_SQL = f"""
 SELECT "offset", raw AS value, reason FROM ({CHOICES_SQL}) WHERE reason IS NOT NULL
 """

@@ -7,6 +7,7 @@ against record-by-record Python versions in the tests instead.
 """
 
 from logfold.plans.bank_balance import (
+    BALANCE_OVERDRAFTS_SQL,
     BANK_BALANCE_CHANGELOG_SQL,
     COMPACT_LOG_DROP_DELETES_SQL,
     COMPACT_LOG_SQL,
@@ -23,6 +24,7 @@ from logfold.plans.bank_balance import (
     TRANSACTION_REJECTS_SQL,
 )
 from logfold.plans.favourite_colour import (
+    COLOUR_CHURN_SQL,
     COLOUR_REJECTS_SQL,
     COMPACT_USER_COLOUR_LOG_SQL,
     FAVOURITE_COLOUR_PUBLISHED_SQL,
@@ -37,6 +39,7 @@ from logfold.plans.favourite_colour import (
 from logfold.plans.layout import PARTITION_LAYOUT_SQL
 from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
 from logfold.plans.word_count import (
+    HOURLY_WORD_COUNT_SQL,
     TEXT_LINE_REJECTS_SQL,
     WORD_COUNT_CHANGELOG_SQL,
     WORD_COUNT_SQL,
@@ -53,6 +56,7 @@ ORACLES = {
     "read_results_counts": WORD_COUNT_SQL,
     "word_count_changelog": WORD_COUNT_CHANGELOG_SQL,
     "flat_map_values": WORD_TOKENS_SQL,
+    "word_count_by_window": HOURLY_WORD_COUNT_SQL,
     "text_line_rejects": TEXT_LINE_REJECTS_SQL,
     "filter_records": FILTER_RECORDS_SQL,
     "favourite_colour": FAVOURITE_COLOUR_SQL,
@@ -64,6 +68,7 @@ ORACLES = {
     "regroup_table": REGROUP_TABLE_SQL,
     "regroup_table_stream": REGROUP_TABLE_SQL,
     "colour_rejects": COLOUR_REJECTS_SQL,
+    "colour_churn": COLOUR_CHURN_SQL,
     "select_key": SELECT_KEY_SQL,
     "favourite_colour_published": FAVOURITE_COLOUR_PUBLISHED_SQL,
     "write_log": WRITE_LOG_SQL,
@@ -86,6 +91,7 @@ ORACLES = {
     "transaction_rejects": TRANSACTION_REJECTS_SQL,
     "late_records": LATE_RECORDS_SQL,
     "fold_by_key": LOWEST_BALANCE_SQL,
+    "balance_overdrafts": BALANCE_OVERDRAFTS_SQL,
     "fold_by_key_stream": LOWEST_BALANCE_SQL,
     "key_name_mismatch": KEY_NAME_MISMATCH_SQL,
     "count_by_key": COUNT_BY_KEY_SQL,

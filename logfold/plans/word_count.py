@@ -65,6 +65,21 @@ def word_changelog(toks: DataFrame) -> DataFrame:
     return running_aggregate(toks, ["word"], ORDER, {"n": Running("count")}).select(*ORDER, "word", "n")
 
 
+def windowed_word_counts(log: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Word counts per tumbling window of record timestamp.
+
+    Same tokens as the word count; windows are aligned to the epoch. One
+    partial count per (window, word) per task, then one shuffle, so a
+    common word in a busy hour is no hot task.
+    """
+    lines = log.filter(F.col("value").isNotNull()).select(
+        "timestamp", lower_text(decode_utf8(F.col("value"))).alias("value")
+    )
+    toks = flat_map_values(lines, tokens(F.col("value")), name="word")
+    counts = toks.groupBy(F.window("timestamp", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
+
+
 def counts_as_log(counts: DataFrame, topic: str, partitions: int) -> DataFrame:
     """Counts as log records: the word as UTF-8 key, n as an 8-byte big-endian value."""
     rec = counts.select(utf8_bytes(F.col("word")).alias("key"), long_to_be8(F.col("n")).alias("value"))
@@ -189,6 +204,13 @@ def read_word_count_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_count_log(read_log_table(spark, f"{out}/word-tally"), value_format)
 
 
+def word_count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per hour of record timestamp: (window_start, window_end, word, n)."""
+    out = start(spark, "word_count_by_window")
+    windowed_word_counts(text_log(spark, data_dir)).write.parquet(f"{out}/hourly")
+    return spark.read.parquet(f"{out}/hourly")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct tokens."""
     start(spark, "approx_distinct_words")
@@ -315,3 +337,18 @@ FROM ({WORD_TOKENS_SQL})
 WRITE_COUNTS_SQL = f"""
 SELECT encode(word) AS key, from_hex(lpad(to_hex(n), 16, '0')) AS value FROM ({WORD_COUNT_SQL})
 """
+
+# Word counts per hour of record timestamp, hours aligned to the epoch.
+HOURLY_WORD_COUNT_SQL = r"""
+WITH lines AS (
+  SELECT "timestamp",
+         lower(regexp_replace(CAST(value AS VARCHAR), '\\x[0-9A-F]{2}', ' ', 'g')) AS v
+  FROM text_lines WHERE value IS NOT NULL),
+words AS (
+  SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS window_start,
+         unnest(CASE WHEN v = '' THEN ['']
+                     ELSE regexp_split_to_array(regexp_replace(v, '[^a-z0-9_]+$', ''), '[^a-z0-9_]+') END) AS word
+  FROM lines WHERE v = '' OR regexp_matches(v, '[a-z0-9_]'))
+SELECT window_start, window_start + INTERVAL 1 hour AS window_end, word, count(*) AS n
+FROM words GROUP BY window_start, word
+"""

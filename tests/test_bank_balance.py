@@ -207,3 +207,28 @@ def test_published_balances_round_trip(spark, data_root):
 def test_key_name_mismatch(spark, b2_log):
     rows = bb.typed_txns(b2_log).filter(F.col("valid") & F.col("name_is_text") & (F.col("name") != F.col("account")))
     assert [(r.offset, r.name) for r in rows.collect()] == [(2, "b")]
+
+
+def test_overdraft_names_the_first_overdrawing_record(spark, b2_log):
+    rows = bb.overdrafts(bb.valid_txns(bb.typed_txns(b2_log))).collect()
+    assert [(r.account, r.partition, r.offset, r.amount, r.balance, r.records_below_zero) for r in rows] == [
+        ("a", 0, 2, -50, -4, 1)
+    ]
+
+
+def test_overdrafts_match_replay(spark, odd_dir, odd_records):
+    _, changelog, _ = brute.bank_job(odd_records)
+    expected, before = {}, {}
+    for part, offset, acct, _, balance, _ in changelog:
+        amount = balance - before.get(acct, 0)
+        before[acct] = balance
+        if balance < 0:
+            first, below = expected.get(acct, ((part, offset, amount, balance), 0))
+            expected[acct] = (first, below + 1)
+    got = {
+        r.account: ((r.partition, r.offset, r.amount, r.balance), r.records_below_zero)
+        for r in bb.balance_overdrafts(spark, odd_dir).collect()
+    }
+    assert got == expected
+    lowest = {r.account for r in bb.lowest_balances(spark, odd_dir).collect() if r.lowest_balance < 0}
+    assert set(got) == lowest

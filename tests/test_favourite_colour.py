@@ -140,3 +140,34 @@ def test_filter_keeps_values_with_a_comma(spark, c1_log):
 
     rows = filter_records(kept, decode_utf8(F.col("value")).contains(",")).collect()
     assert sorted(r.offset for r in rows) == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_churn_counts_moves_not_repeats(spark, c1_log):
+    rows = fc.colour_churn(fc.valid_choices(c1_log)).collect()
+    assert {r.colour: (r.joined, r.left, r.kept, r.n) for r in rows} == {
+        "blue": (1, 1, 0, 0), "green": (1, 0, 1, 1), "red": (3, 0, 0, 3), " red": (1, 0, 0, 1), "": (1, 0, 0, 1),
+    }
+
+
+def test_churn_matches_replay(spark, odd_dir, odd_job):
+    records = pq.read_table(f"{odd_dir}/colour_choices.parquet").to_pylist()
+    current, expected = {}, {}
+    for r in sorted(records, key=lambda r: (r["partition"], r["offset"])):
+        parsed = brute.parse_choice(r["value"])
+        if parsed[0] != "valid":
+            continue
+        _, user, colour = parsed
+        prev = current.get(user)
+        current[user] = colour
+        joined, left, kept = expected.get(colour, (0, 0, 0))
+        if prev == colour:
+            expected[colour] = (joined, left, kept + 1)
+            continue
+        expected[colour] = (joined + 1, left, kept)
+        if prev is not None:
+            j, lft, k = expected[prev]
+            expected[prev] = (j, lft + 1, k)
+    got = {r.colour: (r.joined, r.left, r.kept) for r in fc.colour_churn_table(spark, odd_dir).collect()}
+    assert got == expected
+    counts = {r.colour: r.n for r in fc.colour_churn_table(spark, odd_dir).collect()}
+    assert counts == odd_job[0]

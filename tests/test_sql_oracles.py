@@ -12,6 +12,7 @@ QUERIES = {
     "word_count": word_count.word_count,
     "word_count_changelog": word_count.word_count_changelog,
     "flat_map_values": word_count.flat_map_text_values,
+    "word_count_by_window": word_count.word_count_by_window,
     "text_line_rejects": word_count.text_line_rejects,
     "read_results_counts": word_count.read_word_count_results,
     "filter_records": favourite_colour.filter_choice_records,
@@ -20,6 +21,7 @@ QUERIES = {
     "favourite_colour_changelog": favourite_colour.favourite_colour_changelog,
     "regroup_table": favourite_colour.regroup_colour_table,
     "colour_rejects": favourite_colour.colour_rejects,
+    "colour_churn": favourite_colour.colour_churn_table,
     "select_key": favourite_colour.select_choice_key,
     "favourite_colour_published": favourite_colour.favourite_colour_published,
     "write_log": favourite_colour.write_user_log,
@@ -34,6 +36,7 @@ QUERIES = {
     "transaction_rejects": bank_balance.transaction_rejects,
     "late_records": bank_balance.late_records,
     "fold_by_key": bank_balance.lowest_balances,
+    "balance_overdrafts": bank_balance.balance_overdrafts,
     "key_name_mismatch": bank_balance.key_name_mismatch,
     "count_by_key": bank_balance.count_txns_by_key,
     "dedupe_deliveries": bank_balance.dedupe_txn_deliveries,

@@ -1,11 +1,13 @@
 """Word count: golden sequences, laws, and agreement with a record-by-record count."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import make_log
+from conftest import T0, make_log
 from logfold.plans import word_count as wc
 from logfold.session import run_folder
 from logfold.streaming import LogReplay
@@ -147,3 +149,32 @@ def test_published_counts_round_trip(spark, data_root):
            for r in wc.write_word_counts(spark, sf).collect()}
     assert log == counts
     assert {r.word: r.n for r in wc.read_word_count_results(spark, sf).collect()} == counts
+
+
+def test_hourly_counts_split_at_the_hour(spark):
+    # Timestamps are T0 plus the offset in seconds; T0 is on the hour.
+    log = make_log(spark, [(0, None, "a b"), (1, None, "A"), (3599, None, "b"), (3600, None, "b c"), (7300, None, None)])
+    rows = wc.windowed_word_counts(log).collect()
+    hour = dt.timedelta(hours=1)
+    assert sorted((r.window_start, r.window_end, r.word, r.n) for r in rows) == [
+        (T0, T0 + hour, "a", 2), (T0, T0 + hour, "b", 2), (T0 + hour, T0 + 2 * hour, "b", 1),
+        (T0 + hour, T0 + 2 * hour, "c", 1),
+    ]
+
+
+def test_hourly_counts_match_brute_force(spark, odd_dir, odd_lines):
+    expected = {}
+    for r in odd_lines:
+        if r["value"] is None:
+            continue
+        hour = int(r["timestamp"].timestamp()) // 3600 * 3600
+        for w in brute.tokens(brute.decode(r["value"])):
+            expected[(hour, w)] = expected.get((hour, w), 0) + 1
+    df = wc.word_count_by_window(spark, odd_dir)
+    rows = df.select(F.col("window_start").cast("long").alias("s"), F.col("window_end").cast("long").alias("e"), "word", "n")
+    got = {}
+    for r in rows.collect():
+        assert r.e - r.s == 3600
+        got[(r.s, r.word)] = r.n
+    assert got == expected
+    assert sum(got.values()) == sum(brute.word_counts(odd_lines).values())

@@ -28,7 +28,17 @@ from logfold.operators.keyed import aggregate_by_key, compact_log, count_by_key,
 from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_to_end, run_together
+from logfold.streaming import (
+    SNAPSHOT_EVERY,
+    BatchTableSink,
+    LogReplay,
+    current_table,
+    latest_updates,
+    raise_failures,
+    read_updates,
+    run_to_end,
+    run_together,
+)
 from logfold.streaming.state import balance_changelog_stream, first_copies_stream, fold_stream
 
 ORDER = ["partition", "offset"]
@@ -148,15 +158,19 @@ def stream_balances(
     out: str,
     arrivals: list[tuple[int, int]],
     crash_after_batch: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> dict[str, str]:
     """Runs the streaming bank balance once per arrival of chunks.
 
     With ``crash_after_batch`` the sink fails once after writing that
     batch; the query is then restarted from its checkpoint, replays the
-    batch and overwrites its output.
+    batch and overwrites its output. The balance table is snapshotted
+    every ``snapshot_every`` batches.
     """
     paths = {"balances": f"{out}/balances", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
-    sink = BatchTableSink(paths["balances"], crash_after_batch=crash_after_batch)
+    sink = BatchTableSink(
+        paths["balances"], crash_after_batch=crash_after_batch, key="account", snapshot_every=snapshot_every
+    )
     for first, stop in arrivals:
         replay.land_range(first, stop)
         typed = typed_txns(replay.stream(spark))
@@ -185,7 +199,7 @@ def stream_balances(
 
 
 def final_balances(spark: SparkSession, path: str) -> DataFrame:
-    return latest_updates(read_updates(spark, path, BALANCES), "account").select(*BALANCES.fieldNames())
+    return current_table(spark, path, BALANCES, "account")
 
 
 # --- named queries -------------------------------------------------------------

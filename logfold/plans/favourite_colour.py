@@ -31,7 +31,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct_by
 from logfold.plans.common import choice_log, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_together
+from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
 from logfold.streaming.state import regroup_stream, running_group_count_stream
 
 ORDER = ("partition", "offset")
@@ -143,8 +143,17 @@ def favourite_colour_job(log: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
-def stream_colour_counts(spark: SparkSession, replay: LogReplay, out: str, arrivals: list[tuple[int, int]]) -> dict[str, str]:
-    """Streaming favourite colour: per-user state, then per-colour sums of deltas."""
+def stream_colour_counts(
+    spark: SparkSession,
+    replay: LogReplay,
+    out: str,
+    arrivals: list[tuple[int, int]],
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> dict[str, str]:
+    """Streaming favourite colour: per-user state, then per-colour sums of deltas.
+
+    The colour table is snapshotted every ``snapshot_every`` batches.
+    """
     paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
     for first, stop in arrivals:
         replay.land_range(first, stop)
@@ -152,7 +161,7 @@ def stream_colour_counts(spark: SparkSession, replay: LogReplay, out: str, arriv
         counts = regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
         raise_failures(run_together([
             (
-                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
+                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"], key="colour", snapshot_every=snapshot_every)),
                 f"{paths['checkpoint']}/counts",
             ),
             (
@@ -167,7 +176,7 @@ def final_counts(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     schema = StructType([StructField("colour", StringType()), StructField("n", LongType())])
-    return latest_updates(read_updates(spark, path, schema), "colour").select("colour", "n")
+    return current_table(spark, path, schema, "colour")
 
 
 # --- named queries -------------------------------------------------------------

@@ -24,7 +24,7 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct, heavy_hitters
 from logfold.plans.common import start, text_log, topic_configs, topic_setting
 from logfold.sources import assign_log_positions, read_count_log, read_log, read_log_table, write_log
-from logfold.streaming import BatchTableSink, LogReplay, latest_updates, raise_failures, read_updates, run_together
+from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
 from logfold.streaming.state import word_changelog_stream
 
 ORDER = ["partition", "offset", "pos"]
@@ -107,11 +107,18 @@ def word_count_job(log: DataFrame, out: str, changelog: bool = False) -> dict[st
 
 # --- streaming ---------------------------------------------------------------
 
-def stream_word_counts(spark: SparkSession, replay: LogReplay, out: str, arrivals: list[tuple[int, int]]) -> dict[str, str]:
+def stream_word_counts(
+    spark: SparkSession,
+    replay: LogReplay,
+    out: str,
+    arrivals: list[tuple[int, int]],
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> dict[str, str]:
     """Runs the streaming word count once per arrival of chunks.
 
     Counts are kept as state under ``out/checkpoint``; each micro-batch's
-    updated counts go to an exactly-once table sink; rejects to a file sink.
+    updated counts go to an exactly-once table sink, snapshotted every
+    ``snapshot_every`` batches; rejects to a file sink.
     """
     paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
     for first, stop in arrivals:
@@ -120,7 +127,7 @@ def stream_word_counts(spark: SparkSession, replay: LogReplay, out: str, arrival
         counts = count_words(word_tokens(src))
         raise_failures(run_together([
             (
-                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"])),
+                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"], key="word", snapshot_every=snapshot_every)),
                 f"{paths['checkpoint']}/counts",
             ),
             (
@@ -132,8 +139,7 @@ def stream_word_counts(spark: SparkSession, replay: LogReplay, out: str, arrival
 
 
 def final_counts(spark: SparkSession, path: str) -> DataFrame:
-    updates = read_updates(spark, path, count_words_schema())
-    return latest_updates(updates, "word").select("word", "n")
+    return current_table(spark, path, count_words_schema(), "word")
 
 
 def count_words_schema():

@@ -232,3 +232,14 @@ def test_overdrafts_match_replay(spark, odd_dir, odd_records):
     assert got == expected
     lowest = {r.account for r in bb.lowest_balances(spark, odd_dir).collect() if r.lowest_balance < 0}
     assert set(got) == lowest
+
+
+def test_exactly_once_with_a_snapshot_per_batch(spark):
+    log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2020-05-25T08:00:0{i}Z"}}') for i, a in
+                           enumerate([10, 20, 30])], headers=True)
+    out = run_folder(spark, "test_exactly_once_snapshots")
+    replay = LogReplay(log, f"{out}/landing", 3)
+    replay.chunk_column()
+    paths = bb.stream_balances(spark, replay, out, [(0, 1), (1, 2), (2, 3)], crash_after_batch=1, snapshot_every=1)
+    (row,) = bb.final_balances(spark, paths["balances"]).collect()
+    assert (row.account, row.n, row.balance) == ("acct", 3, 60)

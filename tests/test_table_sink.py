@@ -1,0 +1,65 @@
+"""The exactly-once table sink: replayed batches, snapshots and readers."""
+
+from logfold.session import run_folder
+from logfold.streaming import BatchTableSink, current_table, latest_updates, read_updates
+from logfold.streaming.sinks import snapshot_batches
+
+SCHEMA = "word string, n bigint"
+
+# Updates of a count table per batch: batch i touches the words listed.
+BATCHES = [
+    [("a", 1), ("b", 1)],
+    [("a", 2)],
+    [("c", 1), ("b", 2)],
+    [("a", 3)],
+    [("d", 1)],
+]
+
+
+def _table(df):
+    return sorted((r.word, r.n) for r in df.collect())
+
+
+def _after(batch):
+    table = {}
+    for rows in BATCHES[: batch + 1]:
+        table.update(dict(rows))
+    return sorted(table.items())
+
+
+def test_snapshots_give_the_same_table(spark):
+    path = run_folder(spark, "test_sink_snapshots")
+    sink = BatchTableSink(path, key="word", snapshot_every=2)
+    for i, rows in enumerate(BATCHES):
+        sink(spark.createDataFrame(rows, SCHEMA), i)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    assert snapshot_batches(spark, path) == [1, 3]
+    assert _table(current_table(spark, path, schema, "word")) == _after(4)
+    assert _table(latest_updates(read_updates(spark, path, schema), "word").select("word", "n")) == _after(4)
+    for upto in range(len(BATCHES)):
+        assert _table(current_table(spark, path, schema, "word", upto=upto)) == _after(upto)
+
+
+def test_reader_skips_batches_covered_by_a_snapshot(spark):
+    path = run_folder(spark, "test_sink_skips")
+    sink = BatchTableSink(path, key="word", snapshot_every=2)
+    for i, rows in enumerate(BATCHES):
+        sink(spark.createDataFrame(rows, SCHEMA), i)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # A folder the snapshot covers is not read: rewriting it changes nothing.
+    spark.createDataFrame([("c", 999)], SCHEMA).write.mode("overwrite").parquet(f"{path}/batch_id=2")
+    assert _table(current_table(spark, path, schema, "word")) == _after(4)
+    plan = current_table(spark, path, schema, "word")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
+def test_replayed_batch_rewrites_its_snapshot(spark):
+    path = run_folder(spark, "test_sink_replay")
+    sink = BatchTableSink(path, key="word", snapshot_every=2)
+    for i, rows in enumerate(BATCHES[:2]):
+        sink(spark.createDataFrame(rows, SCHEMA), i)
+    # The same batch written again after a failure before its commit.
+    sink(spark.createDataFrame(BATCHES[1], SCHEMA), 1)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    assert snapshot_batches(spark, path) == [1]
+    assert _table(current_table(spark, path, schema, "word")) == _after(1)

@@ -64,6 +64,22 @@ def typed_txns(log: DataFrame) -> DataFrame:
     return read_json_log(log if log.isStreaming else spread(log, "partition", "offset"))
 
 
+def parse_outcomes(typed: DataFrame) -> DataFrame:
+    """One narrow row per present record: what the parse made of it.
+
+    Order columns, account, amount, time_ms, valid and reason. The stored
+    key and value are kept only for rejected records, which the rejects
+    table shows as they were; for the rest they are null and cost next to
+    nothing in Parquet.
+    """
+    present = F.col("key").isNotNull() & F.col("value").isNotNull()
+    rejected = F.col("reason").isNotNull()
+    return typed.filter(present).select(
+        *ORDER, "account", "amount", "time_ms", "valid", "reason",
+        F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value"),
+    )
+
+
 def txn_rejects(typed: DataFrame) -> DataFrame:
     """Present records that cannot be folded: partition, offset, key, value, reason."""
     present = F.col("key").isNotNull() & F.col("value").isNotNull()
@@ -141,14 +157,21 @@ def late_txns(valid: DataFrame) -> DataFrame:
 # --- the job -----------------------------------------------------------------
 
 def bank_balance_job(log: DataFrame, out: str, changelog: bool = False) -> dict[str, str]:
-    """Writes the rejects and the balance table (and optionally the changelog)."""
-    paths = {"rejects": f"{out}/rejects", "balances": f"{out}/balances"}
-    typed = typed_txns(log)
-    txn_rejects(typed).write.parquet(paths["rejects"])
+    """Writes the rejects and the balance table (and optionally the changelog).
+
+    Every payload is parsed once: the outcome of the parse is written as a
+    narrow table under ``out/parsed`` (which also cuts the lineage back to
+    the log), and the rejects, the changelog and the balances are read
+    from it.
+    """
+    paths = {"parsed": f"{out}/parsed", "rejects": f"{out}/rejects", "balances": f"{out}/balances"}
+    parse_outcomes(typed_txns(log)).write.parquet(paths["parsed"])
+    parsed = log.sparkSession.read.parquet(paths["parsed"])
+    txn_rejects(parsed).write.parquet(paths["rejects"])
     if changelog:
         paths["changelog"] = f"{out}/changelog"
-        balance_changelog(valid_txns(typed)).write.parquet(paths["changelog"])
-    balances(valid_txns(typed)).write.parquet(paths["balances"])
+        balance_changelog(valid_txns(parsed)).write.parquet(paths["changelog"])
+    balances(valid_txns(parsed)).write.parquet(paths["balances"])
     return paths
 
 

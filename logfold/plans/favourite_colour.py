@@ -32,7 +32,7 @@ from logfold.operators.sketches import approx_distinct_by
 from logfold.plans.common import choice_log, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
 from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
-from logfold.streaming.state import regroup_stream, running_group_count_stream
+from logfold.streaming.state import net_regroup_stream, regroup_stream, running_group_count_stream
 
 ORDER = ("partition", "offset")
 
@@ -158,7 +158,7 @@ def stream_colour_counts(
     for first, stop in arrivals:
         replay.land_range(first, stop)
         src = replay.stream(spark)
-        counts = regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
+        counts = net_regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
         raise_failures(run_together([
             (
                 counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"], key="colour", snapshot_every=snapshot_every)),

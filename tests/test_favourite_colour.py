@@ -8,6 +8,8 @@ import brute
 from conftest import make_log
 from logfold.operators.regroup import count_table_groups, regroup_table
 from logfold.plans import favourite_colour as fc
+from logfold.session import run_folder
+from logfold.streaming import LogReplay
 
 # Choice records with the update each one causes (offset, value).
 C1 = [
@@ -171,3 +173,13 @@ def test_churn_matches_replay(spark, odd_dir, odd_job):
     assert got == expected
     counts = {r.colour: r.n for r in fc.colour_churn_table(spark, odd_dir).collect()}
     assert counts == odd_job[0]
+
+
+def test_stream_keeps_a_colour_left_within_one_batch(spark):
+    # One arrival: ann picks red and moves to blue, bob picks red, bob moves to green later.
+    log = make_log(spark, [(0, None, "ann,red"), (1, None, "ann,blue"), (2, None, "bob,red"), (3, None, "bob,green")])
+    out = run_folder(spark, "test_colour_stream_net")
+    replay = LogReplay(log, f"{out}/landing", 1)
+    paths = fc.stream_colour_counts(spark, replay, out, [(0, 1)])
+    got = {r.colour: r.n for r in fc.final_counts(spark, paths["counts"]).collect()}
+    assert got == {"red": 0, "blue": 1, "green": 1}

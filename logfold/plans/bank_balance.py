@@ -24,7 +24,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logfold.functions import delivery_id, instant_text, utf8_bytes
 from logfold.operators.fold import LOWEST_BALANCE, fold_by_key
-from logfold.operators.keyed import aggregate_by_key, compact_log, count_by_key, dedupe_deliveries, latest_by_key
+from logfold.operators.keyed import (
+    aggregate_by_key,
+    compact_log,
+    count_by_key,
+    dedupe_deliveries,
+    group_by_key,
+    latest_by_key,
+)
 from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import spread, start, topic_configs, topic_setting, txn_log
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
@@ -321,8 +328,6 @@ def count_txns_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_txns_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records grouped by key: per key, record count and offset range."""
     start(spark, "group_by_key")
-    from logfold.operators.keyed import group_by_key
-
     log = txn_log(spark, data_dir).select(
         F.make_valid_utf8(F.col("key").cast("string")).alias("key"), "value", "partition", "offset"
     )

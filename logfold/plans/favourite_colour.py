@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logfold.functions import decode_utf8, long_to_be8, parse_choice, utf8_bytes
 from logfold.operators.keyed import compact_log
@@ -172,11 +173,11 @@ def stream_colour_counts(
     return paths
 
 
-def final_counts(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
+COUNTS = StructType([StructField("colour", StringType()), StructField("n", LongType())])
+
 
-    schema = StructType([StructField("colour", StringType()), StructField("n", LongType())])
-    return current_table(spark, path, schema, "colour")
+def final_counts(spark: SparkSession, path: str) -> DataFrame:
+    return current_table(spark, path, COUNTS, "colour")
 
 
 # --- named queries -------------------------------------------------------------

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logfold.functions import decode_utf8, long_to_be8, lower_text, tokens, utf8_bytes
 from logfold.operators.records import flat_map_values, map_values, split_rejects
@@ -142,9 +143,7 @@ def final_counts(spark: SparkSession, path: str) -> DataFrame:
     return current_table(spark, path, count_words_schema(), "word")
 
 
-def count_words_schema():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
+def count_words_schema() -> StructType:
     return StructType([StructField("word", StringType()), StructField("n", LongType(), False)])
 
 

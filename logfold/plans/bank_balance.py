@@ -439,16 +439,21 @@ def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: in
 
 def _stream_to_end(spark: SparkSession, out: str, replay: LogReplay, build, mode: str, key: str | None):
     ck = f"{out}/checkpoint"
+    schema = None
     for i in range(replay.chunks):
         replay.land(i)
         rows = build(replay.stream(spark))
+        schema = rows.schema
         if mode == "update":
-            writer = rows.writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/rows"))
+            sink = BatchTableSink(f"{out}/rows", key=key, snapshot_every=SNAPSHOT_EVERY if key else None)
+            writer = rows.writeStream.outputMode("update").foreachBatch(sink)
         else:
             writer = rows.writeStream.format("parquet").option("path", f"{out}/rows")
         q = run_to_end(writer, ck)
         if q.exception():
             raise RuntimeError(str(q.exception()))
+    if mode == "update" and key:
+        return current_table(spark, f"{out}/rows", schema, key)
     rows = spark.read.parquet(f"{out}/rows")
     return latest_updates(rows, key) if key else rows
 
@@ -512,7 +517,9 @@ def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3
         recs = with_delivery_ids(replay.stream(spark)).select(*cols)
         raise_failures(run_together([
             (
-                first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(BatchTableSink(f"{out}/first")),
+                first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(
+                    BatchTableSink(f"{out}/first", key="delivery_id", snapshot_every=SNAPSHOT_EVERY)
+                ),
                 f"{ck}/first",
             ),
             (
@@ -521,7 +528,7 @@ def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3
             ),
         ]))
     schema = txn_log(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("string")).select(*cols).schema
-    first = latest_updates(read_updates(spark, f"{out}/first", schema), "delivery_id").select(*cols)
+    first = current_table(spark, f"{out}/first", schema, "delivery_id").select(*cols)
     return first.unionByName(spark.read.schema(schema).parquet(f"{out}/no-id"))
 
 

@@ -55,24 +55,23 @@ def mix(
 ) -> DataFrame:
     """How often the mix takes every document.
 
-    Returns one row per row of ``docs``: ``key``, ``size``, ``source_size``,
-    ``target`` (its source's), ``copies`` (whole repetitions, 0 to
-    ``max_epochs``) and ``partial`` (leading words of one more repetition, 0
-    for all but one document of a source at most). Reruns agree, since the
-    choice depends on ``seed``, the key and the size only.
-    Documents without words are never taken; an empty table gives an empty
-    result; a null source is a source of its own.
+    Returns one row per row of ``docs``: ``doc`` (a struct of all its
+    columns), ``size``, ``source_size``, ``target`` (its source's),
+    ``copies`` (whole repetitions, 0 to ``max_epochs``) and ``partial``
+    (leading words of one more repetition, 0 for all but one document of a
+    source at most). Reruns agree, since the choice depends on ``seed``, the
+    key and the size only. Documents without words are never taken; an empty
+    table gives an empty result; a null source is a source of its own.
 
     The end of a source's partial pass is found from word counts per range
     of the seeded order, and only the documents of that one range are
-    sorted, so a source with a third of all rows makes no large task.
+    sorted, so a source with a third of all rows makes no large task and
+    texts are not moved.
     """
-    order = F.xxhash64(F.lit(seed), F.col(key), size)
-    narrow = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), order.alias("spot"))
-    narrow = written(
-        narrow.withColumn("part", F.pmod(F.shiftrightunsigned("spot", 48), F.lit(RANGES)).cast("int")), "mixing"
-    )
-    parts = narrow.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), size.alias("size"), F.col(key).alias("key"))
+    rows = rows.withColumn("spot", F.xxhash64(F.lit(seed), "key", "size"))
+    rows = rows.withColumn("part", F.pmod(F.shiftrightunsigned("spot", 48), F.lit(RANGES)).cast("int"))
+    parts = written(rows.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "mixing")
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, max_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (
@@ -88,7 +87,7 @@ def mix(
         .agg(F.max(F.when(F.col("before") < F.col("quota"), F.struct("part", "before"))).alias("end"))
         .select("of", "source_size", "target", "whole", "quota", F.coalesce("end.part", F.lit(-1)).alias("end_part"), "end.before")
     )
-    rows = narrow.join(written(ends, "mixing"), F.col("source").eqNullSafe(F.col("of")))
+    rows = rows.join(written(ends, "mixing"), F.col("source").eqNullSafe(F.col("of")))
     inner = Window.partitionBy("of").orderBy("spot", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
     left = F.round("quota").cast("long") - F.col("before") - F.sum("size").over(inner) + F.col("size")
     passed = F.when(F.col("part") < F.col("end_part"), F.col("size")).otherwise(F.lit(0))
@@ -96,7 +95,7 @@ def mix(
     last = rows.filter(F.col("part") == F.col("end_part")).withColumn("more", F.greatest(F.lit(0), F.least(left, "size")))
     full = (F.col("size") > 0) & (F.col("more") == F.col("size"))
     return settled.unionByName(last).select(
-        F.col("key").alias(key),
+        "doc",
         "size",
         "source_size",
         "target",
@@ -108,5 +107,6 @@ def mix(
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all sources takes from every document."""
     docs = read_table(spark, data_dir, "documents")
+    sizes = written(docs.select("doc_id", "source", n_words(F.col("text")).alias("words")), "mixing")
     taken = (F.col("size") * F.col("copies") + F.col("partial")).alias("taken")
-    return mix(docs, "doc_id", "source", n_words(F.col("text"))).select("doc_id", "size", "source_size", "target", taken)
+    return mix(sizes, "doc_id", "source", F.col("words")).select("doc.doc_id", "size", "source_size", "target", taken)

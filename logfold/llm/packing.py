@@ -107,42 +107,41 @@ def pack(
     vocabulary is sent to them once, as a broadcast of fixed size.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
-    kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
         packer = None
-        columns = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        columns = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
         def flush() -> pd.DataFrame:
             out, packer.done = pd.DataFrame(packer.done, columns=columns), []
-            return out.astype({key: "Int64"}) if kind in ("bigint", "int") else out
+            return out
 
         for batch in batches:
             packer = packer or _Packer(int(batch["worker"].iloc[0]), capacity)
-            for k, t in zip(batch["key"].astype(object), batch["text"]):
+            for k, t in zip(batch["key"], batch["text"]):
                 ids = encoding.encode_ordinary(t) if t else []
                 ids.append(end_id)
-                packer.add(None if pd.isna(k) else k, np.array(ids, dtype="<u4"))
+                packer.add(k, np.array(ids, dtype="<u4"))
                 if len(packer.done) >= 2000:
                     yield flush()
         if packer:
             packer.finish()
             yield flush()
 
-    schema = f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    rows = docs.select(F.spark_partition_id().alias("worker"), F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, schema)
+    schema = "key string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+    rows = docs.select(F.spark_partition_id().alias("worker"), F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
+    return rows.mapInPandas(run, schema).withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 tokens, with a checksum of every piece's ids.
+def default_ranks() -> str:
+    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    ``tokenizer_dir`` holds the vocabulary's rank file; by default it is the
-    folder that the environment variable TOKENIZER_DIR names.
-    """
-    ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack(read_table(spark, data_dir, "documents"), "doc_id", "text", ranks_path)
+
+def pack_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """All documents in sequences of 2048 tokens, with a checksum of every piece's ids."""
+    pieces = pack(read_table(spark, data_dir, "documents"), "doc_id", "text", ranks_path or default_ranks())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfold.llm.common import WORD, n_words, read_table, written
+from logfold.llm.common import WORD, let, n_words, read_table, written
 
 #: Statistics that rules test, as shares from 0 to 1, from the columns of ``text_stats``.
 RULES = {
@@ -58,19 +58,14 @@ def repeated_words(text: Column) -> Column:
             lambda a: a["n"],
         )
 
-    return _let(_let(hashes, found), covered)
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+    return let(let(hashes, found), covered)
 
 
 def text_stats(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
     """``keep`` and counts of the words, characters and lines of every whole text."""
     t = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(t, "\n", -1), lambda x: F.regexp_count(x, F.lit(WORD)) > 0)
-    counts = _let(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("own")))
+    counts = let(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("own")))
     return (
         docs.select(
             *keep,

@@ -86,27 +86,33 @@ class NeighbourModel:
 
 
 def fit(
-    labelled: DataFrame, text: str, label: str, max_labelled: int = 6000, directions: int = 48, neighbours: int = 15
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str,
+    text: str,
+    label: str,
+    max_labelled: int = 6000,
+    directions: int = 48,
+    neighbours: int = 15,
 ) -> NeighbourModel:
-    """Fits the vectors of at most ``max_labelled`` rows, chosen by a hash of their text.
+    """Fits the vectors of at most ``max_labelled`` labelled texts, chosen by a hash of their key.
 
     The bound keeps the model small enough to broadcast and the time per
-    scored text constant, however many labels there are. Rows without a
-    label are left out; a null text counts as empty.
+    scored text constant, however many labels there are. Rows of ``labels``
+    without a key or label are left out, and of contradicting labels the
+    lower holds. A null text counts as empty.
     """
-    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    sample = (
-        labelled.filter(F.col(label).isNotNull())
-        .select(content.alias("text"), F.col(label).cast("double").alias("label"))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(max_labelled)
-    )
+    chosen = labels.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("double").alias("label"))
+    chosen = chosen.filter("label IS NOT NULL").orderBy(F.xxhash64(key), key).limit(max_labelled)
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_features(texts.tolist())))
 
-    rows = sample.select(features("text").alias("features"), "label").toPandas()
+    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    texts = docs.select(F.col(key), content.alias("text")).join(F.broadcast(chosen), key)
+    rows = texts.select(key, "label", features("text").alias("features")).groupBy(key).agg(F.min(F.struct("features", "label")).alias("row"))
+    rows = rows.orderBy(key).select("row.*").toPandas()
     if not len(rows):
         return NeighbourModel(np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
     x = np.stack(rows["features"].to_list()).astype(np.float64)
@@ -130,10 +136,8 @@ def score(spark: SparkSession, model: NeighbourModel, text: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> NeighbourModel:
-    """A model of ``labels.quality``, from documents that are not held out. Of contradicting labels the lower holds."""
-    known = labels.filter(F.col("doc_id").isNotNull() & ~in_share(F.col("doc_id"), 4, 2))
-    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+    """A model of ``labels.quality``, from documents that are not held out."""
+    return fit(docs, labels.filter(~in_share(F.col("doc_id"), 4, 2)), "doc_id", "text", "quality")
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from logfold.llm.common import written
 
 
+def _tidy(links: DataFrame) -> DataFrame:
+    """Every link once, from its larger node to its smaller one."""
+    return links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links``.
 
-    ``links`` has the long columns ``a`` and ``b``. In each round a node takes
-    the smallest label among its neighbours and then that label's own label,
-    so distances shrink quickly; the rounds end when no label changes. Labels
-    are written between rounds, which keeps plans short.
+    ``links`` has the long columns ``a`` and ``b``. In each round every node
+    merges into the smallest neighbour below it, and links are carried over
+    to the nodes that remain, so the graph shrinks until no link is left.
+    Tables are written between rounds, which keeps plans short.
     """
-    links = links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct()
-    links = written(links, "components")
-    labels = written(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("label")), "components")
-    while True:
-        seen = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        step = labels.join(seen, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        step = written(step.join(ahead, "label").select("node", "old", F.least("label", "next").alias("label")), "components")
-        labels = step.select("node", "label")
-        if step.filter("old != label").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+    links = written(_tidy(links), "components")
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        merged = written(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")), "components")
+        labels = labels.join(merged, F.col("component") == F.col("old"), "left")
+        labels = written(labels.select("node", F.coalesce("new", "component").alias("component")), "components")
+        links = links.join(merged, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b").distinct()
+        links = links.join(merged, F.col("b") == F.col("old"), "left").select("a", F.coalesce("new", "b").alias("b"))
+        links = written(_tidy(links), "components")
+    return labels

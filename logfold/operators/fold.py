@@ -50,10 +50,6 @@ class KeyedFold:
     combine: Callable[[pd.DataFrame, str], pd.DataFrame]
     finish: Callable[[pd.DataFrame, str], pd.DataFrame]
 
-    def merge(self, states: pd.DataFrame, key: str) -> pd.DataFrame:
-        """The result per key from its ordered partial states."""
-        return self.finish(self.combine(states, key), key)
-
 
 def fold_by_key(
     df: DataFrame,
@@ -84,20 +80,23 @@ def fold_by_key(
     result_ddl = f"`{key}` {key_type}, {fold.result_schema}"
     result_names = [f.name for f in StructType.fromDDL(result_ddl).fields]
 
+    state_names = [key, *(f.name for f in StructType.fromDDL(fold.partial_schema).fields)]
+
     def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        carry = None  # one combined state: that of the last key seen
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf[key].iloc[-1]
-            done = pdf[pdf[key] != last]
-            carry = pdf[pdf[key] == last]
-            if not done.empty:
-                yield fold.merge(done, key)[result_names]
-        if carry is not None and not carry.empty:
-            yield fold.merge(carry, key)[result_names]
+            pdf = pdf[state_names]
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            states = fold.combine(pdf, key)
+            last = states[key] == pdf[key].iloc[-1]
+            carry = states.loc[last, state_names]
+            if not last.all():
+                yield fold.finish(states[~last], key)[result_names]
+        if carry is not None:
+            yield fold.finish(carry, key)[result_names]
 
     return (
         partial.repartition(key)

@@ -19,21 +19,6 @@ def start(spark: SparkSession, job: str) -> str:
     return run_folder(spark, job)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spreads a scan with fewer splits than the cluster has cores.
-
-    A log stored as a few large files (or one row group) is read by a few
-    tasks, and all per-record work before the first shuffle (decoding,
-    JSON parsing, tokenizing) would run on them alone. Such scans are
-    hash-partitioned by ``keys`` over the default parallelism first. A scan
-    that already has enough splits, as any large table has, is unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_table(spark, table_path(data_dir, "text_lines"))
 
@@ -60,13 +45,3 @@ def topic_setting(configs: DataFrame, topic: str, column: str, max_topics: int =
     if len(rows) != 1:
         raise ValueError(f"topic {topic!r} must appear once in the topic configuration")
     return rows[0][0]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks ``df`` for broadcast after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked and Spark plans a
-    shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

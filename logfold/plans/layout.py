@@ -2,9 +2,8 @@
 
 Per-key order relies on every key staying in one partition, and a
 partition number must lie below the topic's partition count. The check
-reads each log once: records are joined to the small topic table (bounded
-by the number of topics, broadcast after a size check) and keys are
-reduced with a partial aggregate to their lowest and highest partition.
+counts the records of each partition before it joins the topic table, and
+reduces keys with a partial aggregate to their lowest and highest partition.
 """
 
 from __future__ import annotations
@@ -14,19 +13,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.plans.common import bounded_broadcast, choice_log, start, text_log, topic_configs, txn_log
-
-MAX_TOPICS = 100_000
+from logfold.plans.common import choice_log, start, text_log, topic_configs, txn_log
 
 
 def layout_findings(log: DataFrame, configs: DataFrame) -> DataFrame:
     """Rows (topic, problem, key, records) for one log; none when sound."""
-    joined = log.select("topic", "partition", "key").join(configs.select("topic", "partitions"), "topic", "left")
-    out_of_range = (F.col("partition") < 0) | (F.col("partition") >= F.col("partitions"))
+    counts = log.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n"))
     bad = (
-        joined.groupBy("topic")
-        .agg(F.count_if(F.coalesce(out_of_range, F.lit(False))).alias("records"))
-        .filter(F.col("records") > 0)
+        counts.join(configs.select("topic", "partitions"), "topic")
+        .filter((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")))
+        .groupBy("topic")
+        .agg(F.sum("n").alias("records"))
         .select("topic", F.lit("bad_partition").alias("problem"), F.lit(None).cast("binary").alias("key"), "records")
     )
     split = (
@@ -42,7 +39,7 @@ def layout_findings(log: DataFrame, configs: DataFrame) -> DataFrame:
 def partition_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout findings for the text, choice and transaction logs."""
     start(spark, "partition_layout_check")
-    configs = bounded_broadcast(topic_configs(spark, data_dir), MAX_TOPICS)
+    configs = topic_configs(spark, data_dir)
     logs = [text_log(spark, data_dir), choice_log(spark, data_dir), txn_log(spark, data_dir).drop("headers")]
     return reduce(DataFrame.unionByName, [layout_findings(log, configs) for log in logs])
 

@@ -103,7 +103,7 @@ def read_json_log(log: DataFrame) -> DataFrame:
     several times.
     """
     staged = log.select("*", F.explode(F.array(txn_json(F.col("value")))).alias("_json"))
-    p = txn_fields(F.col("_json"))
+    p = txn_fields(F.col("_json"), F.col("value"))
     present = F.col("key").isNotNull() & F.col("value").isNotNull()
     return staged.select(
         *[F.col(c) for c in log.columns],

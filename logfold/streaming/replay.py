@@ -10,9 +10,7 @@ job, so the file source sees the chunks arrive in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,8 +20,9 @@ class LogReplay:
     """Appends a table to ``folder`` in ``chunks`` ordered slices.
 
     ``order`` is the column records arrive in; ``group`` (optional) a
-    column with independent orders, such as a log's partition. Chunk
-    bounds are approximate quantiles of ``order`` per group; computing them
+    column with independent orders, such as a log's partition. A record at
+    a bound belongs to the later chunk: with two chunks the first one holds
+    what lies below the median. Chunk bounds are approximate quantiles of ``order`` per group; computing them
     reads one small row per group.
     """
 
@@ -49,17 +48,19 @@ class LogReplay:
             self._chunk = F.lit(0)
             return self._chunk
         qs = [i / self.chunks for i in range(1, self.chunks)]
-        bound = F.percentile_approx(self.order, qs, 10000).alias("b")
+        found = [F.percentile_approx(self.order, qs, 1_000_000).alias("b"), F.count(self.order).alias("n")]
+
+        def limits(row: Row) -> Column:
+            # The value found is the last one below the cut if the cut falls between two records.
+            return F.array(*[F.lit(v + (row["n"] * i % self.chunks == 0)) for i, v in enumerate(row["b"] or [], 1)])
+
         if self.group is None:
-            (row,) = self.source.agg(bound).collect()
-            bounds = F.array(*[F.lit(v) for v in row["b"]])
+            bounds = limits(self.source.agg(*found).first())
         else:
-            rows = self.source.groupBy(self.group).agg(bound).collect()
-            pairs = []
-            for r in rows:
-                pairs += [F.lit(r[self.group]), F.array(*[F.lit(v) for v in r["b"]])]
+            rows = self.source.groupBy(self.group).agg(*found).collect()
+            pairs = [x for r in rows for x in (F.lit(r[self.group]), limits(r))]
             bounds = F.element_at(F.create_map(*pairs), F.col(self.group))
-        self._chunk = F.size(F.filter(bounds, lambda b: F.col(self.order) > b))
+        self._chunk = F.size(F.filter(bounds, lambda b: F.col(self.order) >= b))
         return self._chunk
 
     def land(self, chunk: int) -> None:
@@ -122,17 +123,3 @@ def raise_failures(queries: list[StreamingQuery]) -> None:
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-
-
-def run_in_arrivals(
-    replay: LogReplay,
-    start: Callable[[], StreamingQuery | list[StreamingQuery]],
-) -> None:
-    """Lands each chunk in turn and runs the queries to the end after each.
-
-    Every run after the first restarts from the saved checkpoints, so the
-    chunk cuts are also micro-batch cuts and restart points.
-    """
-    for i in range(replay.chunks):
-        replay.land(i)
-        start()

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 
@@ -7,12 +6,8 @@ from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
-sys.path.insert(0, os.path.join(ROOT, "tests"))
 
 from logfold.session import prepare_session
-from logfold.sources import ENVELOPE, ENVELOPE_WITH_HEADERS
-
-T0 = dt.datetime(2020, 5, 25, 5, 0, 0)
 
 
 @pytest.fixture(scope="session")
@@ -39,20 +34,3 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def make_log(spark, rows, topic="t", headers=False):
-    """A log from (offset, key, value[, partition[, headers]]) tuples; str is UTF-8 encoded."""
-
-    def enc(v):
-        return v.encode("utf-8") if isinstance(v, str) else v
-
-    out = []
-    for r in rows:
-        offset, key, value = r[0], r[1], r[2]
-        part = r[3] if len(r) > 3 else 0
-        rec = (enc(key), enc(value), topic, part, offset, T0 + dt.timedelta(seconds=offset))
-        if headers:
-            rec = rec + (r[4] if len(r) > 4 else None,)
-        out.append(rec)
-    return spark.createDataFrame(out, ENVELOPE_WITH_HEADERS if headers else ENVELOPE)

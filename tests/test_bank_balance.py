@@ -4,79 +4,79 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import brute
-from conftest import make_log
+from tests import brute
+from tests.logs import make_log
 from logfold.operators.fold import LOWEST_BALANCE, fold_by_key
 from logfold.plans import bank_balance as bb
 from logfold.session import run_folder
 from logfold.streaming import LogReplay
 
-# Made-up transactions (offset, key, value): first record, a late record, key beats name, a null
-# key, a null value, lenient amounts, the 32-bit limit and bad records.
-B2 = [
-    (0, "a", '{"amount":36,"time":"2020-05-25T05:25:06.297Z"}'),
-    (1, "a", '{"amount":10,"time":"2020-05-25T05:00:00Z"}'),
-    (2, "a", '{"name":"b","amount":-50,"time":"2020-05-25T06:00:00Z"}'),
-    (3, None, '{"amount":1,"time":"2020-05-25T06:00:00Z"}'),
-    (4, "a", None),
-    (5, "b", '{"amount":"12","time":"1969-12-31T23:59:59Z"}'),
-    (6, "b", '{"amount":12.7,"time":"2020-05-25T07:23:05.096999Z"}'),
-    (7, "b", '{"amount":true,"time":"2020-05-25T08:00:00Z"}'),
-    (8, "b", '{"amount":null,"time":"2020-05-25T08:00:00Z"}'),
-    (9, "b", '{"amount":"x","time":"2020-05-25T08:00:00Z"}'),
-    (10, "c", '{"amount":2147483647,"time":"2020-05-25T08:00:00Z"}'),
-    (11, "c", '{"amount":1,"time":"2020-05-25T08:00:00Z"}'),
-    (12, "d", '{"time":"2020-05-25T08:00:00Z"}'),
-    (13, "d", '{"amount":1,"time":"2020-05-25"}'),
-    (14, "d", "{x"),
+# Transactions made up for the tests (offset, key, value): a late one, a name that differs from the key,
+# a null key, a null value, amounts of every kind, a sum beyond 32 bits and records that can't be used.
+TXNS = [
+    (0, "rent", '{"amount":120,"time":"2021-03-08T09:15:30.250Z"}'),
+    (1, "rent", '{"amount":-45,"time":"2021-03-08T08:00:00Z"}'),
+    (2, "rent", '{"name":"other","amount":-200,"time":"2021-03-09T00:00:00Z"}'),
+    (3, None, '{"amount":8,"time":"2021-03-08T08:00:00Z"}'),
+    (4, "rent", None),
+    (5, "fuel", '{"amount":"31","time":"1968-07-01T12:00:00Z"}'),
+    (6, "fuel", '{"amount":7.9,"time":"2021-03-08T10:00:00.123456Z"}'),
+    (7, "fuel", '{"amount":true,"time":"2021-03-08T11:00:00Z"}'),
+    (8, "fuel", '{"amount":null,"time":"2021-03-08T10:30:00Z"}'),
+    (9, "fuel", '{"amount":"lots","time":"2021-03-08T10:30:00Z"}'),
+    (10, "loan", '{"amount":2147483647,"time":"2021-03-08T11:00:00Z"}'),
+    (11, "loan", '{"amount":2,"time":"2021-03-08T11:00:00Z"}'),
+    (12, "gift", '{"time":"2021-03-08T11:00:00Z"}'),
+    (13, "gift", '{"amount":4,"time":"8 March 2021"}'),
+    (14, "gift", '{"amount":4,'),
 ]
 
-B2_UPDATES = [
-    (0, "a", '{"count":1,"balance":36,"time":"2020-05-25T05:25:06.297Z"}'),
-    (1, "a", '{"count":2,"balance":46,"time":"2020-05-25T05:25:06.297Z"}'),
-    (2, "a", '{"count":3,"balance":-4,"time":"2020-05-25T06:00:00Z"}'),
-    (5, "b", '{"count":1,"balance":12,"time":"1970-01-01T00:00:00Z"}'),
-    (6, "b", '{"count":2,"balance":24,"time":"2020-05-25T07:23:05.096Z"}'),
-    (7, "b", '{"count":3,"balance":25,"time":"2020-05-25T08:00:00Z"}'),
-    (8, "b", '{"count":4,"balance":25,"time":"2020-05-25T08:00:00Z"}'),
-    (9, "b", '{"count":5,"balance":25,"time":"2020-05-25T08:00:00Z"}'),
-    (10, "c", '{"count":1,"balance":2147483647,"time":"2020-05-25T08:00:00Z"}'),
-    (11, "c", '{"count":2,"balance":2147483648,"time":"2020-05-25T08:00:00Z"}'),
+UPDATES = [
+    (0, "rent", '{"count":1,"balance":120,"time":"2021-03-08T09:15:30.250Z"}'),
+    (1, "rent", '{"count":2,"balance":75,"time":"2021-03-08T09:15:30.250Z"}'),
+    (2, "rent", '{"count":3,"balance":-125,"time":"2021-03-09T00:00:00Z"}'),
+    (5, "fuel", '{"count":1,"balance":31,"time":"1970-01-01T00:00:00Z"}'),
+    (6, "fuel", '{"count":2,"balance":38,"time":"2021-03-08T10:00:00.123Z"}'),
+    (7, "fuel", '{"count":3,"balance":39,"time":"2021-03-08T11:00:00Z"}'),
+    (8, "fuel", '{"count":4,"balance":39,"time":"2021-03-08T11:00:00Z"}'),
+    (9, "fuel", '{"count":5,"balance":39,"time":"2021-03-08T11:00:00Z"}'),
+    (10, "loan", '{"count":1,"balance":2147483647,"time":"2021-03-08T11:00:00Z"}'),
+    (11, "loan", '{"count":2,"balance":2147483649,"time":"2021-03-08T11:00:00Z"}'),
 ]
 
 
 @pytest.fixture(scope="module")
-def b2_log(spark):
-    return make_log(spark, [(o, k, v) for o, k, v in B2], headers=True)
+def txn_records(spark):
+    return make_log(spark, [(o, k, v) for o, k, v in TXNS], headers=True)
 
 
-def test_changelog_as_published_json(spark, b2_log):
-    cl = bb.balance_changelog(bb.valid_txns(bb.typed_txns(b2_log))).orderBy("offset").collect()
+def test_changelog_as_published_json(spark, txn_records):
+    cl = bb.balance_changelog(bb.valid_txns(bb.typed_txns(txn_records))).orderBy("offset").collect()
     as_table = spark.createDataFrame([(r.account, r.n, r.balance, r.time_ms) for r in cl], bb.BALANCES)
     published = [(bytes(r.key).decode(), bytes(r.value).decode())
                  for r in bb.balances_as_log(as_table, "balances", 1).collect()]
-    assert [r.offset for r in cl] == [o for o, _, _ in B2_UPDATES]
-    assert sorted(published) == sorted((k, v) for _, k, v in B2_UPDATES)
+    assert [r.offset for r in cl] == [o for o, _, _ in UPDATES]
+    assert sorted(published) == sorted((k, v) for _, k, v in UPDATES)
 
 
-def test_rejects_with_reasons(spark, b2_log):
-    rows = bb.txn_rejects(bb.typed_txns(b2_log)).collect()
+def test_rejects_with_reasons(spark, txn_records):
+    rows = bb.txn_rejects(bb.typed_txns(txn_records)).collect()
     assert sorted((r.offset, r.reason) for r in rows) == [(12, "no_amount"), (13, "bad_time"), (14, "not_json")]
 
 
-def test_final_balances(spark, b2_log):
-    got = {r.account: (r.n, r.balance, r.time_ms) for r in bb.balances(bb.valid_txns(bb.typed_txns(b2_log))).collect()}
+def test_final_balances(spark, txn_records):
+    got = {r.account: (r.n, r.balance, r.time_ms) for r in bb.balances(bb.valid_txns(bb.typed_txns(txn_records))).collect()}
     assert got == {
-        "a": (3, -4, 1590386400000),
-        "b": (5, 25, 1590393600000),
-        "c": (2, 2147483648, 1590393600000),
+        "rent": (3, -125, 1615248000000),
+        "fuel": (5, 39, 1615201200000),
+        "loan": (2, 2147483649, 1615201200000),
     }
 
 
 def test_exactly_once_after_a_crash(spark):
     # Three batches with amounts 10, 20, 30; the job fails once after
     # writing the second batch and before committing it.
-    log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2020-05-25T08:00:0{i}Z"}}') for i, a in
+    log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2021-03-08T08:00:0{i}Z"}}') for i, a in
                            enumerate([10, 20, 30])], headers=True)
     out = run_folder(spark, "test_exactly_once")
     replay = LogReplay(log, f"{out}/landing", 3)
@@ -92,7 +92,7 @@ def test_retried_send_counts_once(spark):
     def hdr(d):
         return [("delivery-id", d.encode())]
 
-    payload = '{"amount":5,"time":"2020-05-25T08:00:00Z"}'
+    payload = '{"amount":5,"time":"2021-03-08T08:00:00Z"}'
     log = make_log(spark, [(0, "a", payload, 0, hdr("1")), (1, "a", payload, 0, hdr("1")),
                            (2, "a", payload, 0, hdr("2")), (3, "a", payload, 0, None)], headers=True)
     deduped = bb.dedupe_deliveries(bb.with_delivery_ids(log))
@@ -140,6 +140,18 @@ def test_lowest_balance_across_runs(spark):
     assert got == {"x": (-16, -16), "y": (0, 7)}
 
 
+def test_fold_keeps_one_state_of_a_key_over_many_batches(spark):
+    # One record per run and ten runs per Arrow batch: the key's state passes through 30 batches.
+    df = spark.range(300).selectExpr("'busy' account", "0 partition", "id offset", "if(id % 3 = 0, -5, 2) amount")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        (row,) = fold_by_key(df, "account", ["partition", "offset"], LOWEST_BALANCE, bucket_width=1).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert (row.lowest_balance, row.final_balance) == (-104, -100)
+
+
 def test_late_records(spark, odd_dir, odd_records):
     expected, latest = [], {}
     for r in sorted(odd_records, key=lambda r: (r["partition"], r["offset"])):
@@ -204,15 +216,15 @@ def test_published_balances_round_trip(spark, data_root):
     assert back == bal
 
 
-def test_key_name_mismatch(spark, b2_log):
-    rows = bb.typed_txns(b2_log).filter(F.col("valid") & F.col("name_is_text") & (F.col("name") != F.col("account")))
-    assert [(r.offset, r.name) for r in rows.collect()] == [(2, "b")]
+def test_key_name_mismatch(spark, txn_records):
+    rows = bb.typed_txns(txn_records).filter(F.col("valid") & F.col("name_is_text") & (F.col("name") != F.col("account")))
+    assert [(r.offset, r.name) for r in rows.collect()] == [(2, "other")]
 
 
-def test_overdraft_names_the_first_overdrawing_record(spark, b2_log):
-    rows = bb.overdrafts(bb.valid_txns(bb.typed_txns(b2_log))).collect()
+def test_overdraft_names_the_first_overdrawing_record(spark, txn_records):
+    rows = bb.overdrafts(bb.valid_txns(bb.typed_txns(txn_records))).collect()
     assert [(r.account, r.partition, r.offset, r.amount, r.balance, r.records_below_zero) for r in rows] == [
-        ("a", 0, 2, -50, -4, 1)
+        ("rent", 0, 2, -200, -125, 1)
     ]
 
 
@@ -235,7 +247,7 @@ def test_overdrafts_match_replay(spark, odd_dir, odd_records):
 
 
 def test_exactly_once_with_a_snapshot_per_batch(spark):
-    log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2020-05-25T08:00:0{i}Z"}}') for i, a in
+    log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2021-03-08T08:00:0{i}Z"}}') for i, a in
                            enumerate([10, 20, 30])], headers=True)
     out = run_folder(spark, "test_exactly_once_snapshots")
     replay = LogReplay(log, f"{out}/landing", 3)

@@ -4,8 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import brute
-from conftest import make_log
+from tests import brute
+from tests.logs import make_log
 from logfold.operators.regroup import count_table_groups, regroup_table
 from logfold.plans import favourite_colour as fc
 from logfold.session import run_folder

@@ -59,23 +59,36 @@ def test_parse_choice(spark, value, valid, user, colour, reason):
 @pytest.mark.parametrize(
     "value, amount, time_ms, reason",
     [
-        ('{"amount":36,"time":"2020-05-25T05:25:06.297Z"}', 36, 1590384306297, None),
-        ('{"name":"b","amount":-50,"time":"2020-05-25T06:00:00Z"}', -50, 1590386400000, None),
-        ('{"amount":"12","time":"1969-12-31T23:59:59Z"}', 12, -1000, None),
-        ('{"amount":12.7,"time":"2020-05-25T07:23:05.096999Z"}', 12, 1590391385096, None),
-        ('{"amount":true,"time":"2020-05-25T08:00:00Z"}', 1, 1590393600000, None),
-        ('{"amount":null,"time":"2020-05-25T08:00:00Z"}', 0, 1590393600000, None),
-        ('{"amount":"x","time":"2020-05-25T08:00:00Z"}', 0, 1590393600000, None),
-        ('{"amount":2147483647,"time":"2020-05-25T08:00:00Z"}', 2147483647, 1590393600000, None),
-        ('{"amount":-12.7,"time":"1969-12-31T23:59:59.9999Z"}', -12, -1, None),
-        (' { "time" : "2020-05-25T08:00:00Z" , "amount" : 3 } ', 3, 1590393600000, None),
-        ('{"time":"2020-05-25T08:00:00Z"}', None, None, "no_amount"),
-        ('{"amount":1,"time":"2020-05-25"}', None, None, "bad_time"),
-        ('{"amount":1,"time":"2020-05-25T08:00:00+00:00"}', None, None, "bad_time"),
-        ('{"amount":1,"time":1590393600000}', None, None, "bad_time"),
+        ('{"amount":17,"time":"2021-03-08T09:15:30.250Z"}', 17, 1615194930250, None),
+        ('{"name":"x","amount":-3,"time":"2021-03-08T00:00:00Z"}', -3, 1615161600000, None),
+        ('{"amount":"31","time":"1969-12-31T23:59:58Z"}', 31, -2000, None),
+        ('{"amount":" -4.99 ","time":"2021-03-08T00:00:00Z"}', -4, 1615161600000, None),
+        ('{"amount":"2.5e2","time":"2021-03-08T00:00:00Z"}', 250, 1615161600000, None),
+        ('{"amount":".5","time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        ('{"amount":"9007199254740993.5","time":"2021-03-08T00:00:00Z"}', 9007199254740993, 1615161600000, None),
+        ('{"amount":"12d","time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        ('{"amount":"12f","time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        ('{"amount":"0x1p3","time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        ('{"amount":"","time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        ('{"amount":8.999,"time":"2021-03-08T00:00:00.000999Z"}', 8, 1615161600000, None),
+        ('{"amount":-8.999,"time":"1969-12-31T23:59:59.9999Z"}', -8, -1, None),
+        ('{"amount":true,"time":"2021-03-08T00:00:00Z"}', 1, 1615161600000, None),
+        ('{"amount":null,"time":"2021-03-08T00:00:00Z"}', 0, 1615161600000, None),
+        (' { "time" : "2021-03-08T00:00:00Z" , "amount" : 6 } \n', 6, 1615161600000, None),
+        ('{"time":"2021-03-08T00:00:00Z"}', None, None, "no_amount"),
+        ('{"amount":1,"time":"2021-03-08"}', None, None, "bad_time"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00+00:00"}', None, None, "bad_time"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z\\n"}', None, None, "bad_time"),
+        ('{"amount":1,"time":1615161600000}', None, None, "bad_time"),
         ('{"amount":1}', None, None, "bad_time"),
-        ('{"amount":1,"amount":2,"time":"2020-05-25T08:00:00Z"}', None, None, "not_json"),
-        ('{x', None, None, "not_json"),
+        ('{"amount":1,"amount":2,"time":"2021-03-08T00:00:00Z"}', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"} x', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"}{"a":1}', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"},{"a":1}', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"}]', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"}}', None, None, "not_json"),
+        ('{"amount":1,"time":"2021-03-08T00:00:00Z"}],7]', None, None, "not_json"),
+        ('{"amount"', None, None, "not_json"),
         ("[1]", None, None, "not_json"),
     ],
 )
@@ -88,9 +101,16 @@ def test_parse_txn(spark, value, amount, time_ms, reason):
         assert (row.a, row.t) == (amount, time_ms)
 
 
+def test_a_name_is_given_as_it_is_written(spark):
+    rows = [(f'{{"name":{name}}}'.encode(),) for name in ("1e3", "12.70", "5", "true", '"Kim"', "null")]
+    df = spark.createDataFrame(rows, "v binary").coalesce(1)
+    names = [r.n for r in df.select(parse_txn(F.col("v"))["name"].alias("n")).collect()]
+    assert names == ["1e3", "12.70", "5", "true", "Kim", None]
+
+
 def test_invalid_utf8_is_not_json(spark):
     # Made-up payload with a deliberately invalid UTF-8 byte.
-    df = spark.createDataFrame([(b'{"amount":1,"time":"2020-05-25T08:00:00Z","name":"\xff"}',)], "v binary")
+    df = spark.createDataFrame([(b'{"amount":1,"time":"2021-03-08T00:00:00Z","name":"\xff"}',)], "v binary")
     (row,) = df.select(parse_txn(F.col("v"))["reason"].alias("r")).collect()
     assert row.r == "not_json"
 
@@ -105,11 +125,11 @@ def test_long_round_trip(spark):
 
 def test_instant_text(spark):
     df = spark.createDataFrame(
-        [(dt.datetime(2020, 5, 25, 7, 23, 5, 96999),), (dt.datetime(2020, 5, 25, 6, 0, 0),)], "t timestamp"
+        [(dt.datetime(2021, 3, 8, 10, 0, 7, 41999),), (dt.datetime(2021, 3, 8, 0, 0, 0),)], "t timestamp"
     )
     assert [r.s for r in df.select(instant_text(F.col("t")).alias("s")).collect()] == [
-        "2020-05-25T07:23:05.096Z",
-        "2020-05-25T06:00:00Z",
+        "2021-03-08T10:00:07.041Z",
+        "2021-03-08T00:00:00Z",
     ]
 
 

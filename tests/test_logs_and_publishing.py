@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_log
+from tests.logs import make_log
 from logfold.plans import bank_balance as bb
 from logfold.plans import favourite_colour as fc
 from logfold.plans import layout

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import brute
-from conftest import T0, make_log
+from tests import brute
+from tests.logs import T0, make_log
 from logfold.plans import word_count as wc
 from logfold.session import run_folder
 from logfold.streaming import LogReplay
@@ -19,17 +19,12 @@ def changelog_rows(spark, lines):
     return [(r.word, r.n) for r in rows]
 
 
-def test_first_lines_count_in_token_order(spark):
-    assert changelog_rows(spark, ["Alpha changes to Omega", "Alpha changes again"]) == [
-        ("alpha", 1), ("changes", 1), ("to", 1), ("omega", 1),
-        ("alpha", 2), ("changes", 2), ("again", 1),
+def test_each_token_gets_its_count_so_far(spark):
+    assert changelog_rows(spark, ["tea, milk; TEA", "", "no milk"]) == [
+        ("tea", 1), ("milk", 1), ("tea", 2), ("", 1), ("no", 1), ("milk", 2),
     ]
 
 
-def test_words_become_lower_case(spark):
-    assert changelog_rows(spark, ["ALPHA alpha alpha"]) == [("alpha", 1), ("alpha", 2), ("alpha", 3)]
-
-
 def test_changelog_spans_buckets(spark):
     # A narrow bucket forces every record into its own offset range.
     log = make_log(spark, [(i * 7, None, "a b a") for i in range(40)])
@@ -50,17 +45,10 @@ def test_null_values_are_rejected(spark):
     assert {r.word: r.n for r in wc.count_words(wc.word_tokens(log)).collect()} == {"x": 1}
 
 
-def test_restore_from_changelog(spark):
-    # The first line is counted and its changelog saved; state is rebuilt
-    # from the changelog and the second line continues the counts.
-    first = make_log(spark, [(0, None, "Alpha changes to Omega")])
-    second = make_log(spark, [(1, None, "Alpha changes again")])
-    saved = wc.word_changelog(wc.word_tokens(first))
-    restored = saved.groupBy("word").agg(F.max("n").alias("n"))
-    total = restored.unionByName(wc.count_words(wc.word_tokens(second))).groupBy("word").agg(F.sum("n").alias("n"))
-    assert {r.word: r.n for r in total.collect()} == {
-        "alpha": 2, "changes": 2, "to": 1, "omega": 1, "again": 1,
-    }
+def test_counts_after_a_restart_or_a_restore_equal_one_run(spark, odd_dir, odd_lines):
+    expected = brute.word_counts(odd_lines)
+    for query in (wc.word_count_resume, wc.word_count_restore, wc.word_count_state):
+        assert {r.word: r.n for r in query(spark, odd_dir).collect()} == expected
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +94,7 @@ def test_stream_equals_batch_for_any_cuts(spark, odd_dir, odd_lines):
 
 
 def test_streaming_changelog_gives_one_to_n(spark):
-    log = make_log(spark, [(0, None, "ALPHA alpha"), (1, None, "alpha x"), (2, None, "x alpha")])
+    log = make_log(spark, [(0, None, "one Two"), (1, None, "two two"), (2, None, "one")])
     out = run_folder(spark, "test_stream_changelog")
     replay = LogReplay(log, f"{out}/landing", 3)
     for i in range(3):
@@ -120,7 +108,7 @@ def test_streaming_changelog_gives_one_to_n(spark):
         )
         assert q.exception() is None
     rows = spark.read.parquet(f"{out}/cl").orderBy("offset", "pos").collect()
-    assert [(r.word, r.n) for r in rows] == [("alpha", 1), ("alpha", 2), ("alpha", 3), ("x", 1), ("x", 2), ("alpha", 4)]
+    assert [(r.word, r.n) for r in rows] == [("one", 1), ("two", 1), ("two", 2), ("two", 3), ("one", 2)]
 
 
 def test_heavy_hitters_bounds(spark, odd_dir, odd_lines):

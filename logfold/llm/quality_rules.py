@@ -20,10 +20,10 @@ from logfold.llm.common import WORD, let, n_words, read_table, written
 
 #: Statistics that rules test, as shares from 0 to 1, from the columns of ``text_stats``.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "shouting": F.col("n_shouts") / F.greatest(F.col("n_words"), F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "shouting": "n_shouts / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
 
 #: Cutoffs that each rule may get. They are fixed beforehand: cutoffs chosen from the labels would void the test.
@@ -117,9 +117,8 @@ def safe_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.01, risk
     stratum, rule and cutoff, the test asks whether so few rejected ones
     would be likely if the true share were ``max_rejected``.
     """
-    tests = F.array(
-        *[F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), (share > c).alias("hit")) for name, share in RULES.items() for c in CUTOFFS]
-    )
+    test = lambda name, c: F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), (F.expr(RULES[name]) > c).alias("hit"))
+    tests = F.array(*[test(name, c) for name in RULES for c in CUTOFFS])
     counts = (
         good.select(F.col(stratum).alias("stratum"), F.explode(tests).alias("t"))
         .groupBy("stratum", "t.rule", "t.cutoff")
@@ -149,7 +148,7 @@ def apply_rules(
     good = stats.join(good.filter("good = 1"), key, "left_semi")
     cutoffs = safe_cutoffs(good, "stratum", max_rejected, risk)
     limits = cutoffs.groupBy(F.col("stratum").alias("of")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    broken = [F.when(share > F.try_element_at("limits", F.lit(name)), F.lit(name)) for name, share in RULES.items()]
+    broken = [F.when(F.expr(share) > F.try_element_at("limits", F.lit(name)), F.lit(name)) for name, share in RULES.items()]
     return (
         stats.join(written(limits, "rules"), F.col("stratum").eqNullSafe(F.col("of")), "left")
         .withColumn("rejected_by", F.array_compact(F.array(*broken)))

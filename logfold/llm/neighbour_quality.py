@@ -105,9 +105,9 @@ def fit(
     chosen = labels.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("double").alias("label"))
     chosen = chosen.filter("label IS NOT NULL").orderBy(F.xxhash64(key), key).limit(max_labelled)
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_features(texts.tolist())))
+        return pd.Series([row.tobytes() for row in _features(texts.tolist())])
 
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(key), content.alias("text")).join(F.broadcast(chosen), key)
@@ -115,7 +115,7 @@ def fit(
     rows = rows.orderBy(key).select("row.*").toPandas()
     if not len(rows):
         return NeighbourModel(np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
-    x = np.stack(rows["features"].to_list()).astype(np.float64)
+    x = np.stack([np.frombuffer(row, np.float32) for row in rows["features"]]).astype(np.float64)
     rarity = np.log1p(len(x) / (1 + (x > 0).sum(axis=0)))
     values, vectors = np.linalg.eigh((x * rarity).T @ (x * rarity))
     weights = (rarity[:, None] * vectors[:, np.argsort(-values)[:directions]]).astype(np.float32)

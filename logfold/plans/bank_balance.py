@@ -18,6 +18,8 @@ updated rows to an exactly-once table sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,7 +35,7 @@ from logfold.operators.keyed import (
     latest_by_key,
 )
 from logfold.operators.scan import Running, running_aggregate
-from logfold.plans.common import start, topic_configs, topic_setting, txn_log
+from logfold.plans.common import start, topic_configs, topic_setting, txn_log, txn_stream
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
 from logfold.streaming import (
     SNAPSHOT_EVERY,
@@ -179,48 +181,37 @@ def bank_balance_job(log: DataFrame, out: str, changelog: bool = False) -> dict[
 
 
 def stream_balances(
-    spark: SparkSession,
-    replay: LogReplay,
+    log: DataFrame,
     out: str,
-    arrivals: list[tuple[int, int]],
     crash_after_batch: int | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
+    as_log: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, str]:
-    """Runs the streaming bank balance once per arrival of chunks.
-
-    With ``crash_after_batch`` the sink fails once after writing that
-    batch; the query is then restarted from its checkpoint, replays the
-    batch and overwrites its output. The balance table is snapshotted
-    every ``snapshot_every`` batches.
+    """Adds what the streaming DataFrame ``log`` has available to the balances, then stops.
+
+    A further call with the same ``out`` continues from its checkpoint. With
+    ``crash_after_batch`` the sink fails once after writing that batch; the
+    query is then restarted, runs the batch again and overwrites its output.
+    The balance table is snapshotted every ``snapshot_every`` batches. With
+    ``as_log`` each batch's updated rows are also appended as records to
+    the log ``out/log``.
     """
-    paths = {"balances": f"{out}/balances", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
+    paths = {k: f"{out}/{k}" for k in ("balances", "rejects", "checkpoint", "log")}
     sink = BatchTableSink(
-        paths["balances"], crash_after_batch=crash_after_batch, key="account", snapshot_every=snapshot_every
+        paths["balances"], crash_after_batch=crash_after_batch, key="account", snapshot_every=snapshot_every,
+        as_log=as_log, log=paths["log"],
     )
-    for first, stop in arrivals:
-        replay.land_range(first, stop)
-        typed = typed_txns(replay.stream(spark))
-        main = (
-            balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
-            f"{paths['checkpoint']}/balances",
-        )
-        rejects = (
-            txn_rejects(typed).writeStream.format("parquet").option("path", paths["rejects"]),
-            f"{paths['checkpoint']}/rejects",
-        )
-        q_main, q_rejects = run_together([main, rejects])
-        raise_failures([q_rejects])
-        if q_main.exception() is not None:
-            if not sink.crashed or sink.restarted:
-                raise RuntimeError(str(q_main.exception()))
-            # Restart after the failure: the batch that was written but not
-            # committed runs again and replaces its output.
-            sink.restarted = True
-            typed = typed_txns(replay.stream(spark))
-            raise_failures(run_together([(
-                balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink),
-                f"{paths['checkpoint']}/balances",
-            )]))
+    typed = typed_txns(log)
+    main = (
+        balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink), f"{paths['checkpoint']}/balances",
+    )
+    rejects = (
+        txn_rejects(typed).writeStream.format("parquet").option("path", paths["rejects"]), f"{paths['checkpoint']}/rejects",
+    )
+    q_main, q_rejects = run_together([main, rejects])
+    raise_failures([q_rejects] if sink.crashed else [q_main, q_rejects])
+    if sink.crashed:
+        raise_failures(run_together([main]))
     return paths
 
 
@@ -367,43 +358,40 @@ def key_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bank_balance_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
+def bank_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming bank balance with exactly-once table output; final table."""
     out = start(spark, "bank_balance_stream")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-    paths = stream_balances(spark, replay, out, [(i, i + 1) for i in range(chunks)])
-    return final_balances(spark, paths["balances"])
+    return final_balances(spark, stream_balances(txn_stream(spark, data_dir), out)["balances"])
 
 
 def bank_balance_batch_updates(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """The update rows each micro-batch of the streaming bank balance wrote."""
     out = start(spark, "bank_balance_batch_updates")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-    paths = stream_balances(spark, replay, out, [(i, i + 1) for i in range(chunks)])
+    for arrived in LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
+        paths = stream_balances(arrived, out)
     return read_updates(spark, paths["balances"], BALANCES)
 
 
 def bank_balance_exactly_once(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Streaming bank balance that fails once between a batch's write and its commit."""
     out = start(spark, "bank_balance_exactly_once")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-    paths = stream_balances(spark, replay, out, [(i, i + 1) for i in range(chunks)], crash_after_batch=1)
+    for arrived in LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
+        paths = stream_balances(arrived, out, crash_after_batch=1)
     return final_balances(spark, paths["balances"])
 
 
 def bank_balance_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 1 takes each partition's offsets below its median; run 2 resumes."""
     out = start(spark, "bank_balance_resume")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", 2)
-    paths = stream_balances(spark, replay, out, [(0, 1), (1, 2)])
+    for arrived in LogReplay(txn_log(spark, data_dir), f"{out}/landing", 2).arrivals():
+        paths = stream_balances(arrived, out)
     return final_balances(spark, paths["balances"])
 
 
 def bank_balance_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the streaming bank balance, then reads its saved per-account state."""
     out = start(spark, "bank_balance_state")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", 1)
-    paths = stream_balances(spark, replay, out, [(0, 1)])
+    paths = stream_balances(txn_stream(spark, data_dir), out)
     state = spark.read.format("statestore").load(f"{paths['checkpoint']}/balances")
     return state.select(
         F.col("key.account").alias("account"),

@@ -20,20 +20,22 @@ of colours receive every update.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from logfold.functions import decode_utf8, long_to_be8, parse_choice, utf8_bytes
 from logfold.operators.keyed import compact_log
 from logfold.operators.records import filter_records
-from logfold.operators.regroup import regroup_table
+from logfold.operators.regroup import count_table_groups, regroup_table
 from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct_by
-from logfold.plans.common import choice_log, start
+from logfold.plans.common import choice_log, choice_stream, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
 from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
-from logfold.streaming.state import net_regroup_stream, regroup_stream, running_group_count_stream
+from logfold.streaming.state import regroup_stream, running_group_count_stream
 
 ORDER = ("partition", "offset")
 
@@ -123,6 +125,12 @@ def counts_as_log(counts: DataFrame, topic: str, partitions: int) -> DataFrame:
     return assign_log_positions(rec, topic, partitions)
 
 
+def users_as_log(users: DataFrame, topic: str, partitions: int) -> DataFrame:
+    """The user table as log records: user and colour as UTF-8."""
+    rec = users.select(utf8_bytes(F.col("user")).alias("key"), utf8_bytes(F.col("colour")).alias("value"))
+    return assign_log_positions(rec, topic, partitions)
+
+
 def user_keyed_log(valid: DataFrame) -> DataFrame:
     """Valid choices re-keyed by user, value the colour, with their order columns."""
     return valid.select(
@@ -144,38 +152,80 @@ def favourite_colour_job(log: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
+COUNTS = StructType([StructField("colour", StringType()), StructField("n", LongType())])
+#: Each user's current colour, the position of the record that chose it, and the colour before the last update.
+USERS = StructType(
+    [
+        StructField("user", StringType()),
+        StructField("colour", StringType()),
+        StructField("pos", StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])),
+        StructField("previous", StringType()),
+    ]
+)
+
+
+class ColourTables:
+    """``foreachBatch`` function that keeps the user table and the colour counts current.
+
+    A batch is reduced to the newest position per (user, colour), so a user
+    with most of its records costs one row per colour and task. Users whose
+    colour is newer than the stored one are moved, and each colour named
+    or left gets its new count. Everything derives from the tables as they
+    stood after the batch before, so a batch that runs again gives the same.
+    """
+
+    def __init__(self, named: BatchTableSink, users: BatchTableSink, counts: BatchTableSink) -> None:
+        self.named, self.users, self.counts = named, users, counts
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def before(sink: BatchTableSink, schema: StructType) -> DataFrame:
+            return current_table(spark, sink.path, schema, sink.key, batch_id - 1) if batch_id else spark.createDataFrame([], schema)
+
+        pairs = user_colour_pairs(batch)
+        self.named(pairs, batch_id)
+        pairs = self.named.written(pairs, batch_id)
+        stored = before(self.users, USERS).select("user", F.col("colour").alias("previous"), F.col("pos").alias("stored"))
+        newest = pairs.groupBy("user").agg(F.max_by("colour", "pos").alias("colour"), F.max("pos").alias("pos"))
+        moved = newest.join(stored, "user", "left").filter("stored IS NULL OR pos > stored").select(*USERS.names)
+        self.users(moved, batch_id)
+        moved = self.users.written(moved, batch_id)
+        rows = F.array(
+            F.struct("colour", F.lit(1).alias("delta")), F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("delta"))
+        )
+        deltas = moved.select(F.inline(rows)).filter("colour IS NOT NULL").unionByName(pairs.select("colour", F.lit(0).alias("delta")))
+        changed = count_table_groups(deltas, "colour", "change").join(before(self.counts, COUNTS), "colour", "left")
+        self.counts(changed.select("colour", (F.coalesce("n", F.lit(0)) + F.col("change")).alias("n")), batch_id)
+
+
 def stream_colour_counts(
-    spark: SparkSession,
-    replay: LogReplay,
+    log: DataFrame,
     out: str,
-    arrivals: list[tuple[int, int]],
     snapshot_every: int = SNAPSHOT_EVERY,
+    users_as_log: Callable[[DataFrame], DataFrame] | None = None,
+    counts_as_log: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, str]:
-    """Streaming favourite colour: per-user state, then per-colour sums of deltas.
+    """Follows the streaming DataFrame ``log`` to what is available now, then stops.
 
-    The colour table is snapshotted every ``snapshot_every`` batches.
+    A further call with the same ``out`` continues where the last one ended.
+    Both tables are snapshotted every ``snapshot_every`` batches. With
+    ``users_as_log`` and ``counts_as_log`` each batch's updated rows are also
+    appended as records to ``out/users-log`` and ``out/counts-log``.
     """
-    paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
-    for first, stop in arrivals:
-        replay.land_range(first, stop)
-        src = replay.stream(spark)
-        counts = net_regroup_stream(valid_choices(src)).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("n"))
-        raise_failures(run_together([
-            (
-                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"], key="colour", snapshot_every=snapshot_every)),
-                f"{paths['checkpoint']}/counts",
-            ),
-            (
-                choice_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
-                f"{paths['checkpoint']}/rejects",
-            ),
-        ]))
+    paths = {k: f"{out}/{k}" for k in ("users", "counts", "rejects", "checkpoint", "users-log", "counts-log")}
+    tables = ColourTables(
+        BatchTableSink(f"{paths['checkpoint']}/named"),
+        BatchTableSink(paths["users"], key="user", snapshot_every=snapshot_every, as_log=users_as_log, log=paths["users-log"]),
+        BatchTableSink(paths["counts"], key="colour", snapshot_every=snapshot_every, as_log=counts_as_log, log=paths["counts-log"]),
+    )
+    raise_failures(run_together([
+        (valid_choices(log).writeStream.foreachBatch(tables), f"{paths['checkpoint']}/counts"),
+        (choice_rejects(log).writeStream.format("parquet").option("path", paths["rejects"]), f"{paths['checkpoint']}/rejects"),
+    ]))
     return paths
 
 
-COUNTS = StructType([StructField("colour", StringType()), StructField("n", LongType())])
-
-
 def final_counts(spark: SparkSession, path: str) -> DataFrame:
     return current_table(spark, path, COUNTS, "colour")
 
@@ -272,19 +322,17 @@ def approx_users_per_colour(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_by(valid_choices(choice_log(spark, data_dir)), "colour", "user", 0.01, "users")
 
 
-def favourite_colour_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Streaming favourite colour over the log arriving in chunks; final table."""
+def favourite_colour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming favourite colour over the choice log; final table."""
     out = start(spark, "favourite_colour_stream")
-    replay = LogReplay(choice_log(spark, data_dir), f"{out}/landing", chunks)
-    paths = stream_colour_counts(spark, replay, out, [(i, i + 1) for i in range(chunks)])
-    return final_counts(spark, paths["counts"])
+    return final_counts(spark, stream_colour_counts(choice_stream(spark, data_dir), out)["counts"])
 
 
-def favourite_colour_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_colour_resume(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
     """Run 1 takes offsets below the median; run 2 resumes from its saved state."""
     out = start(spark, "favourite_colour_resume")
-    replay = LogReplay(choice_log(spark, data_dir), f"{out}/landing", 2)
-    paths = stream_colour_counts(spark, replay, out, [(0, 1), (1, 2)])
+    for arrived in LogReplay(choice_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
+        paths = stream_colour_counts(arrived, out)
     return final_counts(spark, paths["counts"])
 
 

@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.plans import bank_balance, favourite_colour, word_count
-from logfold.plans.common import choice_log, start, text_log, txn_log
-from logfold.streaming import LogReplay
+from logfold.plans.common import choice_stream, start, text_stream, topic_configs, topic_setting, txn_stream
+from logfold.sources import read_log_table
 
 
-def run_jobs(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
+def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs word count, favourite colour and bank balance as streams.
 
-    Each job has its own landing folder, checkpoint and outputs under one
-    run folder. Returns one row per output table: job, table, path and the
-    number of rows it holds.
+    Each job has its own checkpoint and outputs under one run folder.
+    Returns one row per output table: job, table, path and the number of
+    rows it holds.
     """
     out = start(spark, "run_jobs")
-    arrivals = [(i, i + 1) for i in range(chunks)]
-    wc = word_count.stream_word_counts(
-        spark, LogReplay(text_log(spark, data_dir), f"{out}/word_count/landing", chunks), f"{out}/word_count", arrivals
-    )
-    fc = favourite_colour.stream_colour_counts(
-        spark, LogReplay(choice_log(spark, data_dir), f"{out}/favourite_colour/landing", chunks),
-        f"{out}/favourite_colour", arrivals,
-    )
-    bb = bank_balance.stream_balances(
-        spark, LogReplay(txn_log(spark, data_dir), f"{out}/bank_balance/landing", chunks), f"{out}/bank_balance", arrivals
-    )
+    wc = word_count.stream_word_counts(text_stream(spark, data_dir), f"{out}/word_count")
+    fc = favourite_colour.stream_colour_counts(choice_stream(spark, data_dir), f"{out}/favourite_colour")
+    bb = bank_balance.stream_balances(txn_stream(spark, data_dir), f"{out}/bank_balance")
     tables = [
         ("word_count", "counts", word_count.final_counts(spark, wc["counts"]), wc["counts"]),
         ("word_count", "rejects", spark.read.parquet(wc["rejects"]), wc["rejects"]),
@@ -46,3 +39,32 @@ def run_jobs(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
         for job, table, df, path in tables
     ]
     return reduce(DataFrame.unionByName, summaries)
+
+
+def publish_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the three jobs as streams that publish every table update to a log of its own.
+
+    Readers of these logs follow the tables while the jobs run. Returns the
+    newest record per log and key: (topic, key, value).
+    """
+    out = start(spark, "publish_live_results")
+    configs = topic_configs(spark, data_dir)
+
+    def to_log(encode: Callable[[DataFrame, str, int], DataFrame], topic: str) -> Callable[[DataFrame], DataFrame]:
+        partitions = int(topic_setting(configs, topic, "partitions"))
+        return lambda rows: encode(rows, topic, partitions)
+
+    wc = word_count.stream_word_counts(
+        text_stream(spark, data_dir), f"{out}/word_count", as_log=to_log(word_count.counts_as_log, "word-tally")
+    )
+    fc = favourite_colour.stream_colour_counts(
+        choice_stream(spark, data_dir),
+        f"{out}/favourite_colour",
+        users_as_log=to_log(favourite_colour.users_as_log, "user-colour"),
+        counts_as_log=to_log(favourite_colour.counts_as_log, "colour-tally"),
+    )
+    bb = bank_balance.stream_balances(
+        txn_stream(spark, data_dir), f"{out}/bank_balance", as_log=to_log(bank_balance.balances_as_log, "balances")
+    )
+    logs = [read_log_table(spark, path) for path in (wc["log"], fc["users-log"], fc["counts-log"], bb["log"])]
+    return reduce(DataFrame.unionByName, logs).groupBy("topic", "key").agg(F.max_by("value", "offset").alias("value"))

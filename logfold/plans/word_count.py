@@ -15,6 +15,8 @@ no task holds all occurrences of a common word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -23,9 +25,19 @@ from logfold.functions import decode_utf8, long_to_be8, lower_text, tokens, utf8
 from logfold.operators.records import flat_map_values, map_values, split_rejects
 from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct, heavy_hitters
-from logfold.plans.common import start, text_log, topic_configs, topic_setting
+from logfold.plans.common import start, text_log, text_stream, topic_configs, topic_setting
 from logfold.sources import assign_log_positions, read_count_log, read_log, read_log_table, write_log
-from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
+from logfold.streaming import (
+    SNAPSHOT_EVERY,
+    BatchTableSink,
+    LogReplay,
+    current_table,
+    discard,
+    latest_updates,
+    raise_failures,
+    read_updates,
+    run_together,
+)
 from logfold.streaming.state import word_changelog_stream
 
 ORDER = ["partition", "offset", "pos"]
@@ -109,33 +121,24 @@ def word_count_job(log: DataFrame, out: str, changelog: bool = False) -> dict[st
 # --- streaming ---------------------------------------------------------------
 
 def stream_word_counts(
-    spark: SparkSession,
-    replay: LogReplay,
+    log: DataFrame,
     out: str,
-    arrivals: list[tuple[int, int]],
     snapshot_every: int = SNAPSHOT_EVERY,
+    as_log: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, str]:
-    """Runs the streaming word count once per arrival of chunks.
+    """Counts what the streaming DataFrame ``log`` has available, then stops.
 
-    Counts are kept as state under ``out/checkpoint``; each micro-batch's
-    updated counts go to an exactly-once table sink, snapshotted every
-    ``snapshot_every`` batches; rejects to a file sink.
+    A further call with the same ``out`` continues from its checkpoint. Each
+    micro-batch's updated counts go to an exactly-once table sink,
+    snapshotted every ``snapshot_every`` batches, and, turned into records by
+    ``as_log``, to the log ``out/log``; rejects go to a file sink.
     """
-    paths = {"counts": f"{out}/counts", "rejects": f"{out}/rejects", "checkpoint": f"{out}/checkpoint"}
-    for first, stop in arrivals:
-        replay.land_range(first, stop)
-        src = replay.stream(spark)
-        counts = count_words(word_tokens(src))
-        raise_failures(run_together([
-            (
-                counts.writeStream.outputMode("update").foreachBatch(BatchTableSink(paths["counts"], key="word", snapshot_every=snapshot_every)),
-                f"{paths['checkpoint']}/counts",
-            ),
-            (
-                line_rejects(src).writeStream.format("parquet").option("path", paths["rejects"]),
-                f"{paths['checkpoint']}/rejects",
-            ),
-        ]))
+    paths = {k: f"{out}/{k}" for k in ("counts", "rejects", "checkpoint", "log")}
+    sink = BatchTableSink(paths["counts"], key="word", snapshot_every=snapshot_every, as_log=as_log, log=paths["log"])
+    raise_failures(run_together([
+        (count_words(word_tokens(log)).writeStream.outputMode("update").foreachBatch(sink), f"{paths['checkpoint']}/counts"),
+        (line_rejects(log).writeStream.format("parquet").option("path", paths["rejects"]), f"{paths['checkpoint']}/rejects"),
+    ]))
     return paths
 
 
@@ -228,27 +231,24 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(word_tokens(text_log(spark, data_dir)), "word", 0.001, 0.0001, "n_est")
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Streaming word count over the text log arriving in chunks; final table."""
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming word count over the text log; final table."""
     out = start(spark, "word_count_stream")
-    replay = LogReplay(text_log(spark, data_dir), f"{out}/landing", chunks)
-    paths = stream_word_counts(spark, replay, out, [(i, i + 1) for i in range(chunks)])
-    return final_counts(spark, paths["counts"])
+    return final_counts(spark, stream_word_counts(text_stream(spark, data_dir), out)["counts"])
 
 
-def word_count_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_resume(spark: SparkSession, data_dir: str, chunks: int = 2) -> DataFrame:
     """Run 1 counts each partition's offsets below its median; run 2 resumes on the rest."""
     out = start(spark, "word_count_resume")
-    replay = LogReplay(text_log(spark, data_dir), f"{out}/landing", 2)
-    paths = stream_word_counts(spark, replay, out, [(0, 1), (1, 2)])
+    for arrived in LogReplay(text_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
+        paths = stream_word_counts(arrived, out)
     return final_counts(spark, paths["counts"])
 
 
 def word_count_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the streaming word count, then reads its saved per-word state."""
     out = start(spark, "word_count_state")
-    replay = LogReplay(text_log(spark, data_dir), f"{out}/landing", 1)
-    paths = stream_word_counts(spark, replay, out, [(0, 1)])
+    paths = stream_word_counts(text_stream(spark, data_dir), out)
     state = spark.read.format("statestore").load(f"{paths['checkpoint']}/counts")
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("n"))
 
@@ -274,31 +274,24 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
 
 
 def word_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts carry on after local state is rebuilt from the saved changelog.
+    """Counts carry on after the running state is lost and rebuilt from the saved changelog.
 
-    Run 1 counts each partition's records below its median offset and
-    saves its changelog of (word, n) updates. Its state is dropped; the
-    restored state is the newest n per word of the changelog, and run 2
-    adds the remaining records to it.
+    Run 1 streams each partition's records below its median offset; its
+    updates (word, n) are the changelog. Its checkpoint, which holds the
+    state, is deleted. The newest n per word of the changelog is the restored
+    state, to which run 2 adds the remaining records.
     """
     out = start(spark, "word_count_restore")
     log = text_log(spark, data_dir)
-    replay = LogReplay(log, f"{out}/unused", 2)
-    half = replay.chunk_column()
-    first, rest = log.filter(half == 0), log.filter(half == 1)
-    word_count_job(first, f"{out}/run1", changelog=True)
-    changelog = spark.read.parquet(f"{out}/run1/changelog")
-    restored = changelog.groupBy("word").agg(
-        F.max_by(F.col("n"), F.struct(*[F.col(c) for c in ORDER])).alias("n")
-    )
-    restored.write.parquet(f"{out}/restored")
-    later = count_words(word_tokens(rest))
-    line_rejects(rest).write.parquet(f"{out}/run2-rejects")
-    total = (
-        spark.read.parquet(f"{out}/restored").unionByName(later)
-        .groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-    )
-    total.write.parquet(f"{out}/counts")
+    earlier, later = (LogReplay(log, f"{out}/{name}", 2) for name in ("earlier", "later"))
+    earlier.land(0)
+    first = stream_word_counts(earlier.stream(spark), f"{out}/run1")
+    discard(spark, first["checkpoint"])
+    latest_updates(read_updates(spark, first["counts"], count_words_schema()), "word").write.parquet(f"{out}/restored")
+    later.land(1)
+    second = stream_word_counts(later.stream(spark), f"{out}/run2")
+    total = spark.read.parquet(f"{out}/restored").unionByName(final_counts(spark, second["counts"]))
+    total.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 

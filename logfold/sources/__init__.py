@@ -10,6 +10,7 @@ from logfold.sources.logs import (
     read_log,
     read_log_table,
     read_table,
+    stream_log_table,
     write_log,
 )
 from logfold.sources.results import read_count_log, read_json_balance_log, latest_records
@@ -27,5 +28,6 @@ __all__ = [
     "read_log",
     "read_log_table",
     "read_table",
+    "stream_log_table",
     "write_log",
 ]

@@ -69,6 +69,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_log_table(spark: SparkSession, path: str, headers: bool = False, files_per_batch: int = 1000) -> DataFrame:
+    """A log folder that producers append to, as a stream of bounded micro-batches."""
+    reader = spark.readStream.schema(ENVELOPE_WITH_HEADERS if headers else ENVELOPE)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 def read_log_table(spark: SparkSession, path: str, headers: bool = False) -> DataFrame:
     """Reads a log folder or file with the envelope schema."""
     return read_table(spark, path, ENVELOPE_WITH_HEADERS if headers else ENVELOPE)

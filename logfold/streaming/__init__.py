@@ -8,13 +8,14 @@
 """
 
 from logfold.streaming.replay import LogReplay, raise_failures, run_to_end, run_together
-from logfold.streaming.sinks import SNAPSHOT_EVERY, BatchTableSink, current_table, latest_updates, read_updates
+from logfold.streaming.sinks import SNAPSHOT_EVERY, BatchTableSink, current_table, discard, latest_updates, read_updates
 
 __all__ = [
     "SNAPSHOT_EVERY",
     "BatchTableSink",
     "LogReplay",
     "current_table",
+    "discard",
     "latest_updates",
     "raise_failures",
     "read_updates",

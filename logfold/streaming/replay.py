@@ -10,6 +10,8 @@ job, so the file source sees the chunks arrive in order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
@@ -68,11 +70,11 @@ class LogReplay:
         part = self.source.filter(self.chunk_column() == F.lit(chunk))
         part.write.mode("append").parquet(self.folder)
 
-    def land_range(self, first: int, stop: int) -> None:
-        """Appends chunks ``first`` to ``stop - 1`` as one arrival."""
-        c = self.chunk_column()
-        part = self.source.filter((c >= F.lit(first)) & (c < F.lit(stop)))
-        part.write.mode("append").parquet(self.folder)
+    def arrivals(self) -> Iterator[DataFrame]:
+        """Lands one chunk after the other, each time giving the stream to run to its end."""
+        for chunk in range(self.chunks):
+            self.land(chunk)
+            yield self.stream(self.source.sparkSession)
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The landing folder as a streaming DataFrame with the source schema.

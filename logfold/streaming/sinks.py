@@ -35,35 +35,59 @@ class BatchTableSink:
 
     ``crash_after_batch`` makes the run fail once, right after writing
     that batch and before it is committed: a recovery drill that shows the
-    restarted query replaces the batch output.
+    restarted query replaces the batch output. ``as_log`` turns a batch's
+    updated rows into keyed records, which are appended to the log ``log``.
     """
 
     def __init__(self, path: str, crash_after_batch: int | None = None,
-                 transform: Callable[[DataFrame], DataFrame] | None = None,
-                 key: str | None = None, snapshot_every: int | None = None) -> None:
+                 key: str | None = None, snapshot_every: int | None = None,
+                 as_log: Callable[[DataFrame], DataFrame] | None = None, log: str | None = None) -> None:
         if snapshot_every is not None and key is None:
             raise ValueError("a snapshot needs the table's key")
         self.path = path
         self.crash_after_batch = crash_after_batch
-        self.transform = transform
+        self.as_log = as_log
+        self.log = log
         self.key = key
         self.snapshot_every = snapshot_every
         self.crashed = False
-        self.restarted = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.transform(batch) if self.transform else batch
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.as_log:
+            append_updates(self.as_log(self.written(batch, batch_id)), self.log, batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            spark = out.sparkSession
+            spark = batch.sparkSession
             # Built from an earlier snapshot only: a replayed batch rewrites its own.
             earlier = [b for b in snapshot_batches(spark, self.path) if b < batch_id]
-            table = _table_since(spark, self.path, out.schema, self.key, earlier[-1] if earlier else None, batch_id)
+            table = _table_since(spark, self.path, batch.schema, self.key, earlier[-1] if earlier else None, batch_id)
             table.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/upto={batch_id}")
         if self.crash_after_batch == batch_id and not self.crashed:
             self.crashed = True
             raise RuntimeError(f"injected failure after writing batch {batch_id}")
 
+    def written(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What this sink wrote for a batch; reading it does not run the batch again."""
+        return batch.sparkSession.read.schema(batch.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
+
+def append_updates(records: DataFrame, path: str, batch_id: int) -> None:
+    """Appends a batch's records to the log folder ``path``.
+
+    Offsets rise from batch to batch: the batch id is followed by 16 bits for
+    the writing task and 24 for the row in it. A batch that runs again
+    replaces its records, so the newest record of a key is always right.
+    """
+    place = F.monotonically_increasing_id()
+    offset = F.shiftleft(F.lit(batch_id).cast("bigint"), 40) + F.shiftleft(F.shiftright(place, 33), 24) + place.bitwiseAND((1 << 33) - 1)
+    records.withColumn("offset", offset).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that the calling job made in the same run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def read_updates(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All update rows written by a ``BatchTableSink``, with their ``batch_id``."""

@@ -87,40 +87,6 @@ def regroup_stream(updates: DataFrame, key: str = "user", group: str = "colour")
     return cols.groupBy(key).applyInPandasWithState(regroup_user, REGROUP_OUT, REGROUP_STATE, "append", NO_TIMEOUT)
 
 
-NET_REGROUP_OUT = "colour string, delta int"
-
-
-def net_regroup_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user and micro-batch: the net change of each colour the user touched.
-
-    Only the colour before the batch and the colour after it change the
-    counts (-1 and +1); every other colour named in the batch gets a 0 row,
-    so a colour first named and left within one batch still appears.
-    """
-    part, off, colour = state.get if state.exists else (None, None, None)
-    pdf = _rows(batches)
-    if pdf.empty:
-        return
-    idx, parts, offs = _ordered(pdf, part, off)
-    if len(idx) == 0:
-        return
-    colours = pdf["colour"].to_numpy(dtype=object)[idx]
-    last = colours[-1]
-    state.update((int(parts[-1]), int(offs[-1]), last))
-    delta = {c: 0 for c in pd.unique(colours) if c is not None}
-    if colour is not None:
-        delta[colour] = delta.get(colour, 0) - 1
-    if last is not None:
-        delta[last] = delta.get(last, 0) + 1
-    yield pd.DataFrame({"colour": list(delta), "delta": np.fromiter(delta.values(), dtype="int32", count=len(delta))})
-
-
-def net_regroup_stream(updates: DataFrame, key: str = "user", group: str = "colour") -> DataFrame:
-    """Net colour changes per user and micro-batch, for counts that need no per-record rows."""
-    cols = updates.select(key, "partition", "offset", updates[group].alias("colour"))
-    return cols.groupBy(key).applyInPandasWithState(net_regroup_user, NET_REGROUP_OUT, REGROUP_STATE, "append", NO_TIMEOUT)
-
-
 class RunningGroupCount(StatefulProcessor):
     """Per group: the group's size after each retraction or addition row."""
 

@@ -79,9 +79,8 @@ def test_exactly_once_after_a_crash(spark):
     log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2021-03-08T08:00:0{i}Z"}}') for i, a in
                            enumerate([10, 20, 30])], headers=True)
     out = run_folder(spark, "test_exactly_once")
-    replay = LogReplay(log, f"{out}/landing", 3)
-    replay.chunk_column()
-    paths = bb.stream_balances(spark, replay, out, [(0, 1), (1, 2), (2, 3)], crash_after_batch=1)
+    for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
+        paths = bb.stream_balances(arrived, out, crash_after_batch=1)
     updates = spark.read.parquet(paths["balances"]).orderBy("batch_id").collect()
     assert [r.balance for r in updates] == [10, 30, 60]
     assert [r.n for r in updates] == [1, 2, 3]
@@ -250,8 +249,7 @@ def test_exactly_once_with_a_snapshot_per_batch(spark):
     log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2021-03-08T08:00:0{i}Z"}}') for i, a in
                            enumerate([10, 20, 30])], headers=True)
     out = run_folder(spark, "test_exactly_once_snapshots")
-    replay = LogReplay(log, f"{out}/landing", 3)
-    replay.chunk_column()
-    paths = bb.stream_balances(spark, replay, out, [(0, 1), (1, 2), (2, 3)], crash_after_batch=1, snapshot_every=1)
+    for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
+        paths = bb.stream_balances(arrived, out, crash_after_batch=1, snapshot_every=1)
     (row,) = bb.final_balances(spark, paths["balances"]).collect()
     assert (row.account, row.n, row.balance) == ("acct", 3, 60)

@@ -99,8 +99,8 @@ def test_laws(spark, odd_dir, odd_job):
 
 def test_stream_and_resume_equal_batch(spark, odd_dir, odd_job):
     counts = odd_job[0]
-    assert {r.colour: r.n for r in fc.favourite_colour_stream(spark, odd_dir, chunks=4).collect()} == counts
-    assert {r.colour: r.n for r in fc.favourite_colour_resume(spark, odd_dir).collect()} == counts
+    assert {r.colour: r.n for r in fc.favourite_colour_stream(spark, odd_dir).collect()} == counts
+    assert {r.colour: r.n for r in fc.favourite_colour_resume(spark, odd_dir, chunks=3).collect()} == counts
 
 
 def test_streaming_changelog_equals_batch(spark, odd_dir, odd_job):
@@ -179,7 +179,7 @@ def test_stream_keeps_a_colour_left_within_one_batch(spark):
     # One arrival: ann picks red and moves to blue, bob picks red, bob moves to green later.
     log = make_log(spark, [(0, None, "ann,red"), (1, None, "ann,blue"), (2, None, "bob,red"), (3, None, "bob,green")])
     out = run_folder(spark, "test_colour_stream_net")
-    replay = LogReplay(log, f"{out}/landing", 1)
-    paths = fc.stream_colour_counts(spark, replay, out, [(0, 1)])
+    for arrived in LogReplay(log, f"{out}/landing", 1).arrivals():
+        paths = fc.stream_colour_counts(arrived, out)
     got = {r.colour: r.n for r in fc.final_counts(spark, paths["counts"]).collect()}
     assert got == {"red": 0, "blue": 1, "green": 1}

@@ -88,9 +88,8 @@ def test_map_values_is_idempotent_lower_case(spark, odd_dir, odd_lines):
 
 def test_stream_equals_batch_for_any_cuts(spark, odd_dir, odd_lines):
     expected = brute.word_counts(odd_lines)
-    for chunks in (1, 4):
-        got = {r.word: r.n for r in wc.word_count_stream(spark, odd_dir, chunks=chunks).collect()}
-        assert got == expected
+    for table in (wc.word_count_stream(spark, odd_dir), wc.word_count_resume(spark, odd_dir, chunks=4)):
+        assert {r.word: r.n for r in table.collect()} == expected
 
 
 def test_streaming_changelog_gives_one_to_n(spark):

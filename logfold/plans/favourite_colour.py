@@ -46,7 +46,7 @@ def parsed_choices(log: DataFrame) -> DataFrame:
     v = decode_utf8(F.col("value"))
     p = parse_choice(v)
     return log.select(
-        "partition", "offset", "key", F.col("value").alias("raw"), v.alias("value"),
+        "partition", "offset", "timestamp", "key", F.col("value").alias("raw"), v.alias("value"),
         p["valid"].alias("valid"), p["user"].alias("user"), p["colour"].alias("colour"), p["reason"].alias("reason"),
     )
 

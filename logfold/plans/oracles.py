@@ -23,6 +23,7 @@ from logfold.plans.bank_balance import (
     LOWEST_BALANCE_SQL,
     TRANSACTION_REJECTS_SQL,
 )
+from logfold.plans.daily import ACCOUNT_STATEMENTS_SQL, COLOUR_COUNTS_DAILY_SQL, TRENDING_WORDS_SQL
 from logfold.plans.favourite_colour import (
     COLOUR_CHURN_SQL,
     COLOUR_REJECTS_SQL,
@@ -48,6 +49,9 @@ from logfold.plans.word_count import (
 )
 
 ORACLES = {
+    "trending_words": TRENDING_WORDS_SQL,
+    "colour_counts_daily": COLOUR_COUNTS_DAILY_SQL,
+    "account_statements": ACCOUNT_STATEMENTS_SQL,
     "word_count": WORD_COUNT_SQL,
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_resume": WORD_COUNT_SQL,

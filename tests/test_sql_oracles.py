@@ -5,10 +5,13 @@ import datetime as dt
 import duckdb
 import pytest
 
-from logfold.plans import bank_balance, favourite_colour, layout, transactions, word_count
+from logfold.plans import bank_balance, daily, favourite_colour, layout, transactions, word_count
 from logfold.plans.oracles import ORACLES
 
 QUERIES = {
+    "trending_words": daily.trending_words,
+    "colour_counts_daily": daily.colour_counts_daily,
+    "account_statements": daily.account_statements,
     "word_count": word_count.word_count,
     "word_count_changelog": word_count.word_count_changelog,
     "flat_map_values": word_count.flat_map_text_values,

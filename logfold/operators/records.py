@@ -56,3 +56,19 @@ def split_rejects(df: DataFrame, reason: Column, on_bad: str = "quarantine") ->
     if on_bad != "quarantine":
         raise ValueError("on_bad must be 'quarantine' or 'fail'")
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
+
+
+class BadRecordError(RuntimeError):
+    """A job in stop mode has reached a record that it cannot process."""
+
+
+def first_bad(bad: DataFrame) -> DataFrame:
+    """Per partition of one log's ``bad`` records: ``stop_offset`` and ``reason`` of the one with the lowest offset."""
+    first = bad.groupBy("partition").agg(F.min(F.struct("offset", "reason")).alias("first"))
+    return first.select("partition", F.col("first.offset").alias("stop_offset"), "first.reason")
+
+
+def before_bad(log: DataFrame, stops: DataFrame) -> DataFrame:
+    """The records of ``log`` that no record of ``stops`` (see ``first_bad``) holds up."""
+    marked = log.join(stops.select("partition", "stop_offset"), "partition", "left")
+    return marked.filter("stop_offset IS NULL OR offset < stop_offset").select(*log.columns)

@@ -37,8 +37,9 @@ from logfold.plans.favourite_colour import (
     SELECT_KEY_SQL,
     USER_TABLE_SQL,
 )
+from logfold.plans.jobs import STOP_ON_BAD_RECORD_SQL
 from logfold.plans.layout import PARTITION_LAYOUT_SQL
-from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL
+from logfold.plans.transactions import PENDING_BALANCES_SQL, PENDING_REJECTS_SQL, POST_PENDING_SQL
 from logfold.plans.word_count import (
     HOURLY_WORD_COUNT_SQL,
     TEXT_LINE_REJECTS_SQL,
@@ -49,6 +50,8 @@ from logfold.plans.word_count import (
 )
 
 ORACLES = {
+    "stop_on_bad_record": STOP_ON_BAD_RECORD_SQL,
+    "post_pending_transactions": POST_PENDING_SQL,
     "trending_words": TRENDING_WORDS_SQL,
     "colour_counts_daily": COLOUR_COUNTS_DAILY_SQL,
     "account_statements": ACCOUNT_STATEMENTS_SQL,

@@ -5,10 +5,12 @@ import datetime as dt
 import duckdb
 import pytest
 
-from logfold.plans import bank_balance, daily, favourite_colour, layout, transactions, word_count
+from logfold.plans import bank_balance, daily, favourite_colour, jobs, layout, transactions, word_count
 from logfold.plans.oracles import ORACLES
 
 QUERIES = {
+    "stop_on_bad_record": jobs.stop_on_bad_record,
+    "post_pending_transactions": transactions.post_pending_transactions,
     "trending_words": daily.trending_words,
     "colour_counts_daily": daily.colour_counts_daily,
     "account_statements": daily.account_statements,

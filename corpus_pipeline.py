@@ -34,9 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind and brings ``n_chars`` up to date."""
-    model = train(docs.select(proposals(F.col("text")).alias("spans")), "spans")
-    text = masked(F.col("text"), F.filter(proposals(F.col("text")), model.accepts))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = written(docs.select(F.struct(*docs.columns).alias("doc"), proposals(F.col("text")).alias("spans")), "personal_data")
+    text = masked(F.col("doc.text"), F.filter("spans", train(found, "spans").accepts))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]).withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from logfold.llm.common import n_words, read_table, written
 
 #: The seeded order of a source is cut into this many ranges to find where its last, partial pass ends.
 RANGES = 1 << 16
+#: Ranges are searched in two steps, first by groups of 2 ** GROUP_BITS ranges, so that no task orders all ranges of a source.
+GROUP_BITS = 8
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
@@ -44,6 +46,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
     )
 
 
+def _range_with_end(sizes: DataFrame, spot: str, size: Column, start: Column) -> DataFrame:
+    """Per source, ``end``: the last range ``spot`` that begins before the quota is filled, and the words ``before`` it."""
+    before = start + F.sum(size).over(Window.partitionBy("of").orderBy(spot)) - size
+    last = F.max(F.when(F.col("before") < F.col("quota"), F.struct(spot, "before"))).alias("end")
+    return sizes.withColumn("before", before).groupBy("of", "source_size", "target", "whole", "quota").agg(last)
+
+
 def mix(
     docs: DataFrame,
     key: str,
@@ -79,14 +88,12 @@ def mix(
         .withColumn("quota", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
         .select(F.col("source").alias("of"), "source_size", "target", "whole", "quota")
     )
-    before = F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
-    ends = (
-        parts.withColumn("before", before)
-        .join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .groupBy("of", "source_size", "target", "whole", "quota")
-        .agg(F.max(F.when(F.col("before") < F.col("quota"), F.struct("part", "before"))).alias("end"))
-        .select("of", "source_size", "target", "whole", "quota", F.coalesce("end.part", F.lit(-1)).alias("end_part"), "end.before")
-    )
+    groups = parts.groupBy("source", F.shiftright("part", GROUP_BITS).alias("group")).agg(F.sum("part_size").alias("group_size"))
+    groups = groups.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    groups = _range_with_end(groups, "group", F.col("group_size"), F.lit(0)).withColumnsRenamed({"end": "group_end"})
+    inside = F.col("of").eqNullSafe(F.col("source")) & (F.shiftright("part", GROUP_BITS) == F.col("group_end.group"))
+    ends = _range_with_end(groups.join(parts, inside, "left"), "part", F.col("part_size"), F.col("group_end.before"))
+    ends = ends.select("of", "source_size", "target", "whole", "quota", F.coalesce("end.part", F.lit(-1)).alias("end_part"), "end.before")
     rows = rows.join(written(ends, "mixing"), F.col("source").eqNullSafe(F.col("of")))
     inner = Window.partitionBy("of").orderBy("spot", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
     left = F.round("quota").cast("long") - F.col("before") - F.sum("size").over(inner) + F.col("size")

@@ -48,7 +48,8 @@ from logfold.streaming import (
     run_to_end,
     run_together,
 )
-from logfold.streaming.state import balance_changelog_stream, first_copies_stream, fold_stream
+from logfold.streaming.changelog import RunningChangelog
+from logfold.streaming.state import first_copies_stream, fold_stream
 
 ORDER = ["partition", "offset"]
 
@@ -402,23 +403,22 @@ def bank_balance_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Per-transaction balance updates from a streaming run with per-account state."""
+    """Per-transaction balance updates from a streaming run that continues each account's totals."""
     out = start(spark, "bank_balance_changelog_stream")
     replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
+    changelog = RunningChangelog(f"{out}/changelog", "account", ORDER, {"n": "sum", "balance": "sum", "time_ms": "max"})
     ck = f"{out}/checkpoint"
-    for i in range(chunks):
-        replay.land(i)
-        src = replay.stream(spark)
+    for src in replay.arrivals():
         typed = typed_txns(src)
+        adds = valid_txns(typed).select(
+            *ORDER, "account", F.lit(1).cast("long").alias("n"), F.col("amount").alias("balance"),
+            F.greatest("time_ms", F.lit(0)).alias("time_ms"),
+        )
         raise_failures(run_together([
-            (
-                balance_changelog_stream(valid_txns(typed)).writeStream.format("parquet")
-                .option("path", f"{out}/changelog"),
-                f"{ck}/changelog",
-            ),
+            (adds.writeStream.foreachBatch(changelog), f"{ck}/changelog"),
             (txn_rejects(typed).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"),
         ]))
-    return spark.read.parquet(f"{out}/changelog")
+    return spark.read.parquet(changelog.changes.path).drop("batch_id")
 
 
 def _stream_to_end(spark: SparkSession, out: str, replay: LogReplay, build, mode: str, key: str | None):

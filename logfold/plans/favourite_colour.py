@@ -35,7 +35,7 @@ from logfold.operators.sketches import approx_distinct_by
 from logfold.plans.common import choice_log, choice_stream, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
 from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
-from logfold.streaming.state import regroup_stream, running_group_count_stream
+from logfold.streaming.changelog import RegroupChangelog, RunningChangelog
 
 ORDER = ("partition", "offset")
 
@@ -336,30 +336,29 @@ def favourite_colour_resume(spark: SparkSession, data_dir: str, chunks: int = 2)
     return final_counts(spark, paths["counts"])
 
 
-def _stream_deltas(spark: SparkSession, data_dir: str, job: str, chunks: int, counted: bool) -> DataFrame:
-    out = start(spark, job)
-    replay = LogReplay(choice_log(spark, data_dir), f"{out}/landing", chunks)
-    ck = f"{out}/checkpoint"
-    for i in range(chunks):
-        replay.land(i)
-        src = replay.stream(spark)
-        deltas = regroup_stream(valid_choices(src))
-        rows = running_group_count_stream(deltas) if counted else deltas.select("offset", "step", "colour", "delta")
+def _stream_moves(spark: SparkSession, data_dir: str, out: str, chunks: int, counts: RunningChangelog | None = None) -> RegroupChangelog:
+    """Streams the choices to their end; ``counts`` also gets every move between colours."""
+    moves = RegroupChangelog(f"{out}/moves", "user", "colour", list(ORDER), then=counts)
+    for src in LogReplay(choice_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
         raise_failures(run_together([
-            (rows.writeStream.format("parquet").option("path", f"{out}/rows"), f"{ck}/rows"),
-            (choice_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects"),
+            (valid_choices(src).writeStream.foreachBatch(moves), f"{out}/checkpoint/moves"),
+            (choice_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{out}/checkpoint/rejects"),
         ]))
-    return spark.read.parquet(f"{out}/rows")
+    return moves
 
 
 def favourite_colour_changelog_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Per-record colour count updates from a streaming run."""
-    return _stream_deltas(spark, data_dir, "favourite_colour_changelog_stream", chunks, counted=True)
+    out = start(spark, "favourite_colour_changelog_stream")
+    counts = RunningChangelog(f"{out}/counts", "colour", [*ORDER, "step"], {"delta": "sum"})
+    _stream_moves(spark, data_dir, out, chunks, counts)
+    return spark.read.parquet(counts.changes.path).select("offset", "step", "colour", F.col("delta").cast("bigint").alias("n"))
 
 
 def regroup_table_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
-    """Retraction and addition rows from a streaming run with per-user state."""
-    return _stream_deltas(spark, data_dir, "regroup_table_stream", chunks, counted=False)
+    """Retraction and addition rows from a streaming run that continues each user's colour."""
+    moves = _stream_moves(spark, data_dir, start(spark, "regroup_table_stream"), chunks)
+    return spark.read.parquet(moves.deltas.path).select("offset", "step", "colour", "delta")
 
 
 # Choice records whose value holds a comma.

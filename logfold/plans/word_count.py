@@ -38,7 +38,7 @@ from logfold.streaming import (
     read_updates,
     run_together,
 )
-from logfold.streaming.state import word_changelog_stream
+from logfold.streaming.changelog import RunningChangelog
 
 ORDER = ["partition", "offset", "pos"]
 
@@ -257,20 +257,20 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
     """Per-occurrence word count updates from a streaming run."""
     out = start(spark, "word_count_changelog_stream")
     replay = LogReplay(text_log(spark, data_dir), f"{out}/landing", chunks)
+    changelog = RunningChangelog(f"{out}/changelog", "word", ORDER, {"n": "sum"})
     ck = f"{out}/checkpoint"
     for i in range(chunks):
         replay.land(i)
         src = replay.stream(spark)
         raise_failures(run_together([
             (
-                word_changelog_stream(word_tokens(src)).writeStream.format("parquet").option("path", f"{out}/changelog"),
-                f"{ck}/changelog",
+                word_tokens(src).withColumn("n", F.lit(1).cast("long")).writeStream.foreachBatch(changelog), f"{ck}/changelog",
             ),
             (
                 line_rejects(src).writeStream.format("parquet").option("path", f"{out}/rejects"), f"{ck}/rejects",
             ),
         ]))
-    return spark.read.parquet(f"{out}/changelog")
+    return spark.read.parquet(changelog.changes.path).drop("batch_id")
 
 
 def word_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,25 @@
 """Stateful streaming operators kept in Spark's state store.
 
-They run with ``applyInPandasWithState`` (declared ``append``) or
-``transformWithStateInPandas``, so state lives under the query's
-checkpoint and survives restarts. Within a micro-batch a key's rows arrive
-unsorted; each function sorts them by the record order and keeps the last
-applied position in state, so a replayed or stale record is never applied
-twice.
+State lives under the query's checkpoint and survives restarts: the first
+copy per delivery id in a built-in aggregate, and the partial result of an
+ordered user fold in ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from logfold.operators.fold import KeyedFold
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
+
 def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     first = next(batches, None)
     rest = list(batches)
@@ -32,153 +28,6 @@ def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat([first, *rest], ignore_index=True) if rest else first
 
 
-def _ordered(pdf: pd.DataFrame, part: int | None, off: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row order by (partition, offset), and the positions after the last applied one.
-
-    The rows belong to one record key, which stays in one partition.
-    """
-    parts = pdf["partition"].to_numpy()
-    offs = pdf["offset"].to_numpy()
-    idx = np.lexsort((offs, parts))
-    if part is not None:
-        newer = (parts[idx] > part) | ((parts[idx] == part) & (offs[idx] > off))
-        idx = idx[newer]
-    return idx, parts[idx], offs[idx]
-
-
-# --- retractions: each user's current group -------------------------------
-
-REGROUP_OUT = "partition int, offset bigint, step int, colour string, delta int"
-REGROUP_STATE = "partition int, offset bigint, colour string"
-
-
-def regroup_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: a retraction of the previous colour and an addition of the new one."""
-    part, off, colour = state.get if state.exists else (None, None, None)
-    pdf = _rows(batches)
-    if pdf.empty:
-        return
-    idx, parts, offs = _ordered(pdf, part, off)
-    if len(idx) == 0:
-        return
-    colours = pdf["colour"].to_numpy(dtype=object)[idx]
-    prev = np.empty(len(idx), dtype=object)
-    prev[0] = colour
-    prev[1:] = colours[:-1]
-    has_prev = np.fromiter((p is not None for p in prev), dtype=bool, count=len(prev))
-    n_ret = int(has_prev.sum())
-    out_parts = np.concatenate([parts[has_prev], parts])
-    out_offs = np.concatenate([offs[has_prev], offs])
-    steps = np.concatenate([np.zeros(n_ret, dtype="int32"), np.ones(len(idx), dtype="int32")])
-    order = np.lexsort((steps, out_offs, out_parts))
-    state.update((int(parts[-1]), int(offs[-1]), colours[-1]))
-    yield pd.DataFrame({
-        "partition": out_parts[order],
-        "offset": out_offs[order],
-        "step": steps[order],
-        "colour": np.concatenate([prev[has_prev], colours])[order],
-        "delta": np.concatenate([np.full(n_ret, -1, dtype="int32"), np.ones(len(idx), dtype="int32")])[order],
-    })
-
-
-def regroup_stream(updates: DataFrame, key: str = "user", group: str = "colour") -> DataFrame:
-    """Streaming ``regroup_table``: the user's colour is kept as state."""
-    cols = updates.select(key, "partition", "offset", updates[group].alias("colour"))
-    return cols.groupBy(key).applyInPandasWithState(regroup_user, REGROUP_OUT, REGROUP_STATE, "append", NO_TIMEOUT)
-
-
-class RunningGroupCount(StatefulProcessor):
-    """Per group: the group's size after each retraction or addition row."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.n = handle.getValueState("n", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        n = self.n.get()[0] if self.n.exists() else 0
-        pdf = _rows(rows)
-        if pdf.empty:
-            return
-        steps = pdf["step"].to_numpy()
-        offs = pdf["offset"].to_numpy()
-        order = np.lexsort((steps, offs, pdf["partition"].to_numpy()))
-        running = n + np.cumsum(pdf["delta"].to_numpy(dtype="int64")[order])
-        self.n.update((int(running[-1]),))
-        yield pd.DataFrame({"offset": offs[order], "step": steps[order].astype("int32"),
-                            "colour": key[0], "n": running})
-
-    def close(self) -> None:
-        pass
-
-
-GROUP_COUNT_OUT = "offset bigint, step int, colour string, n bigint"
-
-
-def running_group_count_stream(deltas: DataFrame) -> DataFrame:
-    """Per-record counts of each colour from a stream of delta rows."""
-    return deltas.groupBy("colour").transformWithStateInPandas(
-        RunningGroupCount(), GROUP_COUNT_OUT, "Append", "None"
-    )
-
-
-# --- per-record running counts ---------------------------------------------
-
-WORD_CHANGELOG_OUT = "partition int, offset bigint, pos int, word string, n bigint"
-
-
-def count_word(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per word: its count after each occurrence, continuing from state.
-
-    A word occurs in every partition of the log, so occurrences are taken in
-    (partition, offset, pos) order within the batch; batches follow each
-    other in arrival order.
-    """
-    n = state.get[0] if state.exists else 0
-    pdf = _rows(batches)
-    if pdf.empty:
-        return
-    parts, offs, pos = pdf["partition"].to_numpy(), pdf["offset"].to_numpy(), pdf["pos"].to_numpy()
-    order = np.lexsort((pos, offs, parts))
-    running = n + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(running[-1]),))
-    yield pd.DataFrame({"partition": parts[order], "offset": offs[order], "pos": pos[order],
-                        "word": key[0], "n": running})
-
-
-def word_changelog_stream(tokens: DataFrame) -> DataFrame:
-    """Streaming per-occurrence word counts (1, 2, 3 for a word seen thrice)."""
-    return tokens.select("partition", "offset", "pos", "word").groupBy("word").applyInPandasWithState(
-        count_word, WORD_CHANGELOG_OUT, "n bigint", "append", NO_TIMEOUT
-    )
-
-
-BALANCE_CHANGELOG_OUT = "partition int, offset bigint, account string, n bigint, balance bigint, time_ms bigint"
-
-
-def fold_balance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per account: count, balance and latest time after each transaction."""
-    n, bal, tms, part, off = state.get if state.exists else (0, 0, 0, None, None)
-    pdf = _rows(batches)
-    if pdf.empty:
-        return
-    idx, parts, offs = _ordered(pdf, part, off)
-    if len(idx) == 0:
-        return
-    ns = n + np.arange(1, len(idx) + 1, dtype="int64")
-    bals = bal + np.cumsum(pdf["amount"].to_numpy(dtype="int64")[idx])
-    times = np.maximum.accumulate(np.maximum(pdf["time_ms"].to_numpy(dtype="int64")[idx], tms))
-    state.update((int(ns[-1]), int(bals[-1]), int(times[-1]), int(parts[-1]), int(offs[-1])))
-    yield pd.DataFrame({"partition": parts, "offset": offs, "account": key[0],
-                        "n": ns, "balance": bals, "time_ms": times})
-
-
-def balance_changelog_stream(txns: DataFrame) -> DataFrame:
-    """Streaming per-transaction balance updates, state kept per account."""
-    return txns.select("account", "partition", "offset", "amount", "time_ms").groupBy("account").applyInPandasWithState(
-        fold_balance, BALANCE_CHANGELOG_OUT,
-        "n bigint, balance bigint, time_ms bigint, partition int, offset bigint", "append", NO_TIMEOUT,
-    )
-
-
 # --- de-duplication by delivery id -----------------------------------------
 
 def first_copies_stream(records: DataFrame, delivery_id: str = "delivery_id",
@@ -233,10 +82,6 @@ def fold_stream(df: DataFrame, key: str, order: list[str], fold: KeyedFold) -> D
 
 
 __all__ = [
-    "balance_changelog_stream",
     "first_copies_stream",
     "fold_stream",
-    "regroup_stream",
-    "running_group_count_stream",
-    "word_changelog_stream",
 ]

@@ -10,7 +10,8 @@ from tests import brute
 from tests.logs import T0, make_log
 from logfold.plans import word_count as wc
 from logfold.session import run_folder
-from logfold.streaming import LogReplay
+from logfold.streaming import LogReplay, run_to_end
+from logfold.streaming.changelog import RunningChangelog
 
 
 def changelog_rows(spark, lines):
@@ -95,18 +96,12 @@ def test_stream_equals_batch_for_any_cuts(spark, odd_dir, odd_lines):
 def test_streaming_changelog_gives_one_to_n(spark):
     log = make_log(spark, [(0, None, "one Two"), (1, None, "two two"), (2, None, "one")])
     out = run_folder(spark, "test_stream_changelog")
-    replay = LogReplay(log, f"{out}/landing", 3)
-    for i in range(3):
-        replay.land(i)
-        from logfold.streaming import run_to_end
-        from logfold.streaming.state import word_changelog_stream
-
-        q = run_to_end(
-            word_changelog_stream(wc.word_tokens(replay.stream(spark))).writeStream.format("parquet")
-            .option("path", f"{out}/cl"), f"{out}/ck",
-        )
-        assert q.exception() is None
-    rows = spark.read.parquet(f"{out}/cl").orderBy("offset", "pos").collect()
+    changelog = RunningChangelog(f"{out}/cl", "word", wc.ORDER, {"n": "sum"})
+    with_n = lambda records: wc.word_tokens(records).withColumn("n", F.lit(1))
+    for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
+        assert run_to_end(with_n(arrived).writeStream.foreachBatch(changelog), f"{out}/ck").exception() is None
+    changelog(with_n(log.filter("offset = 2")), 2)  # the last batch again, as after a crash
+    rows = spark.read.parquet(changelog.changes.path).orderBy("offset", "pos").collect()
     assert [(r.word, r.n) for r in rows] == [("one", 1), ("two", 1), ("two", 2), ("two", 3), ("one", 2)]
 
 

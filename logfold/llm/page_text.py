@@ -1,11 +1,16 @@
 """Main text of web pages through wrappers induced from pages of the same host.
 
-Pages of one host are made from the same template. Their trees are aligned by
-simple tree matching, the largest mapping between two trees that keeps the order
-and parents of nodes. A node that holds the same text on pages of different
-content belongs to the template; one whose text varies is a slot for content.
-What the names of elements say (menus, forms, notices, reader comments) decides
-where a host has too few pages, and which of the varying slots are adverts.
+Pages of one host are made from the same templates. Their articles are
+aligned by simple tree matching, which keeps the order and parents of nodes, and
+compared with a wrapper: a tree with a slot for every node of a model page. Text
+that pages of different content repeat in a slot belongs to the template; all
+other text is content, but for elements that are menus, footers or asides by
+their tag and slots named as adverts.
+
+Where a host has too few pages for a wrapper, the articles and main elements of
+a page are its content, and the names of elements (menus, notices, reader
+comments) tell what else to leave out. No tag or name removes an element that
+holds all articles of its page, and no name one that holds most of its text.
 
 A host with very many pages is dealt out in slices of bounded size, each of
 which induces its own wrapper, so no host makes a large task.
@@ -14,6 +19,7 @@ which induces its own wrapper, so no host makes a large task.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,49 +29,89 @@ from pyspark.sql import functions as F
 
 from logfold.llm.common import read_table, written
 
-#: Pages per slice of a host, and pages of different content that a wrapper is induced from.
-SLICE, MODELS = 64, 8
+#: Pages per slice of a host, and pages of different content that must repeat a text before it is template.
+SLICE, REPEATS = 64, 4
 #: Nesting beyond which elements count as part of the one around them, and children that are compared pairwise.
 DEPTH, WIDE = 150, 400
 
-#: Elements that never hold main text.
-NEVER = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog menu".split())
+#: Elements that hold no text of a page.
+NEVER = frozenset("title script style noscript template button select textarea iframe svg canvas object".split())
+#: Elements that by their meaning stand beside the main text.
+BESIDE = frozenset("nav footer aside dialog menu".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run on inside a line: their borders separate no words.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements whose start ends an open one of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in a class, id or role that mark boilerplate.
+#: Words in a class, id or role that mark adverts, and those that mark other boilerplate.
+ADVERTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|"
+    r"(?:^|[\s_-])(?:banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|"
     r"side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|comments?|commentlist|respond|replies|disqus|"
     r"pagination|pager|skip|toolbar|widget|search|login|contentinfo|complementary)(?:$|[\s_-])",
     re.I,
 )
+#: What speaks against an element, from weak to strong: its name, a name as advert, its tag.
+NAMED, ADVERT, ASIDE = 1, 2, 3
 
 
 class Node:
-    """An element with its children in order: strings and further elements."""
-
-    __slots__ = ("tag", "parts", "skip", "_text")
-
-    def __init__(self, tag: str, skip: bool = False):
-        self.tag, self.parts, self.skip, self._text = tag, [], skip, None
+    """An element with its children in order, or a leaf with text. Plain inline elements are part of the text around them."""
+
+    __slots__ = ("tag", "parts", "mark", "raw", "text", "size", "articles")
+
+    def __init__(self, tag: str, mark: int = 0, raw: str = ""):
+        self.tag, self.mark, self.raw, self.text = tag, mark, raw, " ".join(raw.split())
+        self.parts: list[Node | str] = []
+        self.size = self.articles = 0
+
+    def settle(self) -> None:
+        """Turns the strings among the parts into leaves, or the element into one if it has nothing else."""
+        parts, run = [], []
+        for part in [*self.parts, None]:
+            if isinstance(part, str):
+                run.append(part)
+                continue
+            if run:
+                parts.append(Node("#text", 0, "".join(run)))
+                run = []
+            if part is not None:
+                part.settle()
+                parts.append(part)
+        if len(parts) == 1 and parts[0].tag == "#text":
+            self.raw, self.text, parts = parts[0].raw, parts[0].text, []
+        self.parts = parts
 
     def children(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node) and not p.skip and p.tag not in INLINE]
-
-    def raw(self, dropped: frozenset[int] = frozenset()) -> str:
-        if self.skip or id(self) in dropped:
+        return [p for p in self.parts if p.parts or p.text]
+
+    def leaves(self) -> Iterator[Node]:
+        if not self.parts:
+            yield self
+        for part in self.parts:
+            yield from part.leaves()
+
+    def weigh(self, dropped: set[int]) -> None:
+        """Notes how much text the element keeps without the leaves ``dropped``, and in how many articles."""
+        self.size = 0 if self.parts or id(self) in dropped else len(self.text)
+        self.articles = 0
+        for part in self.parts:
+            part.weigh(dropped)
+            self.size += part.size
+            self.articles += part.articles
+        if self.tag in ("article", "main") and self.size:
+            self.articles += 1
+
+    def content(self, page: Node, dropped: set[int], least: int) -> str:
+        """The text without ``dropped`` leaves and elements marked ``least`` or stronger, unless those hold the page's content."""
+        if id(self) in dropped:
             return " "
-        inner = "".join(p if isinstance(p, str) else p.raw(dropped) for p in self.parts)
-        return inner if self.tag in INLINE else f" {inner} "
-
-    def text(self) -> str:
-        if self._text is None:
-            self._text = " ".join(self.raw().split())
-        return self._text
+        if self.mark >= least and not (page.articles and self.articles == page.articles):
+            if self.mark == ASIDE or 2 * self.size <= page.size:
+                return " "
+        inner = self.raw + "".join([p.content(page, dropped, least) for p in self.parts])
+        return inner if self.tag in INLINE or self.tag == "#text" else f" {inner} "
 
 
 class _Builder(HTMLParser):
@@ -74,34 +120,45 @@ class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("root")
-        self.stack = [self.root]
+        self.stack: list[tuple[str, Node | None]] = [("root", self.root)]  # open tags, with None where text is not shown
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in tags:
+            if self.stack[i][0] in tags:
                 del self.stack[i:]
                 return
-            if self.stack[i].tag in within:
+            if self.stack[i][0] in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br" or tag == "hr":
-            self.stack[-1].parts.append(" ")
+            self.handle_data(" ")
         if tag in EMPTY:
             return
         if tag not in INLINE:
             self._close({"p"}, frozenset({"table", "button", "object"}))
         if tag in CLOSES:
             self._close(CLOSES[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
+        around = node = self.stack[-1][1]
         names = dict(attrs)
         hidden = "hidden" in names or names.get("aria-hidden") == "true" or "display:none" in (names.get("style") or "").replace(" ", "")
-        hinted = any(names.get(a) and HINTS.search(names[a]) for a in ("class", "id", "role"))
-        outside = tag == "header" and not any(n.tag in ("article", "main") for n in self.stack)
-        skip = tag in NEVER or hidden or outside or (hinted and tag not in ("html", "body", "main"))
-        node = Node(tag, skip)
-        self.stack[-1].parts.append(node)
+        if around is None or tag in NEVER or hidden:
+            self.handle_data(" ")
+            node = None
+        else:
+            said = " ".join([names[a] for a in ("class", "id", "role") if names.get(a)])
+            mark = 0
+            if tag in BESIDE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.stack)):
+                mark = ASIDE
+            elif said and ADVERTS.search(said):
+                mark = ADVERT
+            elif tag == "form" or (said and HINTS.search(said)):
+                mark = NAMED
+            if mark or tag not in INLINE:
+                node = Node(tag, mark)
+                around.parts.append(node)
         if len(self.stack) < DEPTH:
-            self.stack.append(node)
+            self.stack.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,97 +167,190 @@ class _Builder(HTMLParser):
         self._close({tag}, frozenset() if tag not in INLINE else frozenset({"p", "div", "article", "section", "td", "li"}))
 
     def handle_data(self, data: str) -> None:
-        self.stack[-1].parts.append(data)
+        if self.stack[-1][1] is not None:
+            self.stack[-1][1].parts.append(data)
 
 
 def parse(html: str) -> Node:
     builder = _Builder()
     builder.feed(html)
     builder.close()
+    builder.root.settle()
     return builder.root
 
 
-def content_root(root: Node) -> Node:
-    """The article of a page, else its main element, else the whole page; of several the longest."""
-    for tag in ("article", "main"):
-        found, todo = [], [root]
-        while todo:
-            node = todo.pop()
-            if node.tag == tag:
-                found.append(node)
+class Slot:
+    """A node of a wrapper: its children, and on how many pages it held which text."""
+
+    __slots__ = ("tag", "slots", "texts", "fixed")
+
+    def __init__(self, tag: str):
+        self.tag, self.slots, self.texts, self.fixed = tag, [], {}, False
+
+    def add(self, node: Node, matched: dict[int, Slot]) -> None:
+        """Merges a page's node: what has no slot yet gets one, in the page's order."""
+        children = node.children()
+        if not children:
+            self.texts[node.text] = n = self.texts.get(node.text, 0) + 1
+            self.fixed = n > 1 and 2 * n > sum(self.texts.values())
+            return
+        merged, old = [], iter(self.slots)
+        for child in children:
+            slot = matched.get(id(child))
+            if slot is None:
+                slot = Slot(child.tag)
             else:
-                todo += [p for p in node.parts if isinstance(p, Node) and not p.skip]
-        if found:
-            return max(reversed(found), key=lambda n: len(n.text()))
-    return root
+                for other in old:
+                    if other is slot:
+                        break
+                    merged.append(other)
+            merged.append(slot)
+            slot.add(child, matched)
+        self.slots = [*merged, *old]
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest mapping from ``a`` to ``b`` and its pairs of nodes."""
-    if a.tag != b.tag:
-        return 0, []
-    x, y = a.children(), b.children()
-    if not x or not y:
-        return 1, [(a, b)]
+Pairs = list[tuple[Slot, Node]]
+
+
+def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
+    """Simple tree matching of two nodes with the same tag: the weight of the best mapping and its pairs.
+
+    Pairs of nodes count most. Among mappings of equal size, one that finds
+    a text where it stood before is better, and one that puts new text
+    where pages repeat another is worse.
+    """
+    children = node.children()
+    if not children:
+        return 6 if node.text in slot.texts else 3 if slot.fixed else 4, [(slot, node)]
+    if not slot.slots:
+        return 3, [(slot, node)]
+    weight, pairs = match_children(slot.slots, children)
+    return weight + 4, [(slot, node), *pairs]
+
+
+def match_children(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
+    """The best mapping between two lists of children that keeps their order."""
     if max(len(x), len(y)) > WIDE:  # so many are paired in order, since comparing all takes the product of their numbers
-        inner = [match_trees(p, q) for p, q in zip(x, y)]
-        return 1 + sum(n for n, _ in inner), [(a, b), *(pair for _, pairs in inner for pair in pairs)]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    inner = {}
-    for i, p in enumerate(x, 1):
-        for j, q in enumerate(y, 1):
-            inner[i, j] = match_trees(p, q) if p.tag == q.tag else (0, [])
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + inner[i, j][0])
-    pairs, i, j = [(a, b)], len(x), len(y)
+        inner = [match_trees(p, q) for p, q in zip(x, y) if p.tag == q.tag]
+        return sum(n for n, _ in inner), [pair for _, pairs in inner for pair in pairs]
+    return _match_all(x, y)
+
+
+def _match_all(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
+    if not x or not y:
+        return 0, []
+    rows, inner = [[0] * (len(y) + 1)], {}
+    for i, p in enumerate(x):
+        above, row, left = rows[-1], [0], 0
+        tag, texts, other = p.tag, p.texts, 3 if p.fixed else 4
+        for j, q in enumerate(y):
+            if above[j + 1] > left:
+                left = above[j + 1]
+            if q.tag == tag:
+                if q.parts:
+                    inner[i, j] = found = match_trees(p, q)
+                    both = above[j] + found[0]
+                else:
+                    both = above[j] + (6 if q.text in texts else other)
+                if both > left:
+                    left = both
+            row.append(left)
+        rows.append(row)
+    pairs, i, j = [], len(x), len(y)
     while i and j:
-        if best[i][j] == best[i - 1][j - 1] + inner[i, j][0] and inner[i, j][0]:
-            pairs += inner[i, j][1]
-            i, j = i - 1, j - 1
-        elif best[i][j] == best[i - 1][j]:
+        if rows[i][j] == rows[i - 1][j]:
             i -= 1
-        else:
+        elif rows[i][j] == rows[i][j - 1]:
             j -= 1
-    return best[-1][-1] + 1, pairs
+        else:
+            i, j = i - 1, j - 1
+            pairs += inner[i, j][1] if (i, j) in inner else [(x[i], y[j])]
+    return rows[-1][-1], pairs
 
 
-def induce(pages: list[Node]) -> tuple[Node, dict[int, str]] | None:
-    """A wrapper from pages of one template: a model tree, and the text of its constant nodes.
+def different(pages: list[Node]) -> list[Node]:
+    """Pages that share less than half of their words with each other, not counting words that most pages have.
 
-    Copies would make content look constant, so only pages that share less
-    than half of their words with each other count. A node is constant if at
-    least four such pages have it and all agree on its text.
+    Copies of a page would make its content look like template.
+    """
+    words = [{w for leaf in page.leaves() for w in leaf.text.split()} for page in pages]
+    often = Counter(w for own in words for w in own)
+    chosen: list[tuple[Node, set[str]]] = []
+    for page, own in zip(pages, words):
+        own = {w for w in own if 2 * often[w] <= len(pages)}
+        if own and all(2 * len(own & seen) < min(len(own), len(seen)) for _, seen in chosen):
+            chosen.append((page, own))
+    return [page for page, _ in chosen]
+
+
+def places(node: Node, at: tuple[int, int, int] = (0, 0, 0)) -> Iterator[tuple[Node, tuple[int, int, int]]]:
+    """The leaves of a page, each with its place counted from the start, the end and the nearer end of every element around it."""
+    children = node.children()
+    if not children:
+        yield node, at
+    for i, child in enumerate(children):
+        back = i - len(children)
+        yield from places(child, (hash((at[0], i)), hash((at[1], back)), hash((at[2], i if i < -back else back))))
+
+
+def template(pages: list[Node]) -> dict[int, set[int]] | None:
+    """The leaves of every page that belong to the template, or None if too few pages differ in content.
+
+    A text is template where at least four pages of different content, and a
+    quarter of those that have the slot, repeat it. If less than half of the
+    pages do, as with a notice or one of several layouts, it must also keep
+    its place on nine in ten pages that have the text, and a quarter of all
+    pages or eight must have it, since common phrases turn up anywhere in
+    content.
     """
-    models: list[tuple[Node, set[str]]] = []
-    for page in pages:
-        words = set(page.text().split())
-        if words and all(2 * len(words & seen) < min(len(words), len(seen)) for _, seen in models):
-            models.append((page, words))
-            if len(models) == MODELS:
-                break
-    if len(models) < 4:
+    models = different(pages)
+    if len(models) < REPEATS:
         return None
-    first = models[0][0]
-    texts: dict[int, list[str]] = {}
-    for page, _ in models[1:]:
-        for node, other in match_trees(first, page)[1]:
-            texts.setdefault(id(node), [node.text()]).append(other.text())
-    return first, {node: seen[0] for node, seen in texts.items() if len(seen) >= 4 and seen[0] and len(set(seen)) == 1}
+    wrapper = Slot("root")
+    for page in models[:1]:  # the model page: only its nodes get a slot
+        wrapper.add(page, {id(node): slot for slot, node in match_trees(wrapper, page)[1]})
+    found = {id(page): [(id(slot), node) for slot, node in match_trees(wrapper, page)[1] if not node.parts] for page in pages}
+    texts = Counter((slot, node.text) for page in models for slot, node in found[id(page)])
+    slots = Counter(slot for page in models for slot, _ in found[id(page)])
+    having, placed = Counter(), Counter()
+    for page in models:
+        own = [(leaf.text, i, place) for leaf, at in places(page) for i, place in enumerate(at)]
+        having.update({text for text, _, _ in own})
+        placed.update(set(own))
+    steady = {text for (text, _, _), n in placed.items() if n >= REPEATS and n >= 0.9 * having[text]}
+    constant = {
+        (slot, text)
+        for (slot, text), n in texts.items()
+        if n >= max(REPEATS, slots[slot] / 4) and (2 * n >= len(models) or (text in steady and n >= min(2 * REPEATS, len(models) / 4)))
+    }
+    return {page: {id(node) for slot, node in own if (slot, node.text) in constant} for page, own in found.items()}
+
+
+def outermost(node: Node) -> list[Node]:
+    """The articles and main elements with text that stand in no other one."""
+    if node.tag in ("article", "main") and node.size:
+        return [node]
+    return [found for part in node.parts for found in outermost(part)]
+
+
+def longest_article(root: Node) -> Node:
+    root.weigh(set())
+    return max(outermost(root) or [root], key=lambda n: n.size)
 
 
 def extract(pages: list[str | None]) -> list[str]:
-    """The main text of pages of one host: all text of the content slots, blocks joined by one space."""
-    roots = [content_root(parse(html)) if html else None for html in pages]
-    wrapper = induce([r for r in roots if r])
+    """The main text of pages of one host, blocks joined by one space."""
+    roots = [longest_article(parse(html)) if html else None for html in pages]
+    dropped = template([r for r in roots if r])
     out = []
     for root in roots:
         if root is None:
             out.append("")
-        elif wrapper is None or not wrapper[1]:
-            out.append(root.text())
-        else:
-            model, constant = wrapper
-            pairs = match_trees(model, root)[1]
-            out.append(" ".join(root.raw(frozenset(id(b) for a, b in pairs if constant.get(id(a)) == b.text())).split()))
+            continue
+        own = dropped[id(root)] if dropped else set()
+        root.weigh(own)
+        parts = [root] if dropped else outermost(root) or [root]
+        out.append(" ".join(" ".join([p.content(root, own, ADVERT if dropped else NAMED) for p in parts]).split()))
     return out
 
 

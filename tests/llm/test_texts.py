@@ -51,6 +51,18 @@ def test_template_text_is_dropped_and_content_kept(spark):
     assert (texts[50], texts[51], texts[None], texts[52], texts[53]) == ("", "", "a b c", "deep", " ".join(["p"] * 3000))
 
 
+def words(i, n=12):
+    return " ".join(f"w{i}x{j}" for j in range(n))
+
+
+def test_names_do_not_remove_the_element_that_holds_the_content():
+    # Pages made up for the tests; a single page has no wrapper, so names are looked at.
+    assert page_text.extract([f'<div class="site-content no-sidebar"><p>{words(1)}</div><div class=sidebar>Tags</div>']) == [words(1)]
+    assert page_text.extract([f'<article class="post has-comments"><p>{words(1)}</article><div class=comments>{words(2, 40)}</div>']) == [words(1)]
+    many = [f'<div class="site-content no-sidebar"><p>{words(i)}</div><div class=ad>Buy {i}</div>' for i in range(8)]
+    assert page_text.extract(many) == [words(i) for i in range(8)]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(8)
     table = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)

@@ -1,6 +1,6 @@
 """Main text of web pages through wrappers induced from pages of the same host.
 
-Pages of one host are made from the same templates. Their articles are
+Pages of one host are made from the same templates. Their whole trees are
 aligned by simple tree matching, which keeps the order and parents of nodes, and
 compared with a wrapper: a tree with a slot for every node of a model page. Text
 that pages of different content repeat in a slot belongs to the template; all
@@ -333,14 +333,9 @@ def outermost(node: Node) -> list[Node]:
     return [found for part in node.parts for found in outermost(part)]
 
 
-def longest_article(root: Node) -> Node:
-    root.weigh(set())
-    return max(outermost(root) or [root], key=lambda n: n.size)
-
-
 def extract(pages: list[str | None]) -> list[str]:
     """The main text of pages of one host, blocks joined by one space."""
-    roots = [longest_article(parse(html)) if html else None for html in pages]
+    roots = [parse(html) if html else None for html in pages]
     dropped = template([r for r in roots if r])
     out = []
     for root in roots:

@@ -63,6 +63,13 @@ def test_names_do_not_remove_the_element_that_holds_the_content():
     assert page_text.extract(many) == [words(i) for i in range(8)]
 
 
+def test_content_outside_the_longest_article_is_kept():
+    # Pages made up for the tests.
+    split = lambda i: f"<div>Shop</div><p>{words(i)}</p><article>{words(100 + i)}</article><article>{words(200 + i, 20)}</article>"
+    assert page_text.extract([split(i) for i in range(8)]) == [f"{words(i)} {words(100 + i)} {words(200 + i, 20)}" for i in range(8)]
+    assert page_text.extract([split(1)]) == [f"{words(101)} {words(201, 20)}"]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(8)
     table = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)

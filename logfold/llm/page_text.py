@@ -2,7 +2,7 @@
 
 Pages of one host are made from the same templates. Their whole trees are
 aligned by simple tree matching, which keeps the order and parents of nodes, and
-compared with a wrapper: a tree with a slot for every node of a model page. Text
+merged into a wrapper: a tree with a slot for every node that any page has. Text
 that pages of different content repeat in a slot belongs to the template; all
 other text is content, but for elements that are menus, footers or asides by
 their tag and slots named as adverts.
@@ -307,7 +307,7 @@ def template(pages: list[Node]) -> dict[int, set[int]] | None:
     if len(models) < REPEATS:
         return None
     wrapper = Slot("root")
-    for page in models[:1]:  # the model page: only its nodes get a slot
+    for page in models:
         wrapper.add(page, {id(node): slot for slot, node in match_trees(wrapper, page)[1]})
     found = {id(page): [(id(slot), node) for slot, node in match_trees(wrapper, page)[1] if not node.parts] for page in pages}
     texts = Counter((slot, node.text) for page in models for slot, node in found[id(page)])

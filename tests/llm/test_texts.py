@@ -70,6 +70,19 @@ def test_content_outside_the_longest_article_is_kept():
     assert page_text.extract([split(1)]) == [f"{words(101)} {words(201, 20)}"]
 
 
+def test_template_of_some_pages_only_is_found():
+    # Pages made up for the tests: a notice on a third of them, and two layouts.
+    notice = [f"<div>{words(i)}</div>" + "<div>Closed on Monday</div>" * (i % 3 == 2) for i in range(24)]
+    layouts = [f"<p>Our first shop</p><p>{words(i)}</p>" if i % 2 else f"<p>{words(i)}</p><p>Our second shop</p>" for i in range(24)]
+    for pages in (notice, layouts):
+        assert page_text.extract(pages) == [words(i) for i in range(24)]
+    # A phrase that turns up anywhere in the content is no template.
+    texts = [[words(10 * i + j) for j in range(5)] for i in range(24)]
+    for i in range(0, 24, 3):
+        texts[i][i // 3 % 5] = "As they say."
+    assert page_text.extract(["".join(f"<p>{t}</p>" for t in own) for own in texts]) == [" ".join(own) for own in texts]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(8)
     table = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)

@@ -32,7 +32,7 @@ from logfold.llm.common import read_table, written
 #: Pages per slice of a host, and pages of different content that must repeat a text before it is template.
 SLICE, REPEATS = 64, 4
 #: Nesting beyond which elements count as part of the one around them, and children that are compared pairwise.
-DEPTH, WIDE = 150, 400
+DEPTH, WIDE = 150, 64
 
 #: Elements that hold no text of a page.
 NEVER = frozenset("title script style noscript template button select textarea iframe svg canvas object".split())
@@ -229,11 +229,32 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
 
 
 def match_children(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
-    """The best mapping between two lists of children that keeps their order."""
-    if max(len(x), len(y)) > WIDE:  # so many are paired in order, since comparing all takes the product of their numbers
-        inner = [match_trees(p, q) for p, q in zip(x, y) if p.tag == q.tag]
-        return sum(n for n, _ in inner), [pair for _, pairs in inner for pair in pairs]
-    return _match_all(x, y)
+    """The best mapping between two lists of children that keeps their order.
+
+    Equal children at both ends are paired first. Of longer lists, the last
+    children are matched with the last ones and the others stretch by
+    stretch, so time and memory grow with the length and not its square.
+    """
+    same = lambda a, b: a.tag == b.tag and not b.parts and b.text in a.texts
+    first, last, short = 0, 0, min(len(x), len(y))
+    while first < short and same(x[first], y[first]):
+        first += 1
+    while last < short - first and same(x[-1 - last], y[-1 - last]):
+        last += 1
+    weight = 6 * (first + last)
+    pairs = [*zip(x[:first], y[:first]), *zip(x[len(x) - last :], y[len(y) - last :])]
+    x, y = x[first : len(x) - last], y[first : len(y) - last]
+    if max(len(x), len(y)) > 2 * WIDE:
+        ends = max(0, len(x) - WIDE), max(0, len(y) - WIDE)
+        parts = [(x[i : min(i + WIDE, ends[0])], y[i : min(i + WIDE, ends[1])]) for i in range(0, min(ends), WIDE)]
+        parts.append((x[ends[0] :], y[ends[1] :]))
+    else:
+        parts = [(x, y)]
+    for a, b in parts:
+        more, found = _match_all(a, b)
+        weight += more
+        pairs += found
+    return weight, pairs
 
 
 def _match_all(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:

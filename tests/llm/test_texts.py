@@ -83,6 +83,13 @@ def test_template_of_some_pages_only_is_found():
     assert page_text.extract(["".join(f"<p>{t}</p>" for t in own) for own in texts]) == [" ".join(own) for own in texts]
 
 
+def test_template_after_long_articles_is_found():
+    # Pages made up for the tests, with very different numbers of paragraphs.
+    bodies = [[f"w{i}x{j}" for j in range(n)] for i, n in enumerate([900, 5, 450, 1300, 12, 700, 40, 401])]
+    pages = ["<p>Welcome</p>" + "".join(f"<p>{w}</p>" for w in own) + "<p>Write to us</p>" + "<p>Closed on Monday</p>" * (i % 2) for i, own in enumerate(bodies)]
+    assert page_text.extract(pages) == [" ".join(own) for own in bodies]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(8)
     table = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)

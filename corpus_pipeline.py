@@ -19,8 +19,10 @@ from logfold.llm.personal_data import masked, proposals, train
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier scores below 0.7."""
+    """Drops documents that the quality classifier scores below 0.7; without usable labels nothing speaks against any."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
+    if not len(model.labels):
+        return docs
     return docs.filter(score(spark, model, F.col("text")) >= 0.7)
 
 

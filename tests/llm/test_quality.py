@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logfold.llm import neighbour_quality, quality_rules
 
 
@@ -30,6 +31,13 @@ def test_held_out_texts_are_told_apart(spark):
     assert {r[0] for r in odd.select(neighbour_quality.score(spark, none, F.col("text"))).collect()} == {0.5}
 
 
+def test_documents_are_kept_if_no_label_is_usable(spark, tmp_path):
+    docs = corpus(spark, 40)
+    for name, labels in (("empty", docs.limit(0)), ("unlabelled", docs.withColumn("quality", F.lit(None).cast("int")))):
+        labels.select("doc_id", "quality").write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path / name)).count() == 40
+
+
 def test_text_statistics(spark):
     rows = [("a b c a b c",), ("a b c\na b c\n\n \nd",), ("x x x x",), ("",), (None,), ("#1 <b> |",), ("one two",)]
     stats = quality_rules.text_stats(spark.createDataFrame(rows, "text string").coalesce(1), [], "text").collect()

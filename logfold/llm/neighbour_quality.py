@@ -1,8 +1,8 @@
 """A quality classifier by the votes of the most similar labelled texts.
 
-A text becomes a latent-semantic vector: counts of neighbouring character
-kinds and of its degree of repetition are weighted by rarity and projected on
-the main directions found in labelled texts. Every text is compared with every
+A text becomes a latent-semantic vector: counts of its words, of neighbouring
+character kinds and of its degree of repetition are weighted by rarity and
+projected on the main directions found in labelled texts. Every text is compared with every
 labelled vector, in blocks of exact cosine products, and the labels of the
 nearest ones are averaged by similarity.
 """
@@ -10,6 +10,7 @@ nearest ones are averaged by similarity.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ MARKS = b".,;:!?|#$%&*<>=-_/\"'()"
 KINDS = len(MARKS) + 6
 #: Steps into which the degree of repetition is cut.
 STEPS = 12
+#: Groups into which words are hashed.
+WORDS = 1024
 
 
 def _kind_table() -> np.ndarray:
@@ -38,16 +41,18 @@ def _kind_table() -> np.ndarray:
 
 
 def _features(texts: list[bytes | None]) -> np.ndarray:
-    """A row per text: relative counts of pairs of character kinds, and its repetition steps."""
+    """A row per text: relative counts of pairs of character kinds, its repetition steps, and relative counts of words."""
     kinds = _kind_table()
-    out = np.zeros((len(texts), KINDS * KINDS + 2 * STEPS), np.float32)
+    out = np.zeros((len(texts), KINDS * KINDS + 2 * STEPS + WORDS), np.float32)
     for row, text in zip(out, texts):
         if not text:
             continue
         codes = kinds[np.frombuffer(text, np.uint8)]
         pairs = np.bincount(codes[:-1] * KINDS + codes[1:], minlength=KINDS * KINDS)
         row[: KINDS * KINDS] = np.sqrt(pairs / max(1, len(text) - 1))
-        words = text.split()
+        words = text.lower().split()
+        if words:
+            row[-WORDS:] = np.sqrt(np.bincount([crc32(w) % WORDS for w in words], minlength=WORDS) / len(words))
         if len(words) > 3:
             fresh = len(set(zip(words, words[1:], words[2:]))) / (len(words) - 2)
             lines = text.split(b"\n")
@@ -115,12 +120,13 @@ def fit(
     rows = rows.orderBy(key).select("row.*").toPandas()
     if not len(rows):
         return NeighbourModel(np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
-    x = np.stack([np.frombuffer(row, np.float32) for row in rows["features"]]).astype(np.float64)
+    x = np.stack([np.frombuffer(row, np.float32) for row in rows.pop("features")])
     rarity = np.log1p(len(x) / (1 + (x > 0).sum(axis=0)))
-    values, vectors = np.linalg.eigh((x * rarity).T @ (x * rarity))
+    products = sum((part * rarity).T @ (part * rarity) for part in np.array_split(x, 1 + len(x) // 512))
+    values, vectors = np.linalg.eigh(products)
     weights = (rarity[:, None] * vectors[:, np.argsort(-values)[:directions]]).astype(np.float32)
     model = NeighbourModel(weights, np.zeros((0, 1), np.float32), rows["label"].to_numpy(np.float32), neighbours)
-    model.vectors = model.project(x.astype(np.float32))
+    model.vectors = model.project(x)
     return model
 
 

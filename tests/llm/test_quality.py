@@ -31,6 +31,16 @@ def test_held_out_texts_are_told_apart(spark):
     assert {r[0] for r in odd.select(neighbour_quality.score(spark, none, F.col("text"))).collect()} == {0.5}
 
 
+def test_texts_that_differ_in_wording_alone_are_told_apart(spark):
+    # Words made up for the tests: both kinds of text have the same lengths and characters.
+    rng = np.random.default_rng(5)
+    wording = np.array(["".join(rng.choice(list("abcdeilnorst"), 5)) for _ in range(200)]).reshape(2, 100)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(wording[i % 2], 60)), i % 2) for i in range(400)], "doc_id long, text string, quality int")
+    model = neighbour_quality.fit_quality(docs, docs.filter("doc_id % 3 = 0"))
+    scored = docs.select("quality", neighbour_quality.score(spark, model, F.col("text")).alias("score")).collect()
+    assert all((r.score >= 0.7) == (r.quality == 1) for r in scored)
+
+
 def test_documents_are_kept_if_no_label_is_usable(spark, tmp_path):
     docs = corpus(spark, 40)
     for name, labels in (("empty", docs.limit(0)), ("unlabelled", docs.withColumn("quality", F.lit(None).cast("int")))):

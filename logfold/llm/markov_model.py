@@ -26,7 +26,7 @@ from logfold.llm.common import in_share, read_table, written
 
 #: Latent states, frequent words with a class each, classes of word endings, and passes of Baum-Welch.
 STATES, FREQUENT, ENDINGS, PASSES = 8, 1000, 509, 5
-#: Texts are trained on in stretches of so many tokens, many at a time.
+#: Texts are trained on in stretches of so many moves between tokens, many at a time.
 STRETCH = 128
 #: Words with at least this share of all tokens are looked up in each task: at most one million.
 COMMON = 1e-6
@@ -166,14 +166,20 @@ class MarkovModel:
         moves = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
         return MarkovModel(np.full(STATES, 1 / STATES), moves, emits / emits.sum(axis=1, keepdims=True))
 
-    def expected_counts(self, x: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions over stretches ``x`` (rows, longest first; time by column)."""
+    def expected_counts(self, x: np.ndarray, lengths: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions over stretches ``x`` (rows, longest first; time by column).
+
+        Where a row does not begin a text, its first token is the last one of
+        the stretch before: it is in a state as usual within texts, and
+        neither a start nor counted again.
+        """
         steps = x.shape[1]
+        first = np.where(begins[:, None], self.start, np.linalg.matrix_power(self.moves, 256)[0])
         active = [int((lengths > t).sum()) for t in range(steps)]
         alpha, seen, scale = [], [], []
         for t in range(steps):
             e = self.emits.T[x[: active[t], t]]
-            a = e * (self.start if t == 0 else alpha[-1][: active[t]] @ self.moves)
+            a = e * (first if t == 0 else alpha[-1][: active[t]] @ self.moves)
             s = a.sum(axis=1, keepdims=True)
             alpha.append(a / s)
             seen.append(e)
@@ -188,6 +194,7 @@ class MarkovModel:
                 ahead = seen[t] * beta / scale[t]
                 moves += alpha[t - 1][: active[t]].T @ ahead
                 beta = ahead @ self.moves.T
+        gammas[0] = gammas[0] * begins[:, None]
         gamma = np.concatenate(gammas)
         classes = np.concatenate([x[: active[t], t] for t in range(steps)])
         emits = np.stack([np.bincount(classes, gamma[:, k], self.emits.shape[1]) for k in range(STATES)])
@@ -231,19 +238,20 @@ def train(encoded: DataFrame, weights: np.ndarray, passes: int = PASSES) -> Mark
             model = MarkovModel(*shared.value)
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, size))]
 
-            def add(stretches: list[np.ndarray]) -> None:
-                stretches.sort(key=len, reverse=True)
+            def add(held: list[tuple[np.ndarray, bool]]) -> None:
+                held.sort(key=lambda s: len(s[0]), reverse=True)
+                stretches = [s for s, _ in held]
                 lengths = np.array([len(s) for s in stretches])
                 x = np.zeros((len(stretches), lengths[0]), np.int64)
                 x[np.arange(lengths[0]) < lengths[:, None]] = np.concatenate(stretches)
-                for total, more in zip(sums, model.expected_counts(x, lengths)):
+                for total, more in zip(sums, model.expected_counts(x, lengths, np.array([b for _, b in held]))):
                     total += more
 
-            held: list[np.ndarray] = []
+            held: list[tuple[np.ndarray, bool]] = []
             for batch in batches:
                 for row in batch["classes"]:
                     sequence = np.frombuffer(row, "<i2")
-                    held += [sequence[i : i + STRETCH] for i in range(0, len(sequence), STRETCH)]
+                    held += [(sequence[i : i + STRETCH + 1], i == 0) for i in range(0, max(1, len(sequence) - 1), STRETCH)]
                     if len(held) >= 4096:
                         add(held)
                         held = []

@@ -106,6 +106,14 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.allclose(model.log10_likelihood(sequences[:3], np.ones(5)), sums)
 
 
+def test_starts_are_learned_from_the_beginnings_of_texts(spark):
+    # Long texts whose first token occurs nowhere else.
+    rows = [(True, (np.array([0] + [1 + (i + j) % 3 for j in range(1000)] + [4], "<i2").tobytes(),)) for i in range(40)]
+    encoded = spark.createDataFrame(rows, "known boolean, tokens struct<classes binary>")
+    model = markov_model.train(encoded, np.array([1, 333, 333, 334, 1]) / 1002, passes=12)
+    assert model.start @ model.emits[:, 0] > 0.5 * model.emits[:, 0].max()
+
+
 def test_scores_beat_counts_on_held_out_texts(spark):
     rng = np.random.default_rng(9)
     speak = lambda letters: " ".join("".join(rng.choice(list(letters), 2)) for _ in range(60))

@@ -2,9 +2,10 @@
 
 The model walks through latent states; each state prefers some classes of
 words, and a class shares its probability among its words by their counts. The
-most frequent words are classes of their own, all others are classed by their
-ending, so the learned tables stay small while every word of the corpus, and
-one not seen before, has a probability of its own.
+more frequent words, whose number grows with the vocabulary, are classes of
+their own, all others are classed by their ending, so the learned tables stay
+small while every word of the corpus, and one not seen before, has a probability
+of its own.
 
 Training is Baum-Welch: every task runs the forward and backward recursions over
 its texts and returns expected counts, which Spark adds up. Scoring runs the
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from logfold.llm.common import in_share, read_table, written
 
-#: Latent states, frequent words with a class each, classes of word endings, and passes of Baum-Welch.
+#: Latent states, words with a class each at least, classes of word endings, and passes of Baum-Welch.
 STATES, FREQUENT, ENDINGS, PASSES = 8, 1000, 509, 5
+#: Every word with at least this share of all tokens has a class of its own: at most 50,000, which 16 bits can number.
+FREQUENT_SHARE = 2e-5
 #: Texts are trained on in stretches of so many moves between tokens, many at a time.
 STRETCH = 128
 #: Words with at least this share of all tokens are looked up in each task: at most one million.
@@ -87,34 +90,37 @@ class Vocabulary:
     spread: np.ndarray  # per class: its tokens + its distinct words + 1
     tokens: int
     distinct: int
+    frequent: int  # words with a class of their own, whose classes come first
 
     @staticmethod
     def of(counts: DataFrame) -> Vocabulary:
         total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         common = counts.filter((F.col("n") >= max(2, COMMON * total[0])) | (F.col("word") == END)).toPandas()
         common = common.sort_values(["n", "word"], ascending=[False, True])
+        own = (common["word"] != END) & (common["n"] >= max(2, FREQUENT_SHARE * total[0]))
+        frequent = max(FREQUENT, int(own.sum()))
         by_ending = counts.filter(F.col("word") != END).groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-        spread = np.ones(FREQUENT + ENDINGS + 1)
+        spread = np.ones(frequent + ENDINGS + 1)
         for ending, n, words in by_ending:
-            spread[FREQUENT + ending] += n + words
+            spread[frequent + ending] += n + words
         word, n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-        classes = FREQUENT + common["ending"].to_numpy(np.int64)
+        classes = frequent + common["ending"].to_numpy(np.int64)
         classes[word == END] = len(spread) - 1
-        top = np.flatnonzero(word != END)[:FREQUENT]
+        top = np.flatnonzero(word != END)[:frequent]
         np.subtract.at(spread, classes[top], n[top] + 1)
         classes[top] = np.arange(len(top))
         spread[classes[top]] += n[top] + 1
         spread[-1] += n[word == END].sum() + 1
         order = np.argsort(word)
-        return Vocabulary(word[order], n[order], classes[order], spread, int(total[0]), int(total[1]))
+        return Vocabulary(word[order], n[order], classes[order], spread, int(total[0]), int(total[1]), frequent)
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts (0: not a common word) and classes of words."""
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64), FREQUENT + endings
+            return np.zeros(len(hashes), np.int64), self.frequent + endings
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         here = self.words[at] == hashes
-        return np.where(here, self.counts[at], 0), np.where(here, self.classes[at], FREQUENT + endings)
+        return np.where(here, self.counts[at], 0), np.where(here, self.classes[at], self.frequent + endings)
 
 
 def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
@@ -130,13 +136,13 @@ def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(*shared.value)
         end_count = vocabulary.look_up(np.array([END]), np.array([0]))[0][0]
-        last = np.array([len(vocabulary.spread) - 1], "<i2")
+        last = np.array([len(vocabulary.spread) - 1], "<u2")
         for batch in batches:
             texts, out = batch.tolist(), []
             for part in _chunks(texts):
                 lengths, places, hashes, endings = _words(texts[part])
                 counts, classes = vocabulary.look_up(hashes, endings)
-                counts, classes, hashes = counts[places], classes[places].astype("<i2"), hashes[places]
+                counts, classes, hashes = counts[places], classes[places].astype("<u2"), hashes[places]
                 start = 0
                 for n in lengths:
                     own = slice(start, start + n)
@@ -250,7 +256,7 @@ def train(encoded: DataFrame, weights: np.ndarray, passes: int = PASSES) -> Mark
             held: list[tuple[np.ndarray, bool]] = []
             for batch in batches:
                 for row in batch["classes"]:
-                    sequence = np.frombuffer(row, "<i2")
+                    sequence = np.frombuffer(row, "<u2")
                     held += [(sequence[i : i + STRETCH + 1], i == 0) for i in range(0, max(1, len(sequence) - 1), STRETCH)]
                     if len(held) >= 4096:
                         add(held)
@@ -295,7 +301,7 @@ def score(docs: DataFrame, keep: list[str], text: str, known: Column) -> DataFra
     @F.pandas_udf("double")
     def forward(classes: pd.Series) -> pd.Series:
         *tables, spread = shared.value
-        return pd.Series(MarkovModel(*tables).log10_likelihood([np.frombuffer(c, "<i2") for c in classes], spread))
+        return pd.Series(MarkovModel(*tables).log10_likelihood([np.frombuffer(c, "<u2") for c in classes], spread))
 
     rare = encoded.select("row", F.explode(F.arrays_zip("tokens.rare", "tokens.times")).alias("w"))
     rare = rare.select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))

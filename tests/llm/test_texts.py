@@ -114,6 +114,12 @@ def test_starts_are_learned_from_the_beginnings_of_texts(spark):
     assert model.start @ model.emits[:, 0] > 0.5 * model.emits[:, 0].max()
 
 
+def test_words_with_a_class_of_their_own_grow_with_the_vocabulary(spark):
+    counts = spark.range(1, 3001).selectExpr("id AS word", "cast(id % 7 AS int) AS ending", "10L AS n")
+    vocabulary = markov_model.Vocabulary.of(counts)
+    assert len(set(vocabulary.classes)) == 3000 and math.isclose((vocabulary.spread - 1).sum(), 33_001)
+
+
 def test_scores_beat_counts_on_held_out_texts(spark):
     rng = np.random.default_rng(9)
     speak = lambda letters: " ".join("".join(rng.choice(list(letters), 2)) for _ in range(60))

@@ -12,8 +12,8 @@ folds here come in two parts:
 - ``combine`` combines the partial states of one key, in order, into one
   partial state, and ``finish`` turns a partial state into the result.
 
-The same three parts run a fold over a stream: each micro-batch is one
-run, and the key's combined partial state is kept in the state store.
+The same parts run a fold over a stream: each key's combined state is kept
+between micro-batches and stands before the runs of the next one.
 
 Runs are grouped by bucket (an offset range of one partition), so each
 pandas call sees a bounded slice of the log; states are few per key.
@@ -51,58 +51,79 @@ class KeyedFold:
     finish: Callable[[pd.DataFrame, str], pd.DataFrame]
 
 
-def fold_by_key(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    fold: KeyedFold,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """Applies ``fold`` to each key's records in ``order``.
+RUN = ("_run_part", "_run_block")
+"""Columns that give the order of a key's partial states."""
 
-    The first two ``order`` columns are taken as ``(partition, offset)``
-    for bucketing, as in ``running_aggregate``.
-    """
-    key_type = df.schema[key].dataType.simpleString()
-    b0, b1 = "_run_part", "_run_block"
-    runs = df.withColumns({b0: F.col(order[0]), b1: F.expr(f"`{order[1]}` div {int(bucket_width)}")})
-    partial_ddl = f"`{key}` {key_type}, {b0} {df.schema[order[0]].dataType.simpleString()}, {b1} bigint, {fold.partial_schema}"
-    partial_names = [f.name for f in StructType.fromDDL(partial_ddl).fields]
+
+def partial_states(
+    df: DataFrame, key: str, order: list[str], fold: KeyedFold, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Folds every bucket of the log on its own: per key and bucket a partial state, with the ``RUN`` columns."""
+    part_type = df.schema[order[0]].dataType.simpleString()
+    runs = df.withColumns({RUN[0]: F.col(order[0]), RUN[1]: F.expr(f"`{order[1]}` div {int(bucket_width)}")})
+    ddl = f"`{key}` {df.schema[key].dataType.simpleString()}, {RUN[0]} {part_type}, {RUN[1]} bigint, {fold.partial_schema}"
+    names = [f.name for f in StructType.fromDDL(ddl).fields]
 
     def fold_run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values([key, *order], kind="stable")
         out = fold.fold_runs(pdf, key)
-        out[b0] = pdf[b0].iloc[0]
-        out[b1] = pdf[b1].iloc[0]
-        return out[partial_names]
+        for name in RUN:
+            out[name] = pdf[name].iloc[0]
+        return out[names]
 
-    partial = runs.groupBy(b0, b1).applyInPandas(fold_run, partial_ddl)
-    result_ddl = f"`{key}` {key_type}, {fold.result_schema}"
-    result_names = [f.name for f in StructType.fromDDL(result_ddl).fields]
+    return runs.groupBy(*RUN).applyInPandas(fold_run, ddl)
 
-    state_names = [key, *(f.name for f in StructType.fromDDL(fold.partial_schema).fields)]
+
+def combine_states(partial: DataFrame, key: str, fold: KeyedFold) -> DataFrame:
+    """Combines the partial states of each key, in the order of ``RUN``, into one."""
+    ddl = f"`{key}` {partial.schema[key].dataType.simpleString()}, {fold.partial_schema}"
+    names = [f.name for f in StructType.fromDDL(ddl).fields]
 
     def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None  # one combined state: that of the last key seen
         for pdf in batches:
             if pdf.empty:
                 continue
-            pdf = pdf[state_names]
+            pdf = pdf[names]
             if carry is not None:
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             states = fold.combine(pdf, key)
             last = states[key] == pdf[key].iloc[-1]
-            carry = states.loc[last, state_names]
+            carry = states.loc[last, names]
             if not last.all():
-                yield fold.finish(states[~last], key)[result_names]
+                yield states.loc[~last, names]
         if carry is not None:
-            yield fold.finish(carry, key)[result_names]
+            yield carry
+
+    return partial.repartition(key).sortWithinPartitions(key, *RUN).mapInPandas(merge_sorted, ddl)
+
+
+def finish_states(states: DataFrame, key: str, fold: KeyedFold) -> DataFrame:
+    """The results of combined states."""
+    ddl = f"`{key}` {states.schema[key].dataType.simpleString()}, {fold.result_schema}"
+    names = [f.name for f in StructType.fromDDL(ddl).fields]
 
-    return (
-        partial.repartition(key)
-        .sortWithinPartitions(key, b0, b1)
-        .mapInPandas(merge_sorted, result_ddl)
-    )
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if not pdf.empty:
+                yield fold.finish(pdf, key)[names]
+
+    return states.mapInPandas(finish, ddl)
+
+
+def fold_by_key(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    fold: KeyedFold,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Applies ``fold`` to each key's records in ``order``.
+
+    The first two ``order`` columns are taken as ``(partition, offset)``
+    for bucketing, as in ``running_aggregate``.
+    """
+    return finish_states(combine_states(partial_states(df, key, order, fold, bucket_width), key, fold), key, fold)
 
 
 def _lowest_runs(pdf: pd.DataFrame, key: str) -> pd.DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logfold.functions import delivery_id, instant_text, utf8_bytes
-from logfold.operators.fold import LOWEST_BALANCE, fold_by_key
+from logfold.operators.fold import LOWEST_BALANCE, finish_states, fold_by_key
 from logfold.operators.keyed import (
     aggregate_by_key,
     compact_log,
@@ -37,19 +37,9 @@ from logfold.operators.keyed import (
 from logfold.operators.scan import Running, running_aggregate
 from logfold.plans.common import start, topic_configs, topic_setting, txn_log, txn_stream
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
-from logfold.streaming import (
-    SNAPSHOT_EVERY,
-    BatchTableSink,
-    LogReplay,
-    current_table,
-    latest_updates,
-    raise_failures,
-    read_updates,
-    run_to_end,
-    run_together,
-)
+from logfold.streaming import KeyedTable, LogReplay, raise_failures, run_together
 from logfold.streaming.changelog import RunningChangelog
-from logfold.streaming.state import first_copies_stream, fold_stream
+from logfold.streaming.state import FirstCopies, RunningFold
 
 ORDER = ["partition", "offset"]
 
@@ -185,7 +175,6 @@ def stream_balances(
     log: DataFrame,
     out: str,
     crash_after_batch: int | None = None,
-    snapshot_every: int = SNAPSHOT_EVERY,
     as_log: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, str]:
     """Adds what the streaming DataFrame ``log`` has available to the balances, then stops.
@@ -193,15 +182,11 @@ def stream_balances(
     A further call with the same ``out`` continues from its checkpoint. With
     ``crash_after_batch`` the sink fails once after writing that batch; the
     query is then restarted, runs the batch again and overwrites its output.
-    The balance table is snapshotted every ``snapshot_every`` batches. With
-    ``as_log`` each batch's updated rows are also appended as records to
-    the log ``out/log``.
+    With ``as_log`` each batch's updated rows are also appended as records
+    to the log ``out/log``.
     """
     paths = {k: f"{out}/{k}" for k in ("balances", "rejects", "checkpoint", "log")}
-    sink = BatchTableSink(
-        paths["balances"], crash_after_batch=crash_after_batch, key="account", snapshot_every=snapshot_every,
-        as_log=as_log, log=paths["log"],
-    )
+    sink = KeyedTable(paths["balances"], "account", as_log=as_log, log=paths["log"], crash_after_batch=crash_after_batch)
     typed = typed_txns(log)
     main = (
         balances(valid_txns(typed)).writeStream.outputMode("update").foreachBatch(sink), f"{paths['checkpoint']}/balances",
@@ -217,7 +202,7 @@ def stream_balances(
 
 
 def final_balances(spark: SparkSession, path: str) -> DataFrame:
-    return current_table(spark, path, BALANCES, "account")
+    return KeyedTable(path, "account").read(spark, BALANCES)
 
 
 # --- named queries -------------------------------------------------------------
@@ -369,8 +354,9 @@ def bank_balance_batch_updates(spark: SparkSession, data_dir: str, chunks: int =
     """The update rows each micro-batch of the streaming bank balance wrote."""
     out = start(spark, "bank_balance_batch_updates")
     for arrived in LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
-        paths = stream_balances(arrived, out)
-    return read_updates(spark, paths["balances"], BALANCES)
+        paths = stream_balances(arrived, out, as_log=lambda updates: updates)
+    schema = StructType([*BALANCES.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(paths["log"])
 
 
 def bank_balance_exactly_once(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
@@ -406,8 +392,9 @@ def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: in
     """Per-transaction balance updates from a streaming run that continues each account's totals."""
     out = start(spark, "bank_balance_changelog_stream")
     replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-    changelog = RunningChangelog(f"{out}/changelog", "account", ORDER, {"n": "sum", "balance": "sum", "time_ms": "max"})
     ck = f"{out}/checkpoint"
+    totals = {"n": "sum", "balance": "sum", "time_ms": "max"}
+    changelog = RunningChangelog(f"{out}/changelog", f"{ck}/totals", "account", ORDER, totals)
     for src in replay.arrivals():
         typed = typed_txns(src)
         adds = valid_txns(typed).select(
@@ -421,25 +408,13 @@ def bank_balance_changelog_stream(spark: SparkSession, data_dir: str, chunks: in
     return spark.read.parquet(changelog.changes.path).drop("batch_id")
 
 
-def _stream_to_end(spark: SparkSession, out: str, replay: LogReplay, build, mode: str, key: str | None):
-    ck = f"{out}/checkpoint"
-    schema = None
-    for i in range(replay.chunks):
-        replay.land(i)
-        rows = build(replay.stream(spark))
-        schema = rows.schema
-        if mode == "update":
-            sink = BatchTableSink(f"{out}/rows", key=key, snapshot_every=SNAPSHOT_EVERY if key else None)
-            writer = rows.writeStream.outputMode("update").foreachBatch(sink)
-        else:
-            writer = rows.writeStream.format("parquet").option("path", f"{out}/rows")
-        q = run_to_end(writer, ck)
-        if q.exception():
-            raise RuntimeError(str(q.exception()))
-    if mode == "update" and key:
-        return current_table(spark, f"{out}/rows", schema, key)
-    rows = spark.read.parquet(f"{out}/rows")
-    return latest_updates(rows, key) if key else rows
+def _stream_table(spark: SparkSession, out: str, replay: LogReplay, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table of a streaming aggregate per ``key`` once all of ``replay`` has arrived."""
+    table = KeyedTable(f"{out}/rows", "key")
+    for src in replay.arrivals():
+        rows = build(src)
+        raise_failures(run_together([(rows.writeStream.outputMode("update").foreachBatch(table), f"{out}/checkpoint")]))
+    return table.read(spark, rows.schema)
 
 
 def count_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
@@ -450,7 +425,7 @@ def count_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
     def build(src: DataFrame) -> DataFrame:
         return count_by_key(src.select(F.make_valid_utf8(F.col("key").cast("string")).alias("key"), "value"))
 
-    return _stream_to_end(spark, out, replay, build, "update", "key").select("key", "n")
+    return _stream_table(spark, out, replay, build).select("key", "n")
 
 
 def latest_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
@@ -462,58 +437,46 @@ def latest_by_key_stream(spark: SparkSession, data_dir: str, chunks: int = 3) ->
         newest = F.max_by(F.struct("value", "partition", "offset", "timestamp"), F.struct("partition", "offset"))
         return src.filter(F.col("key").isNotNull()).groupBy("key").agg(newest.alias("r")).select("key", "r.*")
 
-    table = _stream_to_end(spark, out, replay, build, "update", "key")
+    table = _stream_table(spark, out, replay, build)
     return table.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
 
 
 def lowest_balances_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Lowest running balance and final balance per account, kept by a streaming run.
 
-    The ordered fold of ``lowest_balances`` runs per micro-batch; each
-    account's partial state (balance so far, lowest so far) lives in the
-    state store, and every batch's updated rows go to an exactly-once table.
+    Each micro-batch continues the ordered fold of ``lowest_balances`` from
+    the accounts' partial states (balance so far, lowest so far).
     """
     out = start(spark, "fold_by_key_stream")
-    replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
-
-    def build(src: DataFrame) -> DataFrame:
-        return fold_stream(valid_txns(typed_txns(src)), "account", ORDER, LOWEST_BALANCE)
-
-    return _stream_to_end(spark, out, replay, build, "update", "account").select(
-        "account", "lowest_balance", "final_balance"
-    )
+    states = KeyedTable(f"{out}/checkpoint/states", "account")
+    fold = RunningFold(states, ORDER, LOWEST_BALANCE)
+    for src in LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
+        valid = valid_txns(typed_txns(src)).select("account", *ORDER, "amount")
+        raise_failures(run_together([(valid.writeStream.foreachBatch(fold), f"{out}/checkpoint/fold")]))
+    schema = StructType([StructField("account", StringType()), *StructType.fromDDL(LOWEST_BALANCE.partial_schema).fields])
+    return finish_states(states.read(spark, schema), "account", LOWEST_BALANCE)
 
 
 def dedupe_deliveries_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Streaming de-duplication by delivery id with no time bound.
 
-    Records with an id go through a stateful first-copy aggregate whose
-    per-batch updates land in an exactly-once table; records without an id
-    are appended as they are. The kept records are the newest update per
-    id plus every record without an id.
+    Of records with an id the first copies land in an exactly-once table;
+    between batches only ids and positions are remembered. Records without
+    an id are appended as they are.
     """
     out = start(spark, "dedupe_deliveries_stream")
     replay = LogReplay(txn_log(spark, data_dir), f"{out}/landing", chunks)
     ck = f"{out}/checkpoint"
     cols = ["key", "value", "partition", "offset", "timestamp", "delivery_id"]
-    for i in range(chunks):
-        replay.land(i)
-        recs = with_delivery_ids(replay.stream(spark)).select(*cols)
+    copies = FirstCopies(KeyedTable(f"{ck}/seen", "delivery_id"), KeyedTable(f"{out}/first", "delivery_id"))
+    for src in replay.arrivals():
+        recs = with_delivery_ids(src).select(*cols)
+        with_id, without_id = recs.filter("delivery_id IS NOT NULL"), recs.filter("delivery_id IS NULL")
         raise_failures(run_together([
-            (
-                first_copies_stream(recs).writeStream.outputMode("update").foreachBatch(
-                    BatchTableSink(f"{out}/first", key="delivery_id", snapshot_every=SNAPSHOT_EVERY)
-                ),
-                f"{ck}/first",
-            ),
-            (
-                recs.filter(F.col("delivery_id").isNull()).writeStream.format("parquet").option("path", f"{out}/no-id"),
-                f"{ck}/no-id",
-            ),
+            (with_id.writeStream.foreachBatch(copies), f"{ck}/first"),
+            (without_id.writeStream.format("parquet").option("path", f"{out}/no-id"), f"{ck}/no-id"),
         ]))
-    schema = txn_log(spark, data_dir).withColumn("delivery_id", F.lit(None).cast("string")).select(*cols).schema
-    first = current_table(spark, f"{out}/first", schema, "delivery_id").select(*cols)
-    return first.unionByName(spark.read.schema(schema).parquet(f"{out}/no-id"))
+    return copies.first.read(spark, recs.schema).unionByName(spark.read.schema(recs.schema).parquet(f"{out}/no-id"))
 
 
 # Newest record per non-null key of the transaction log, deletes applied.

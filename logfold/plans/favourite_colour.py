@@ -34,8 +34,8 @@ from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct_by
 from logfold.plans.common import choice_log, choice_stream, start
 from logfold.sources import assign_log_positions, read_log_table, write_log
-from logfold.streaming import SNAPSHOT_EVERY, BatchTableSink, LogReplay, current_table, raise_failures, run_together
-from logfold.streaming.changelog import RegroupChangelog, RunningChangelog
+from logfold.streaming import KeyedTable, LogReplay, raise_failures, run_together
+from logfold.streaming.changelog import RegroupChangelog, RunningChangelog, RunningTotals, kept
 
 ORDER = ("partition", "offset")
 
@@ -168,56 +168,49 @@ class ColourTables:
     """``foreachBatch`` function that keeps the user table and the colour counts current.
 
     A batch is reduced to the newest position per (user, colour), so a user
-    with most of its records costs one row per colour and task. Users whose
-    colour is newer than the stored one are moved, and each colour named
-    or left gets its new count. Everything derives from the tables as they
-    stood after the batch before, so a batch that runs again gives the same.
+    with most of its records costs one row per colour and task. Of the stored
+    users only the buckets that the batch's users fall in are read. Users
+    whose colour is newer than the stored one are moved, and each colour
+    named or left gets its new count. Everything derives from the tables as
+    they stood after the batch before, so a batch that runs again gives the same.
     """
 
-    def __init__(self, named: BatchTableSink, users: BatchTableSink, counts: BatchTableSink) -> None:
-        self.named, self.users, self.counts = named, users, counts
+    def __init__(self, users: KeyedTable, counts: KeyedTable) -> None:
+        self.users, self.counts = users, RunningTotals(counts, {"n": "sum"})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-
-        def before(sink: BatchTableSink, schema: StructType) -> DataFrame:
-            return current_table(spark, sink.path, schema, sink.key, batch_id - 1) if batch_id else spark.createDataFrame([], schema)
-
-        pairs = user_colour_pairs(batch)
-        self.named(pairs, batch_id)
-        pairs = self.named.written(pairs, batch_id)
-        stored = before(self.users, USERS).select("user", F.col("colour").alias("previous"), F.col("pos").alias("stored"))
-        newest = pairs.groupBy("user").agg(F.max_by("colour", "pos").alias("colour"), F.max("pos").alias("pos"))
-        moved = newest.join(stored, "user", "left").filter("stored IS NULL OR pos > stored").select(*USERS.names)
-        self.users(moved, batch_id)
-        moved = self.users.written(moved, batch_id)
-        rows = F.array(
-            F.struct("colour", F.lit(1).alias("delta")), F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("delta"))
-        )
-        deltas = moved.select(F.inline(rows)).filter("colour IS NOT NULL").unionByName(pairs.select("colour", F.lit(0).alias("delta")))
-        changed = count_table_groups(deltas, "colour", "change").join(before(self.counts, COUNTS), "colour", "left")
-        self.counts(changed.select("colour", (F.coalesce("n", F.lit(0)) + F.col("change")).alias("n")), batch_id)
+        with kept(user_colour_pairs(batch)) as pairs:
+            newest = pairs.groupBy("user").agg(F.max_by("colour", "pos").alias("colour"), F.max("pos").alias("pos"))
+            stored = self.users.read(spark, USERS, batch_id - 1, keys=pairs)
+            stored = stored.select("user", F.col("colour").alias("previous"), F.col("pos").alias("stored"))
+            moved = newest.join(stored, "user", "left").filter("stored IS NULL OR pos > stored").select(*USERS.names)
+            moved = self.users.update(moved, batch_id)
+            rows = F.array(
+                F.struct("colour", F.lit(1).alias("delta")), F.struct(F.col("previous").alias("colour"), F.lit(-1).alias("delta"))
+            )
+            deltas = moved.select(F.inline(rows)).filter("colour IS NOT NULL").unionByName(pairs.select("colour", F.lit(0).alias("delta")))
+            self.counts(count_table_groups(deltas, "colour"), batch_id)
 
 
 def stream_colour_counts(
     log: DataFrame,
     out: str,
-    snapshot_every: int = SNAPSHOT_EVERY,
     users_as_log: Callable[[DataFrame], DataFrame] | None = None,
     counts_as_log: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, str]:
     """Follows the streaming DataFrame ``log`` to what is available now, then stops.
 
     A further call with the same ``out`` continues where the last one ended.
-    Both tables are snapshotted every ``snapshot_every`` batches. With
+    Both tables are the job's state too and lie with its checkpoint. With
     ``users_as_log`` and ``counts_as_log`` each batch's updated rows are also
     appended as records to ``out/users-log`` and ``out/counts-log``.
     """
-    paths = {k: f"{out}/{k}" for k in ("users", "counts", "rejects", "checkpoint", "users-log", "counts-log")}
+    paths = {k: f"{out}/{k}" for k in ("rejects", "checkpoint", "users-log", "counts-log")}
+    paths |= {k: f"{out}/checkpoint/tables/{k}" for k in ("users", "counts")}
     tables = ColourTables(
-        BatchTableSink(f"{paths['checkpoint']}/named"),
-        BatchTableSink(paths["users"], key="user", snapshot_every=snapshot_every, as_log=users_as_log, log=paths["users-log"]),
-        BatchTableSink(paths["counts"], key="colour", snapshot_every=snapshot_every, as_log=counts_as_log, log=paths["counts-log"]),
+        KeyedTable(paths["users"], "user", as_log=users_as_log, log=paths["users-log"]),
+        KeyedTable(paths["counts"], "colour", as_log=counts_as_log, log=paths["counts-log"]),
     )
     raise_failures(run_together([
         (valid_choices(log).writeStream.foreachBatch(tables), f"{paths['checkpoint']}/counts"),
@@ -227,7 +220,7 @@ def stream_colour_counts(
 
 
 def final_counts(spark: SparkSession, path: str) -> DataFrame:
-    return current_table(spark, path, COUNTS, "colour")
+    return KeyedTable(path, "colour").read(spark, COUNTS)
 
 
 # --- named queries -------------------------------------------------------------
@@ -338,7 +331,7 @@ def favourite_colour_resume(spark: SparkSession, data_dir: str, chunks: int = 2)
 
 def _stream_moves(spark: SparkSession, data_dir: str, out: str, chunks: int, counts: RunningChangelog | None = None) -> RegroupChangelog:
     """Streams the choices to their end; ``counts`` also gets every move between colours."""
-    moves = RegroupChangelog(f"{out}/moves", "user", "colour", list(ORDER), then=counts)
+    moves = RegroupChangelog(f"{out}/moves", f"{out}/checkpoint/users", "user", "colour", list(ORDER), then=counts)
     for src in LogReplay(choice_log(spark, data_dir), f"{out}/landing", chunks).arrivals():
         raise_failures(run_together([
             (valid_choices(src).writeStream.foreachBatch(moves), f"{out}/checkpoint/moves"),
@@ -350,7 +343,7 @@ def _stream_moves(spark: SparkSession, data_dir: str, out: str, chunks: int, cou
 def favourite_colour_changelog_stream(spark: SparkSession, data_dir: str, chunks: int = 3) -> DataFrame:
     """Per-record colour count updates from a streaming run."""
     out = start(spark, "favourite_colour_changelog_stream")
-    counts = RunningChangelog(f"{out}/counts", "colour", [*ORDER, "step"], {"delta": "sum"})
+    counts = RunningChangelog(f"{out}/counts", f"{out}/checkpoint/totals", "colour", [*ORDER, "step"], {"delta": "sum"})
     _stream_moves(spark, data_dir, out, chunks, counts)
     return spark.read.parquet(counts.changes.path).select("offset", "step", "colour", F.col("delta").cast("bigint").alias("n"))
 

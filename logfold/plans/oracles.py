@@ -59,6 +59,7 @@ ORACLES = {
     "word_count_stream": WORD_COUNT_SQL,
     "word_count_resume": WORD_COUNT_SQL,
     "word_count_restore": WORD_COUNT_SQL,
+    "word_count_stop_resume": WORD_COUNT_SQL,
     "word_count_state": WORD_COUNT_SQL,
     "read_results_counts": WORD_COUNT_SQL,
     "word_count_changelog": WORD_COUNT_CHANGELOG_SQL,

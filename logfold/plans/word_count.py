@@ -15,30 +15,25 @@ no task holds all occurrences of a common word.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logfold.functions import decode_utf8, long_to_be8, lower_text, tokens, utf8_bytes
-from logfold.operators.records import flat_map_values, map_values, split_rejects
+from logfold.operators.records import BadRecordError, flat_map_values, map_values, split_rejects
 from logfold.operators.scan import Running, running_aggregate
 from logfold.operators.sketches import approx_distinct, heavy_hitters
 from logfold.plans.common import start, text_log, text_stream, topic_configs, topic_setting
 from logfold.sources import assign_log_positions, read_count_log, read_log, read_log_table, write_log
-from logfold.streaming import (
-    SNAPSHOT_EVERY,
-    BatchTableSink,
-    LogReplay,
-    current_table,
-    discard,
-    latest_updates,
-    raise_failures,
-    read_updates,
-    run_together,
-)
-from logfold.streaming.changelog import RunningChangelog
+from logfold.streaming import SEED, KeyedTable, LogReplay, discard, raise_failures, run_together
+from logfold.streaming.changelog import RunningChangelog, RunningTotals
+from logfold.streaming.stopping import stream_or_stop
+
+logger = logging.getLogger(__name__)
 
 ORDER = ["partition", "offset", "pos"]
 
@@ -120,21 +115,15 @@ def word_count_job(log: DataFrame, out: str, changelog: bool = False) -> dict[st
 
 # --- streaming ---------------------------------------------------------------
 
-def stream_word_counts(
-    log: DataFrame,
-    out: str,
-    snapshot_every: int = SNAPSHOT_EVERY,
-    as_log: Callable[[DataFrame], DataFrame] | None = None,
-) -> dict[str, str]:
+def stream_word_counts(log: DataFrame, out: str, as_log: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, str]:
     """Counts what the streaming DataFrame ``log`` has available, then stops.
 
     A further call with the same ``out`` continues from its checkpoint. Each
-    micro-batch's updated counts go to an exactly-once table sink,
-    snapshotted every ``snapshot_every`` batches, and, turned into records by
-    ``as_log``, to the log ``out/log``; rejects go to a file sink.
+    micro-batch's updated counts go to an exactly-once table and, turned into
+    records by ``as_log``, to the log ``out/log``; rejects go to a file sink.
     """
     paths = {k: f"{out}/{k}" for k in ("counts", "rejects", "checkpoint", "log")}
-    sink = BatchTableSink(paths["counts"], key="word", snapshot_every=snapshot_every, as_log=as_log, log=paths["log"])
+    sink = KeyedTable(paths["counts"], "word", as_log=as_log, log=paths["log"])
     raise_failures(run_together([
         (count_words(word_tokens(log)).writeStream.outputMode("update").foreachBatch(sink), f"{paths['checkpoint']}/counts"),
         (line_rejects(log).writeStream.format("parquet").option("path", paths["rejects"]), f"{paths['checkpoint']}/rejects"),
@@ -142,8 +131,18 @@ def stream_word_counts(
     return paths
 
 
+def running_counts(path: str) -> RunningTotals:
+    """Counts of streamed words kept in the table ``path``, which may start from counts made elsewhere."""
+    return RunningTotals(KeyedTable(path, "word"), {"n": "sum"})
+
+
+def counted_once(log: DataFrame) -> DataFrame:
+    """The words of a log, each as a count of one."""
+    return word_tokens(log).select("word", F.lit(1).cast("long").alias("n"))
+
+
 def final_counts(spark: SparkSession, path: str) -> DataFrame:
-    return current_table(spark, path, count_words_schema(), "word")
+    return KeyedTable(path, "word").read(spark, count_words_schema())
 
 
 def count_words_schema() -> StructType:
@@ -257,8 +256,8 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
     """Per-occurrence word count updates from a streaming run."""
     out = start(spark, "word_count_changelog_stream")
     replay = LogReplay(text_log(spark, data_dir), f"{out}/landing", chunks)
-    changelog = RunningChangelog(f"{out}/changelog", "word", ORDER, {"n": "sum"})
     ck = f"{out}/checkpoint"
+    changelog = RunningChangelog(f"{out}/changelog", f"{ck}/totals", "word", ORDER, {"n": "sum"})
     for i in range(chunks):
         replay.land(i)
         src = replay.stream(spark)
@@ -276,23 +275,48 @@ def word_count_changelog_stream(spark: SparkSession, data_dir: str, chunks: int
 def word_count_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts carry on after the running state is lost and rebuilt from the saved changelog.
 
-    Run 1 streams each partition's records below its median offset; its
-    updates (word, n) are the changelog. Its checkpoint, which holds the
-    state, is deleted. The newest n per word of the changelog is the restored
-    state, to which run 2 adds the remaining records.
+    Run 1 streams each partition's records below its median offset and
+    publishes every update (word, n) to a changelog. Its checkpoint, which
+    holds the state, is deleted. The newest n per word of the changelog
+    becomes the state that run 2 starts from; run 3 resumes it.
     """
     out = start(spark, "word_count_restore")
     log = text_log(spark, data_dir)
-    earlier, later = (LogReplay(log, f"{out}/{name}", 2) for name in ("earlier", "later"))
+    earlier, later = (LogReplay(log, f"{out}/{name}", chunks) for name, chunks in (("earlier", 2), ("later", 4)))
     earlier.land(0)
-    first = stream_word_counts(earlier.stream(spark), f"{out}/run1")
+    first = stream_word_counts(earlier.stream(spark), f"{out}/first", as_log=lambda counts: counts)
     discard(spark, first["checkpoint"])
-    latest_updates(read_updates(spark, first["counts"], count_words_schema()), "word").write.parquet(f"{out}/restored")
-    later.land(1)
-    second = stream_word_counts(later.stream(spark), f"{out}/run2")
-    total = spark.read.parquet(f"{out}/restored").unionByName(final_counts(spark, second["counts"]))
-    total.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/counts")
+    restored = f"{out}/checkpoint/counts"
+    restore_counts(spark.read.parquet(first["log"]), restored)
+    for chunk in (2, 3):
+        later.land(chunk)
+        follow_restored(later.stream(spark), restored, f"{out}/checkpoint/words")
+    return final_counts(spark, restored)
+
+
+def restore_counts(changelog: DataFrame, path: str) -> None:
+    """Makes the newest count per word of a changelog (word, n, offset) the state of ``running_counts(path)``."""
+    newest = changelog.groupBy("word").agg(F.max_by("n", "offset").alias("n"))
+    KeyedTable(path, "word")(newest, SEED)
+
+
+def follow_restored(log: DataFrame, path: str, checkpoint: str) -> None:
+    """Adds what the streaming DataFrame ``log`` has available to restored counts, then stops."""
+    raise_failures(run_together([(counted_once(log).writeStream.foreachBatch(running_counts(path)), checkpoint)]))
+
+
+def word_count_stop_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A streaming word count that stops at the first bad record and goes on once all bad ones may be passed over."""
+    out = start(spark, "word_count_stop_resume")
+    counts = running_counts(f"{out}/checkpoint/counts")
+    update = lambda batch, batch_id: counts(counted_once(batch), batch_id)
+    run = partial(stream_or_stop, text_stream(spark, data_dir), update, line_rejects, f"{out}/checkpoint/lines")
+    try:
+        run()
+    except BadRecordError as stopped:
+        logger.warning("word count stopped at %s", stopped)
+        run(skip=line_rejects(text_log(spark, data_dir)))
+    return final_counts(spark, counts.table.path)
 
 
 # Text records with a null value.

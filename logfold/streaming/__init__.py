@@ -2,23 +2,25 @@
 
 - ``replay``: lands a log table into a folder chunk by chunk, as records
   arrive on a topic, and runs a query to the end of what has arrived.
-- ``sinks``: an exactly-once table sink for update-mode aggregates.
-- ``state``: stateful operators on Spark's state store (per-record
-  changelogs, retractions, delivery de-duplication).
+- ``sinks``: exactly-once output that grows with the input.
+- ``tables``: exactly-once tables of one row per key, in buckets that a batch
+  can read and update without the rest.
+- ``changelog`` and ``state``: what jobs keep in such tables between batches
+  (running totals, each key's group, ordered folds, seen deliveries).
+- ``stopping``: streams that stop at a bad record and go on after its repair.
 """
 
 from logfold.streaming.replay import LogReplay, raise_failures, run_to_end, run_together
-from logfold.streaming.sinks import SNAPSHOT_EVERY, BatchTableSink, current_table, discard, latest_updates, read_updates
+from logfold.streaming.sinks import BatchSink, discard
+from logfold.streaming.tables import SEED, KeyedTable
 
 __all__ = [
-    "SNAPSHOT_EVERY",
-    "BatchTableSink",
+    "SEED",
+    "BatchSink",
+    "KeyedTable",
     "LogReplay",
-    "current_table",
     "discard",
-    "latest_updates",
     "raise_failures",
-    "read_updates",
     "run_to_end",
     "run_together",
 ]

@@ -1,70 +1,27 @@
-"""An exactly-once table sink for streaming updates.
+"""Exactly-once output of streaming batches.
 
 A micro-batch is committed only after its sink write returns. If the job
 dies between the write and the commit, the restarted query runs the same
-batch again, with the same input. The sink therefore writes each batch to
-its own folder ``batch_id=N`` and overwrites it: a replayed batch replaces
-its earlier output and never adds to it. Readers take, per key, the row of
-the newest batch.
-
-A long-running job writes many batch folders, and a reader of the current
-table would have to read all of them. A keyed sink therefore also writes a
-snapshot of the current table every ``snapshot_every`` batches, to
-``_snapshots/upto=N`` (a hidden folder, so it is not read as updates).
-``current_table`` starts from the newest complete snapshot and reads only
-the batch folders after it. A replayed batch rewrites its snapshot too.
+batch again, with the same input. Each batch is therefore written to its own
+folder ``batch_id=N``, which a repeated batch overwrites: it replaces its
+earlier output and never adds to it. This suits output that grows with the
+input, such as changelogs; ``tables`` holds the sink for keyed tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
 
-SNAPSHOTS = "_snapshots"
-# Batches between snapshots of a keyed table: a reader re-reads at most this
-# many batches of updates on top of the newest snapshot.
-SNAPSHOT_EVERY = 32
 
+class BatchSink:
+    """``foreachBatch`` function that adds each batch's rows to the table ``path`` once."""
 
-class BatchTableSink:
-    """``foreachBatch`` function writing each batch's updates idempotently.
-
-    ``crash_after_batch`` makes the run fail once, right after writing
-    that batch and before it is committed: a recovery drill that shows the
-    restarted query replaces the batch output. ``as_log`` turns a batch's
-    updated rows into keyed records, which are appended to the log ``log``.
-    """
-
-    def __init__(self, path: str, crash_after_batch: int | None = None,
-                 key: str | None = None, snapshot_every: int | None = None,
-                 as_log: Callable[[DataFrame], DataFrame] | None = None, log: str | None = None) -> None:
-        if snapshot_every is not None and key is None:
-            raise ValueError("a snapshot needs the table's key")
+    def __init__(self, path: str) -> None:
         self.path = path
-        self.crash_after_batch = crash_after_batch
-        self.as_log = as_log
-        self.log = log
-        self.key = key
-        self.snapshot_every = snapshot_every
-        self.crashed = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        if self.as_log:
-            append_updates(self.as_log(self.written(batch, batch_id)), self.log, batch_id)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            spark = batch.sparkSession
-            # Built from an earlier snapshot only: a replayed batch rewrites its own.
-            earlier = [b for b in snapshot_batches(spark, self.path) if b < batch_id]
-            table = _table_since(spark, self.path, batch.schema, self.key, earlier[-1] if earlier else None, batch_id)
-            table.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOTS}/upto={batch_id}")
-        if self.crash_after_batch == batch_id and not self.crashed:
-            self.crashed = True
-            raise RuntimeError(f"injected failure after writing batch {batch_id}")
 
     def written(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What this sink wrote for a batch; reading it does not run the batch again."""
@@ -87,58 +44,3 @@ def discard(spark: SparkSession, folder: str) -> None:
     """Deletes a folder that the calling job made in the same run."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def read_updates(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All update rows written by a ``BatchTableSink``, with their ``batch_id``."""
-    full = StructType(schema.fields + [StructField("batch_id", LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
-def latest_updates(updates: DataFrame, key: str) -> DataFrame:
-    """The table as it stands after the last batch: newest update per key."""
-    cols = [c for c in updates.columns if c != "batch_id"]
-    return (
-        updates.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
-        .select("_r.*")
-    )
-
-
-def snapshot_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the complete snapshots under a sink's folder, ascending."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(f"{path}/{SNAPSHOTS}")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    ids = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(hadoop.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("upto="):]))
-    return sorted(ids)
-
-
-def current_table(spark: SparkSession, path: str, schema: StructType, key: str, upto: int | None = None) -> DataFrame:
-    """The table after batch ``upto`` (default: the newest), newest row per key.
-
-    Reads the newest complete snapshot taken at or before ``upto`` and the
-    batch folders after it; without a snapshot, every batch folder.
-    """
-    taken = [b for b in snapshot_batches(spark, path) if upto is None or b <= upto]
-    return _table_since(spark, path, schema, key, taken[-1] if taken else None, upto)
-
-
-def _table_since(
-    spark: SparkSession, path: str, schema: StructType, key: str, snapshot: int | None, upto: int | None
-) -> DataFrame:
-    updates = read_updates(spark, path, schema)
-    if upto is not None:
-        updates = updates.filter(F.col("batch_id") <= upto)
-    if snapshot is not None:
-        base = spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/upto={snapshot}")
-        updates = base.withColumn("batch_id", F.lit(snapshot).cast("bigint")).unionByName(
-            updates.filter(F.col("batch_id") > snapshot)
-        )
-    return latest_updates(updates, key).select(*schema.fieldNames())

@@ -1,87 +1,69 @@
-"""Stateful streaming operators kept in Spark's state store.
+"""What streams remember between batches beyond totals: ordered folds and seen deliveries.
 
-State lives under the query's checkpoint and survives restarts: the first
-copy per delivery id in a built-in aggregate, and the partial result of an
-ordered user fold in ``applyInPandasWithState``.
+Both keep it in keyed tables, of which a batch reads only the buckets that
+its keys fall in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from logfold.operators.fold import KeyedFold
+from logfold.operators.fold import RUN, KeyedFold, combine_states, partial_states
+from logfold.operators.scan import DEFAULT_BUCKET_WIDTH
+from logfold.streaming.changelog import kept
+from logfold.streaming.tables import KeyedTable
+
 
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
+class RunningFold:
+    """``foreachBatch`` function that continues an ordered fold per key.
 
+    A batch is folded bucket by bucket, so a key that holds most of it is
+    spread over many tasks; only the partial states are brought together,
+    behind the state that ``table`` holds of their key.
+    ``finish_states(table.read(...))`` gives the results.
+    """
 
-def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    first = next(batches, None)
-    rest = list(batches)
-    if first is None:
-        return pd.DataFrame()
-    return pd.concat([first, *rest], ignore_index=True) if rest else first
+    def __init__(self, table: KeyedTable, order: list[str], fold: KeyedFold, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
+        self.table, self.order, self.fold, self.bucket_width = table, order, fold, bucket_width
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        key = self.table.key
+        with kept(partial_states(batch, key, self.order, self.fold, self.bucket_width)) as partial:
+            schema = StructType([f for f in partial.schema if f.name not in RUN])
+            stored = self.table.read(batch.sparkSession, schema, batch_id - 1, keys=partial)
+            stored = stored.select("*", *[F.lit(-1).cast(partial.schema[c].dataType).alias(c) for c in RUN])
+            self.table(combine_states(partial.unionByName(stored), key, self.fold), batch_id)
 
-# --- de-duplication by delivery id -----------------------------------------
 
-def first_copies_stream(records: DataFrame, delivery_id: str = "delivery_id",
-                        order: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
-    """Streaming first copy per delivery id, with no time bound.
+class FirstCopies:
+    """``foreachBatch`` function that keeps the first copy of every delivery, however late others arrive.
 
-    A built-in aggregate keeps, per id, the copy lowest in ``order`` as
-    state, so a resend is caught however late it arrives and a copy that
-    arrives in the same batch as the first one is resolved exactly. Run it
-    in update mode; the newest update per id is the kept record. Records
-    without an id are not part of this stream (they are all kept).
+    ``seen`` remembers of each delivery id only where its first copy stands
+    (``order``); the record itself goes to the output table ``first``. If a
+    copy with a lower position arrives later, it takes the other's place.
     """
-    cols = [c for c in records.columns]
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return (
-        records.filter(F.col(delivery_id).isNotNull())
-        .groupBy(delivery_id)
-        .agg(first.alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-    )
 
+    def __init__(self, seen: KeyedTable, first: KeyedTable, order: tuple[str, ...] = ("offset", "partition")) -> None:
+        self.seen, self.first, self.order = seen, first, order
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        key = self.seen.key
+        position = F.struct(*self.order)
+        with kept(batch.groupBy(key).agg(F.min(position).alias("position"))) as new:
+            stored = self.seen.read(batch.sparkSession, new.schema, batch_id - 1, keys=new).withColumnRenamed("position", "before")
+            better = new.join(stored, key, "left").filter("before IS NULL OR position < before").drop("before")
+            places = self.seen.update(better, batch_id)
+        here = batch.withColumn("position", position).join(places, [key, "position"], "left_semi")
+        self.first(here.select(*batch.columns), batch_id)
 
-# --- ordered user folds --------------------------------------------------------
 
-def fold_stream(df: DataFrame, key: str, order: list[str], fold: KeyedFold) -> DataFrame:
-    """Streaming ``fold_by_key``: the key's partial state is kept as state.
+def first_copies_within(records: DataFrame, delivery_id: str, time: str, delay: str) -> DataFrame:
+    """Streaming first copy per delivery id that forgets ids after a time.
 
-    Each micro-batch's records of a key are one run: they are folded in
-    ``order``, combined after the stored partial state, and the key's
-    result after the batch is emitted.
+    What is remembered is bounded: a resend is dropped if its ``time`` is
+    within ``delay`` of the first copy's, and may count again after that. Of
+    copies in one batch any may stay.
     """
-    key_type = df.schema[key].dataType.simpleString()
-    state_names = [f.name for f in StructType.fromDDL(fold.partial_schema).fields]
-    result_ddl = f"`{key}` {key_type}, {fold.result_schema}"
-    result_names = [f.name for f in StructType.fromDDL(result_ddl).fields]
-
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(batches)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order, kind="stable")
-        runs = fold.fold_runs(pdf, key)
-        if state.exists:
-            stored = pd.DataFrame([dict(zip(state_names, state.get), **{key: k[0]})])
-            runs = pd.concat([stored, runs], ignore_index=True)
-        combined = fold.combine(runs, key)
-        state.update(tuple(combined[n].iloc[0].item() if hasattr(combined[n].iloc[0], "item")
-                           else combined[n].iloc[0] for n in state_names))
-        yield fold.finish(combined, key)[result_names]
-
-    return df.groupBy(key).applyInPandasWithState(step, result_ddl, fold.partial_schema, "update", NO_TIMEOUT)
-
-
-__all__ = [
-    "first_copies_stream",
-    "fold_stream",
-]
+    return records.withWatermark(time, delay).dropDuplicatesWithinWatermark([delivery_id])

@@ -245,11 +245,11 @@ def test_overdrafts_match_replay(spark, odd_dir, odd_records):
     assert set(got) == lowest
 
 
-def test_exactly_once_with_a_snapshot_per_batch(spark):
+def test_a_batch_that_runs_again_counts_once(spark):
     log = make_log(spark, [(i, "acct", f'{{"amount":{a},"time":"2021-03-08T08:00:0{i}Z"}}') for i, a in
                            enumerate([10, 20, 30])], headers=True)
-    out = run_folder(spark, "test_exactly_once_snapshots")
+    out = run_folder(spark, "test_exactly_once_again")
     for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
-        paths = bb.stream_balances(arrived, out, crash_after_batch=1, snapshot_every=1)
+        paths = bb.stream_balances(arrived, out, crash_after_batch=1)
     (row,) = bb.final_balances(spark, paths["balances"]).collect()
     assert (row.account, row.n, row.balance) == ("acct", 3, 60)

@@ -39,5 +39,5 @@ def test_an_older_choice_that_arrives_later_moves_nobody(spark):
     out = run_folder(spark, "test_late_choice")
     for rows in ([(5, None, "ann,red"), (6, None, "bob,red")], [(2, None, "ann,teal")], [(7, None, "bob,blue"), (8, None, "bob,red")], [(9, None, "ann,blue")]):
         make_log(spark, rows).write.mode("append").parquet(f"{out}/log")
-        paths = fc.stream_colour_counts(stream_log_table(spark, f"{out}/log"), out, snapshot_every=2)
+        paths = fc.stream_colour_counts(stream_log_table(spark, f"{out}/log"), out)
     assert {r.colour: r.n for r in fc.final_counts(spark, paths["counts"]).collect()} == {"red": 1, "blue": 1, "teal": 0}

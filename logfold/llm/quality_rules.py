@@ -30,6 +30,10 @@ RULES = {
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
 
 
+#: A word with two capitals in a row and an exclamation mark somewhere after them. Each word is tried once, from its start.
+SHOUT = r"(?<![^\x20\x09-\x0D])(?>[^\x20\x09-\x0D]*?\p{Lu}{2})[^\x20\x09-\x0D!]*+!"
+
+
 def repeated_words(text: Column) -> Column:
     """Words inside a window of three words that occurs twice or more in ``text``.
 
@@ -72,13 +76,13 @@ def text_stats(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
             n_words(t).alias("n_words"),
             F.length(F.regexp_replace(t, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
             F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.regexp_count(t, F.lit(r"\p{Lu}{2,}[^\x20\x09-\x0D]*!")).cast("long").alias("n_shouts"),
-            counts.alias("lines"),
+            F.regexp_count(t, F.lit(SHOUT)).cast("long").alias("n_shouts"),
+            counts.alias("_lines"),
             F.coalesce(repeated_words(t), F.lit(0)).cast("long").alias("n_repeat_words"),
         )
-        .withColumn("n_lines", F.col("lines.all").cast("long"))
-        .withColumn("n_dup_lines", (F.col("lines.all") - F.col("lines.own")).cast("long"))
-        .drop("lines")
+        .withColumn("n_lines", F.col("_lines.all").cast("long"))
+        .withColumn("n_dup_lines", (F.col("_lines.all") - F.col("_lines.own")).cast("long"))
+        .drop("_lines")
     )
 
 
@@ -139,20 +143,22 @@ def apply_rules(
     """The statistics of every document and ``rejected_by``: the rules whose cutoff it exceeds.
 
     ``labels`` has ``key`` and ``good`` (boolean); of contradicting labels of
-    one key, "not good" holds. Repeated rows are judged alike; a null text
+    one key, "not good" holds. Repeated rows are judged alike, and copies of
+    a good text are one trial of the test; a null text
     counts as empty and is rejected by no rule; a null stratum is a stratum
     of its own; without labels nothing is rejected.
     """
-    stats = written(text_stats(docs.select(key, F.col(stratum).alias("stratum"), text), [key, "stratum"], text), "rules")
+    docs = docs.select(key, F.col(stratum).alias("stratum"), text, F.xxhash64(text).alias("_text"))
+    stats = written(text_stats(docs, [key, "stratum", "_text"], text), "rules")
     good = labels.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.col("good").cast("int")).alias("good"))
     good = stats.join(good.filter("good = 1"), key, "left_semi")
-    cutoffs = safe_cutoffs(good, "stratum", max_rejected, risk)
+    cutoffs = safe_cutoffs(good.dropDuplicates(["stratum", "_text"]), "stratum", max_rejected, risk)
     limits = cutoffs.groupBy(F.col("stratum").alias("of")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
     broken = [F.when(F.expr(share) > F.try_element_at("limits", F.lit(name)), F.lit(name)) for name, share in RULES.items()]
     return (
         stats.join(written(limits, "rules"), F.col("stratum").eqNullSafe(F.col("of")), "left")
         .withColumn("rejected_by", F.array_compact(F.array(*broken)))
-        .drop("of", "limits")
+        .drop("of", "limits", "_text")
     )
 
 

@@ -56,6 +56,28 @@ def test_text_statistics(spark):
     ]
 
 
+def test_shouted_words_are_counted_in_linear_time(spark):
+    texts = ["WOW! so GOOD!! aBC!d! AB ! aB! no!", "ACGT" * 250_000, "AB" * 200_000 + "!", "Ab" * 300_000, "!" * 100_000 + "ÄÖ!"]
+    stats = quality_rules.text_stats(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), [], "text")
+    assert [r.n_shouts for r in stats.collect()] == [3, 0, 1, 0, 1]
+
+
+def test_cutoffs_equal_plain_binomial_tests(spark):
+    """Shares of words that are repeated, made up for two languages; copies of a text are one trial."""
+    rng = np.random.default_rng(5)
+    rows = [(lang, int(rng.choice([0, 0, 0, 30, 60, 300])) if rng.random() < rare else 0, 1000 + i) for lang, rare in (("a", 0.01), ("b", 0.1)) for i in range(3000)]
+    zero = {c: F.lit(0) for c in ("n_symbols", "n_shouts", "n_dup_lines", "n_lines", "word_chars")}
+    good = spark.createDataFrame(rows, "lang string, n_repeat_words long, n_words long").withColumns(zero)
+    got = {(r.stratum, r.rule): r.cutoff for r in quality_rules.safe_cutoffs(good, "lang").collect()}
+    tests = 2 * len(quality_rules.RULES) * len(quality_rules.CUTOFFS)
+    for lang in "ab":
+        shares = [k / n for own, k, n in rows if own == lang]
+        tail = lambda k: sum(math.comb(len(shares), i) * 0.01**i * 0.99 ** (len(shares) - i) for i in range(k + 1))
+        safe = [c for c in quality_rules.CUTOFFS if tail(sum(s > c for s in shares)) <= 0.05 / tests]
+        assert got.get((lang, "repeated_words")) == min(safe, default=None)
+        assert got[lang, "symbols"] == min(quality_rules.CUTOFFS)
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 50), (3, 400), (0, 1), (20, 3000), (900, 100_000), (5, 10)]
     tail = quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.01)

@@ -12,6 +12,7 @@ each labeler is, and a span classifier is trained on the outcome.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,35 @@ LABELERS = ("form", "gazetteer", "context", "variety")
 _SPAN = "array<struct<start:bigint,order:int,end:bigint,kind:string,strict:boolean,votes:array<int>>>"
 
 
+#: Values that are summed up at a time.
+CHUNK = 512
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array of longs, the result of ``combine`` over 0 and all elements before it.
+
+    An array that grows by one element is copied each time, so that is done in
+    chunks, and for whole chunks: the work stays in proportion to the array.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def grown(part: Column) -> Column:
+        start = F.struct(zero.alias("last"), F.array().cast("array<bigint>").alias("all"))
+        add = lambda a, x: F.struct(combine(a["last"], x).alias("last"), F.concat(a["all"], F.array(a["last"])).alias("all"))
+        return F.aggregate(part, start, add, lambda a: a["all"])
+
+    def cut(whole: Column) -> Column:
+        n_chunks = F.ceil(F.size(whole) / CHUNK).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.greatest(n_chunks, F.lit(1))), lambda i: F.slice(whole, (i - 1) * CHUNK + 1, F.lit(CHUNK)))
+
+    def join(chunks: Column) -> Column:
+        ahead = grown(F.transform(chunks, lambda part: F.aggregate(part, zero, combine)))
+        inside = lambda before: F.transform(chunks, lambda part, i: F.transform(grown(part), lambda x: combine(F.get(before, i), x)))
+        return F.flatten(let(ahead, inside))
+
+    return let(let(values, cut), join)
+
+
 def _valid(kind: str, hit: Column) -> Column:
     digits = F.regexp_replace(hit, "[^0-9]", "")
     if kind == "ip":
@@ -84,27 +114,26 @@ def _find(text: Column, kind: str, strict: bool) -> Column:
     """The leftmost non-overlapping matches of one pattern, with positions in code points (end exclusive)."""
     pattern = (STRICT if strict else LOOSE)[kind]
 
+    def span(item: Column) -> Column:
+        start = item["before"] + F.length(item["gap"])
+        return F.struct(
+            start.alias("start"),
+            F.lit(KINDS.index(kind)).alias("order"),
+            (start + F.length(item["hit"])).alias("end"),
+            F.lit(kind).alias("kind"),
+            F.lit(strict).alias("strict"),
+            _votes(kind, strict, item["hit"], F.substring(item["gap"], -40, 40)).alias("votes"),
+        )
+
     def place(hits: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-        def add(done: Column, item: Column) -> Column:
-            at = done["at"] + F.length(item["gap"])
-            end = at + F.length(item["hit"])
-            before = F.substring(item["gap"], -40, 40)
-            span = F.struct(
-                at.alias("start"),
-                F.lit(KINDS.index(kind)).alias("order"),
-                end.alias("end"),
-                F.lit(kind).alias("kind"),
-                F.lit(strict).alias("strict"),
-                _votes(kind, strict, item["hit"], before).alias("votes"),
-            )
-            valid = _valid(kind, item["hit"]) if strict else F.lit(True)
-            return F.struct(end.alias("at"), F.when(valid, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-        items = F.transform(hits, lambda hit, i: F.struct(hit.alias("hit"), F.get(gaps, i).alias("gap")))
-        return F.when(F.size(hits) > 0, F.aggregate(items, start, add, lambda done: done["spans"])).otherwise(F.array().cast(_SPAN))
+        def items(gaps: Column) -> Column:
+            lengths = F.transform(hits, lambda hit, i: (F.length(F.get(gaps, i)) + F.length(hit)).cast("bigint"))
+            item = lambda before: lambda hit, i: F.struct(hit.alias("hit"), F.get(gaps, i).alias("gap"), F.get(before, i).alias("before"))
+            return let(running(lengths, lambda a, b: a + b), lambda before: F.transform(hits, item(before)))
+
+        found = let(F.split(text, pattern, -1), items)
+        valid = F.filter(found, lambda item: _valid(kind, item["hit"])) if strict else found
+        return F.when(F.size(hits) > 0, F.transform(valid, span)).otherwise(F.array().cast(_SPAN))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
@@ -181,17 +210,26 @@ def personal_spans(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    """``text`` with every span replaced by its kind in angle brackets; of overlapping ones, by that of the first.
+
+    Four bytes a character let each piece be cut out without counting from
+    the start of the text.
+    """
+    width = 4
+    piece = lambda wide, start, end: F.decode(F.substring(wide, (start * width + 1).cast("int"), ((end - start) * width).cast("int")), "UTF-32")
+
+    def replaced(wide: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+
+        def parts(covered: Column) -> Column:
+            name = lambda s, i: F.concat(piece(wide, F.get(covered, i), s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            part = lambda s, i: F.when(s["start"] >= F.get(covered, i), name(s, i)).otherwise("")
+            return F.array_join(F.transform(spans, part), "")
 
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        out = F.concat(done["out"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        step = F.struct(span["end"].alias("at"), out.alias("out"))
-        return F.when(span["start"] >= done["at"], step).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out")))
+        tail = piece(wide, F.array_max(ends), F.octet_length(wide) / width)
+        return F.concat(let(running(ends, lambda a, b: F.greatest(a, b)), parts), tail)
 
-    tail = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, tail)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), replaced)).otherwise(text)
 
 
 def find_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

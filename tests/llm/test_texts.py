@@ -1,6 +1,8 @@
 """Personal data, page text and language model."""
 
 import math
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -34,6 +36,42 @@ def test_agreeing_labelers_add_spans(spark):
     assert all(kept[100 + i] == 1 and kept[200 + i] == 0 for i in range(30))
 
 
+def test_certain_spans_equal_plain_patterns(spark):
+    """Texts made up of pieces that look like personal data or nearly do."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind, hit):
+        digits = [int(c) for c in hit if c.isdigit()]
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+        return {
+            "email": True,
+            "ip": kind == "ip" and all(int(p) <= 255 for p in hit.split(".")),
+            "card": 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+            "phone": 10 <= len(digits) <= 15,
+        }[kind]
+
+    rng = np.random.default_rng(3)
+    pieces = ["a@b.co", "x@y", "@", ".", "-", " ", "+", "1", "4111 1111 1111 1111", "4111", "10.0.0.7", "999.1", "é", "😀", "+44 (20) 7946", "0000", ",", "\n"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 14))) for _ in range(1500)] + ["a@b.co " * 1300]
+    found = personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), ["id"], "text")
+    for r in found.collect():
+        expected = [(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, texts[r.id]) if holds(kind, m[0])]
+        assert sorted((s.start, s.end, s.kind) for s in r.spans if s.strict) == sorted(expected), texts[r.id]
+
+
+def test_very_many_addresses_are_found_and_masked_in_seconds(spark):
+    docs = spark.range(1).select(F.repeat(F.lit("é a@b.co, "), 100_000).alias("text"))
+    began = time.monotonic()
+    found = personal_data.personal_spans(docs, ["text"], "text")
+    out = found.select(F.size("spans"), personal_data.masked(F.col("text"), F.col("spans")) == F.repeat(F.lit("é <EMAIL>, "), 100_000)).first()
+    assert tuple(out) == (100_000, True) and time.monotonic() - began < 60
+
+
 def page(i, body, extra=""):
     return f"<html><head><title>T{i}</title></head><body><div class=menu>Home</div><div>Our shop is open daily</div>{body}{extra}<footer>Imprint {i}</footer></body></html>"
 

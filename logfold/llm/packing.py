@@ -14,6 +14,7 @@ joined end to end, which leaves one padded sequence per worker.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -38,6 +39,12 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def special_tokens(path: str) -> dict[str, int]:
+    """The tokens with fixed ids that a tokenizer file adds to its vocabulary."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def cut(length: int, capacity: int) -> list[int]:
     """The piece lengths that a document of ``length`` tokens is cut into."""
     pieces = [capacity] * (length // capacity)
@@ -92,10 +99,14 @@ class _Packer:
 
 
 def pack(
-    docs: DataFrame, key: str, text: str, ranks_path: str, capacity: int = 2048, end_id: int = 1
+    docs: DataFrame, key: str, text: str, vocabulary: str, capacity: int = 2048, end_id: int = 1
 ) -> DataFrame:
     """Tokenizes every text, ends it with ``end_id`` and packs all ids into sequences.
 
+    ``vocabulary`` is the path of a tokenizer file without its ending: the
+    ranks are read from ``.tiktoken``, special tokens from ``.json``. A special
+    token in a text becomes its own id.
+
     Returns one row per piece: ``key``, ``start`` (ids of its document before
     it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``
     (its document's ids), ``sequence_id`` and ``offset`` in that sequence.
@@ -106,10 +117,11 @@ def pack(
     Workers pack their own splits of the input without a shuffle. The
     vocabulary is sent to them once, as a broadcast of fixed size.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
+    ranks = docs.sparkSession.sparkContext.broadcast((load_ranks(f"{vocabulary}.tiktoken"), special_tokens(f"{vocabulary}.json")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        ordinary, special = ranks.value
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ordinary, special_tokens=special)
         packer = None
         columns = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -120,7 +132,7 @@ def pack(
         for batch in batches:
             packer = packer or _Packer(int(batch["worker"].iloc[0]), capacity)
             for k, t in zip(batch["key"], batch["text"]):
-                ids = encoding.encode_ordinary(t) if t else []
+                ids = encoding.encode(t, allowed_special="all") if t else []
                 ids.append(end_id)
                 packer.add(k, np.array(ids, dtype="<u4"))
                 if len(packer.done) >= 2000:
@@ -134,14 +146,14 @@ def pack(
     return rows.mapInPandas(run, schema).withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)
 
 
-def default_ranks() -> str:
-    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> str:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
-def pack_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """All documents in sequences of 2048 tokens, with a checksum of every piece's ids."""
-    pieces = pack(read_table(spark, data_dir, "documents"), "doc_id", "text", ranks_path or default_ranks())
+    pieces = pack(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary or default_vocabulary())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

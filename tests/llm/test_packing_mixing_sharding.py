@@ -15,15 +15,14 @@ DOCS = "doc_id long, text string, source string, size string"
 
 def texts():
     """Texts made up for the tests, some of them null, blank, repeated or long."""
-    made = [None, "", " \n ", "one", "one", "Ärger 😀 it's 42!\n\n  tail  ", "<|endoftext|> is plain text"]
+    made = [None, "", " \n ", "one", "one", "Ärger 😀 it's 42!\n\n  tail  ", "a <|endoftext|> b"]
     return [*made, *["word " * n for n in (3, 300, 1100, 2100, 9000)], *[f"text {i} " * (i % 90) for i in range(300)]]
 
 
 def test_every_token_lies_in_one_piece_and_little_is_padded(spark):
     rows = [(i if i != 4 else 3, t, "s", "clash") for i, t in enumerate(texts())] + [(None, "no key", None, None)]
-    pieces = packing.pack(spark.createDataFrame(rows, DOCS).coalesce(1), "doc_id", "text", packing.default_ranks(), 256).collect()
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS).coalesce(1), "doc_id", "text", packing.default_vocabulary(), 256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = Counter((k, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) + (1,)) for k, t, *_ in rows)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:

@@ -14,7 +14,7 @@ from logfold.llm.common import n_words, read_table, written
 from logfold.llm.mixing import mix
 from logfold.llm.near_duplicates import near_duplicates
 from logfold.llm.neighbour_quality import fit_quality, score
-from logfold.llm.packing import default_ranks, pack
+from logfold.llm.packing import default_vocabulary, pack
 from logfold.llm.personal_data import masked, proposals, train
 
 
@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenizes the documents and packs them into sequences of 2048 tokens."""
-    return pack(docs, "doc_id", "text", default_ranks())
+    return pack(docs, "doc_id", "text", default_vocabulary())
 
 
 STAGES = [

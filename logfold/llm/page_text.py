@@ -3,14 +3,14 @@
 Pages of one host are made from the same templates. Their whole trees are
 aligned by simple tree matching, which keeps the order and parents of nodes, and
 merged into a wrapper: a tree with a slot for every node that any page has. Text
-that pages of different content repeat in a slot belongs to the template; all
-other text is content, but for elements that are menus, footers or asides by
-their tag and slots named as adverts.
+that pages of different content repeat in a slot belongs to the template; all other
+text is content, but for elements whose tag or name says that they are something
+else: menus, footers, asides, forms, adverts, notices, reader comments.
 
 Where a host has too few pages for a wrapper, the articles and main elements of
-a page are its content, and the names of elements (menus, notices, reader
-comments) tell what else to leave out. No tag or name removes an element that
-holds all articles of its page, and no name one that holds most of its text.
+a page are its content, without such elements. No tag or name removes an element
+that holds all articles of its page or, where there are none, no name one that
+holds most of its text.
 
 A host with very many pages is dealt out in slices of bounded size, each of
 which induces its own wrapper, so no host makes a large task.
@@ -19,7 +19,8 @@ which induces its own wrapper, so no host makes a large task.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,8 +32,10 @@ from logfold.llm.common import read_table, written
 
 #: Pages per slice of a host, and pages of different content that must repeat a text before it is template.
 SLICE, REPEATS = 64, 4
-#: Nesting beyond which elements count as part of the one around them, and children that are compared pairwise.
-DEPTH, WIDE = 150, 64
+#: Nesting beyond which elements without a meaning of their own count as part of the one around them.
+DEPTH = 150
+#: Children without a common text that are compared pairwise.
+WIDE = 64
 
 #: Elements that hold no text of a page.
 NEVER = frozenset("title script style noscript template button select textarea iframe svg canvas object".split())
@@ -44,16 +47,15 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements whose start ends an open one of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in a class, id or role that mark adverts, and those that mark other boilerplate.
-ADVERTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
+#: Words in a class, id or role that mark boilerplate.
 HINTS = re.compile(
-    r"(?:^|[\s_-])(?:banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|"
     r"side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|comments?|commentlist|respond|replies|disqus|"
     r"pagination|pager|skip|toolbar|widget|search|login|contentinfo|complementary)(?:$|[\s_-])",
     re.I,
 )
-#: What speaks against an element, from weak to strong: its name, a name as advert, its tag.
-NAMED, ADVERT, ASIDE = 1, 2, 3
+#: What speaks against an element: its name, or more strongly its tag.
+NAMED, ASIDE = 1, 2
 
 
 class Node:
@@ -103,14 +105,14 @@ class Node:
         if self.tag in ("article", "main") and self.size:
             self.articles += 1
 
-    def content(self, page: Node, dropped: set[int], least: int) -> str:
-        """The text without ``dropped`` leaves and elements marked ``least`` or stronger, unless those hold the page's content."""
+    def content(self, page: Node, dropped: set[int]) -> str:
+        """The text without ``dropped`` leaves and marked elements, unless those hold the page's content."""
         if id(self) in dropped:
             return " "
-        if self.mark >= least and not (page.articles and self.articles == page.articles):
-            if self.mark == ASIDE or 2 * self.size <= page.size:
+        if self.mark and not (page.articles and self.articles == page.articles):
+            if self.mark == ASIDE or page.articles or 2 * self.size <= page.size:
                 return " "
-        inner = self.raw + "".join([p.content(page, dropped, least) for p in self.parts])
+        inner = self.raw + "".join([p.content(page, dropped) for p in self.parts])
         return inner if self.tag in INLINE or self.tag == "#text" else f" {inner} "
 
 
@@ -121,10 +123,18 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("root")
         self.stack: list[tuple[str, Node | None]] = [("root", self.root)]  # open tags, with None where text is not shown
+        self.open: dict[str, int] = defaultdict(int)
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:
+        for tag in tags:
+            if self.open[tag]:
+                break
+        else:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] in tags:
+                for tag, _ in self.stack[i:]:
+                    self.open[tag] -= 1
                 del self.stack[i:]
                 return
             if self.stack[i][0] in within:
@@ -148,17 +158,20 @@ class _Builder(HTMLParser):
         else:
             said = " ".join([names[a] for a in ("class", "id", "role") if names.get(a)])
             mark = 0
-            if tag in BESIDE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.stack)):
+            if tag in BESIDE or (tag == "header" and not self.open["article"] and not self.open["main"]):
                 mark = ASIDE
-            elif said and ADVERTS.search(said):
-                mark = ADVERT
             elif tag == "form" or (said and HINTS.search(said)):
                 mark = NAMED
-            if mark or tag not in INLINE:
+            if mark and len(self.stack) > DEPTH:
+                self.handle_data(" ")
+                node = None
+            elif mark or (tag not in INLINE and len(self.stack) <= DEPTH):
                 node = Node(tag, mark)
                 around.parts.append(node)
-        if len(self.stack) < DEPTH:
-            self.stack.append((tag, node))
+            elif tag not in INLINE:
+                self.handle_data(" ")
+        self.stack.append((tag, node))
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -231,9 +244,11 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
 def match_children(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
     """The best mapping between two lists of children that keeps their order.
 
-    Equal children at both ends are paired first. Of longer lists, the last
-    children are matched with the last ones and the others stretch by
-    stretch, so time and memory grow with the length and not its square.
+    Equal children at both ends are paired first, then texts that both lists
+    have once, as many as keep their order. Between these, of long stretches
+    without such a text, the last children are matched with the last ones
+    and the others piece by piece, so time and memory grow with the length
+    and not its square.
     """
     same = lambda a, b: a.tag == b.tag and not b.parts and b.text in a.texts
     first, last, short = 0, 0, min(len(x), len(y))
@@ -244,19 +259,55 @@ def match_children(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
     weight = 6 * (first + last)
     pairs = [*zip(x[:first], y[:first]), *zip(x[len(x) - last :], y[len(y) - last :])]
     x, y = x[first : len(x) - last], y[first : len(y) - last]
-    if max(len(x), len(y)) > 2 * WIDE:
-        ends = max(0, len(x) - WIDE), max(0, len(y) - WIDE)
-        parts = [(x[i : min(i + WIDE, ends[0])], y[i : min(i + WIDE, ends[1])]) for i in range(0, min(ends), WIDE)]
-        parts.append((x[ends[0] :], y[ends[1] :]))
-    else:
-        parts = [(x, y)]
-    for a, b in parts:
-        more, found = _match_all(a, b)
-        weight += more
-        pairs += found
+    before = 0, 0
+    for i, j in [*anchors(x, y), (len(x), len(y))]:
+        for a, b in stretches(x[before[0] : i], y[before[1] : j]):
+            more, found = _match_all(a, b)
+            weight += more
+            pairs += found
+        if i < len(x):
+            weight += 6
+            pairs.append((x[i], y[j]))
+        before = i + 1, j + 1
     return weight, pairs
 
 
+def anchors(x: list[Slot], y: list[Node]) -> list[tuple[int, int]]:
+    """Places of texts that both lists have exactly once: the longest series that rises in both."""
+    if not x or not y or len(x) == len(y) == 1:
+        return []
+    once: dict[str, int] = {}
+    for j, node in enumerate(y):
+        if not node.parts:
+            once[node.text] = -1 if node.text in once else j
+    places: dict[str, int] = {}
+    for i, slot in enumerate(x):
+        for text in slot.texts.keys() & once.keys():
+            places[text] = -1 if text in places else i
+    both = sorted((i, once[text]) for text, i in places.items() if i >= 0 and once[text] >= 0 and x[i].tag == y[once[text]].tag)
+    ends: list[int] = []  # the lowest place in y at which a series of each length can end, and its last pair
+    last: list[int] = []
+    before = []
+    for at, (i, j) in enumerate(both):
+        n = bisect_left(ends, j)
+        before.append(last[n - 1] if n else -1)
+        ends[n : n + 1], last[n : n + 1] = [j], [at]
+    found, at = [], last[-1] if last else -1
+    while at >= 0:
+        found.append(both[at])
+        at = before[at]
+    return found[::-1]
+
+
+def stretches(x: list[Slot], y: list[Node]) -> list[tuple[list[Slot], list[Node]]]:
+    """Two lists cut into pieces that are short enough to be compared pairwise."""
+    if max(len(x), len(y)) <= 2 * WIDE:
+        return [(x, y)]
+    ends = max(0, len(x) - WIDE), max(0, len(y) - WIDE)
+    parts = [(x[i : min(i + WIDE, ends[0])], y[i : min(i + WIDE, ends[1])]) for i in range(0, min(ends), WIDE)]
+    return [*parts, (x[ends[0] :], y[ends[1] :])]
+
+
 def _match_all(x: list[Slot], y: list[Node]) -> tuple[int, Pairs]:
     if not x or not y:
         return 0, []
@@ -366,7 +417,7 @@ def extract(pages: list[str | None]) -> list[str]:
         own = dropped[id(root)] if dropped else set()
         root.weigh(own)
         parts = [root] if dropped else outermost(root) or [root]
-        out.append(" ".join(" ".join([p.content(root, own, ADVERT if dropped else NAMED) for p in parts]).split()))
+        out.append(" ".join(" ".join([p.content(root, own) for p in parts]).split()))
     return out
 
 

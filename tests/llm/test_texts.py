@@ -6,6 +6,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logfold.llm import markov_model, page_text, personal_data
@@ -128,6 +129,32 @@ def test_template_after_long_articles_is_found():
     assert page_text.extract(pages) == [" ".join(own) for own in bodies]
 
 
+@pytest.mark.parametrize("least", [10, 25, 100])
+def test_template_between_runs_of_any_length_is_found(least):
+    # Pages made up for the tests: one constant paragraph between two runs of others.
+    rng = np.random.default_rng(least)
+    runs = [[[f"w{i}x{part}x{j}" for j in range(rng.integers(least, 2 * least))] for part in "ab"] for i in range(12)]
+    pages = ["".join(f"<p>{w}</p>" for w in [*a, "Read this first", *b]) for a, b in runs]
+    assert page_text.extract(pages) == [" ".join([*a, *b]) for a, b in runs]
+
+
+def test_named_elements_are_left_out_with_and_without_a_wrapper():
+    # Pages made up for the tests; all that surrounds the articles differs from page to page.
+    beside = lambda i: (
+        f"<div class=sidebar>{words(1000 + i)}</div><form>{words(2000 + i)}</form><div class=cookie-notice>{words(3000 + i)}</div>"
+        f"<div class=ad>{words(4000 + i)}</div>"
+    )
+    pages = [f"<article><p>{words(i)}</p><section class=comments>{words(5000 + i, 90)}</section></article>{beside(i)}" for i in range(12)]
+    assert page_text.extract(pages) == [words(i) for i in range(12)]
+    assert page_text.extract(pages[:1]) == [words(0)]
+
+
+def test_hidden_elements_at_any_depth_are_left_out():
+    deep = "deep<script>var x=1</script><nav>Menu</nav> <b>text</b><style>p{}</style>"
+    for depth in (3, 200, 20000):
+        assert page_text.extract(["<div>" * depth + deep + "</div>" * depth + "<p>after"]) == ["deep text after"]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(8)
     table = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)

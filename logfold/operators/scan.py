@@ -8,13 +8,15 @@ into buckets (a range of offsets within a partition):
 1. records get their running aggregate within their ``(key, bucket)``,
    and the bucket's total, with one shuffle by ``(key, bucket)``;
 2. the bucket totals (one row per ``(key, bucket)``) are prefix-summed
-   per key: few rows per key;
+   per key. A common key of a very long log has many of them, so they are
+   cut into wider buckets and go through the same steps;
 3. records are joined to their bucket's prefix on ``(key, bucket)`` and
    the two are combined.
 
 The records are shuffled once. Steps 2 and 3 only move the small bucket
 table, since the records are already partitioned by ``(key, bucket)``.
-No task holds more than one bucket of one key.
+No task holds more of one key than one bucket's records or ``FAN_OUT``
+bucket totals.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+#: Buckets of one level in a bucket of the next, and levels of buckets: enough for 2**40 offsets a partition.
+FAN_OUT = 1 << 12
+LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -42,16 +47,6 @@ class Running:
     inclusive: bool = True
 
 
-def _prefix(r: Running, col: str) -> Column:
-    if r.kind in ("count", "sum"):
-        return F.sum(col)
-    if r.kind == "max":
-        return F.max(col)
-    if r.kind == "min":
-        return F.min(col)
-    return F.last(col)
-
-
 def _within(r: Running) -> Column:
     if r.kind == "count":
         return F.count(F.lit(1))
@@ -77,22 +72,18 @@ def running_aggregate(
     keys: list[str],
     order: list[str],
     aggs: dict[str, Running],
-    bucket: list[Column] | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int = LEVELS,
 ) -> DataFrame:
     """Adds, per record, running aggregates of its key in ``order``.
 
-    ``order`` must be unique within a key. ``bucket`` is a list of
-    expressions that never decrease along ``order``; by default it is
+    ``order`` must be unique within a key. Records are cut into buckets by
     ``(order[0], order[1] div bucket_width)``, i.e. ``(partition, offset
-    range)`` for logs. Keys must be non-null.
+    range)`` for logs, and these into buckets of ``FAN_OUT`` in further
+    ``levels``. Keys must be non-null.
     """
-    if bucket is None:
-        if len(order) < 2:
-            bucket = [F.expr(f"`{order[0]}` div {int(bucket_width)}")]
-        else:
-            bucket = [F.col(order[0]), F.expr(f"`{order[1]}` div {int(bucket_width)}")]
-    bcols = [f"_bucket{i}" for i in range(len(bucket))]
+    bucket = [*map(F.col, order[:2][:-1]), F.expr(f"`{order[:2][-1]}` div {int(bucket_width)}")]
+    bcols = [f"_bucket{levels}_{i}" for i in range(len(bucket))]
     # Non-null bucket columns keep the optimizer from adding null checks to
     # one side of the join below only, which would stop the two sides from
     # sharing the shuffle of the records.
@@ -118,8 +109,14 @@ def running_aggregate(
     # already partitioned by (key, bucket), so this needs no shuffle and the
     # log is read once.
     totals = detail.groupBy(*part).agg(*[F.first(f"_t_{n}").alias(f"_t_{n}") for n in aggs])
-    before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*part, *[_prefix(r, f"_t_{n}").over(before).alias(f"_p_{n}") for n, r in aggs.items()])
+    prefixes = {f"_p_{n}": Running("sum" if r.kind == "count" else r.kind, f"_t_{n}", inclusive=False) for n, r in aggs.items()}
+    if levels > 1:
+        prefix = running_aggregate(totals, keys, bcols, prefixes, FAN_OUT, levels - 1).select(*part, *prefixes)
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(*bcols)
+        before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {n: F.lag(r.column).over(earlier) if r.kind == "previous" else _within(r).over(before) for n, r in prefixes.items()}
+        prefix = totals.select(*part, *[c.alias(n) for n, c in sums.items()])
 
     joined = detail.join(prefix, on=part, how="inner")
     out = {}

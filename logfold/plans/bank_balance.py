@@ -39,6 +39,7 @@ from logfold.plans.common import start, topic_configs, topic_setting, txn_log, t
 from logfold.sources import assign_log_positions, read_json_balance_log, read_json_log, read_log_table, write_log
 from logfold.streaming import KeyedTable, LogReplay, raise_failures, run_together
 from logfold.streaming.changelog import RunningChangelog
+from logfold.streaming.compaction import CompactedLog
 from logfold.streaming.state import FirstCopies, RunningFold
 
 ORDER = ["partition", "offset"]
@@ -286,6 +287,18 @@ def compact_txn_log(spark: SparkSession, data_dir: str, drop_deletes: bool = Fal
     return read_log_table(spark, f"{out}/compacted", headers=True)
 
 
+def compact_txn_log_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compacts the transaction log in two runs, the second of which takes in only what the first had not seen."""
+    out = start(spark, "compact_log_in_runs")
+    replay = LogReplay(txn_log(spark, data_dir), f"{out}/log", 2)
+    compacted = CompactedLog(f"{out}/compacted")
+    for run in range(2):
+        replay.land(run)
+        log = read_log_table(spark, f"{out}/log", headers=True)
+        compacted.compact(log)
+    return compacted.read(log)
+
+
 def compact_txn_log_drop_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compacts the transaction log and drops keys deleted last."""
     return compact_txn_log(spark, data_dir, drop_deletes=True)

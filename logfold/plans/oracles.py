@@ -84,6 +84,7 @@ ORACLES = {
     "write_counts": WRITE_COUNTS_SQL,
     "write_json_log": WRITE_JSON_LOG_SQL,
     "compact_log": COMPACT_LOG_SQL,
+    "compact_log_in_runs": COMPACT_LOG_SQL,
     "compact_log_drop_deletes": COMPACT_LOG_DROP_DELETES_SQL,
     "group_by_key": GROUP_BY_KEY_SQL,
     "latest_by_key": LATEST_BY_KEY_SQL,

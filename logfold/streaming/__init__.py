@@ -7,6 +7,7 @@
   can read and update without the rest.
 - ``changelog`` and ``state``: what jobs keep in such tables between batches
   (running totals, each key's group, ordered folds, seen deliveries).
+- ``compaction``: a log's newest record per key, brought up to date run by run.
 - ``stopping``: streams that stop at a bad record and go on after its repair.
 """
 

@@ -97,6 +97,10 @@ class KeyedTable:
             append_updates(self.as_log(rows), self.log, batch_id)
         return rows
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest batch in the table; below ``SEED`` if there is none."""
+        return max(self._versions(spark), default=SEED - 1)
+
     def read(self, spark: SparkSession, schema: StructType, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``upto`` (default: the newest), or its rows for the ``keys`` in a column of that name.
 

@@ -96,7 +96,7 @@ def test_stream_equals_batch_for_any_cuts(spark, odd_dir, odd_lines):
 def test_streaming_changelog_gives_one_to_n(spark):
     log = make_log(spark, [(0, None, "one Two"), (1, None, "two two"), (2, None, "one")])
     out = run_folder(spark, "test_stream_changelog")
-    changelog = RunningChangelog(f"{out}/cl", "word", wc.ORDER, {"n": "sum"})
+    changelog = RunningChangelog(f"{out}/cl", f"{out}/totals", "word", wc.ORDER, {"n": "sum"})
     with_n = lambda records: wc.word_tokens(records).withColumn("n", F.lit(1))
     for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
         assert run_to_end(with_n(arrived).writeStream.foreachBatch(changelog), f"{out}/ck").exception() is None

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 TIME_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 # JSON whitespace, then the opening brace of an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
+# One object without an inner one and without text behind it, as most records are.
+FLAT_OBJECT = r"^[ \t\n\r]*\{[^{}]*\}[ \t\n\r]*\z"
 # A decimal number in a string, blanks around it allowed: sign, whole part,
 # fraction and exponent.
 NUMBER_FORM = r"^\s*([+-]?\d*)(\.\d*)?(?<=\d|\d\.)([eE][+-]?\d{1,3})?\s*\z"
@@ -24,16 +26,18 @@ def txn_json(value: Column) -> Column:
     """The payload as a variant: null unless the bytes are valid UTF-8
     holding exactly one JSON object without repeated names.
 
-    The parser stops after the first complete value, so the text is parsed
-    as the only element of an array that a checksum of the text follows:
-    if anything stands after the object, the checksum is not found there.
+    The parser stops after the first complete value. Where more could
+    follow, the text is therefore parsed as the only element of an array that
+    a checksum of the text follows: if anything stands after the object, the
+    checksum is not found there.
     """
     text = value.cast("string")
     mark = F.xxhash64(text)
     framed = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],"), mark.cast("string"), F.lit("]")))
     whole = lambda v: (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[0][1]", "variant").isNull()
     found = F.get(F.transform(F.array(framed), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0][0]", "variant"))), F.lit(0))
-    return F.when(F.is_valid_utf8(text) & text.rlike(OBJECT_START), found)
+    parsed = F.when(text.rlike(FLAT_OBJECT), F.try_parse_json(text)).when(text.rlike(OBJECT_START), found)
+    return F.when(F.is_valid_utf8(text), parsed)
 
 
 def whole_number(text: Column) -> Column:

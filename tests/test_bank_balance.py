@@ -9,7 +9,7 @@ from tests.logs import make_log
 from logfold.operators.fold import LOWEST_BALANCE, fold_by_key
 from logfold.plans import bank_balance as bb
 from logfold.session import run_folder
-from logfold.streaming import LogReplay
+from logfold.streaming import KeyedTable, LogReplay
 
 # Transactions made up for the tests (offset, key, value): a late one, a name that differs from the key,
 # a null key, a null value, amounts of every kind, a sum beyond 32 bits and records that can't be used.
@@ -81,7 +81,8 @@ def test_exactly_once_after_a_crash(spark):
     out = run_folder(spark, "test_exactly_once")
     for arrived in LogReplay(log, f"{out}/landing", 3).arrivals():
         paths = bb.stream_balances(arrived, out, crash_after_batch=1)
-    updates = spark.read.parquet(paths["balances"]).orderBy("batch_id").collect()
+    table = KeyedTable(paths["balances"], "account")
+    updates = [r for batch in range(3) for r in table.read(spark, bb.BALANCES, upto=batch).collect()]
     assert [r.balance for r in updates] == [10, 30, 60]
     assert [r.n for r in updates] == [1, 2, 3]
 

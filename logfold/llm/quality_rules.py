@@ -76,7 +76,7 @@ def text_stats(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
             n_words(t).alias("n_words"),
             F.length(F.regexp_replace(t, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
             F.regexp_count(t, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.regexp_count(t, F.lit(SHOUT)).cast("long").alias("n_shouts"),
+            F.when(t.rlike(r"\p{Lu}{2}"), F.regexp_count(t, F.lit(SHOUT))).otherwise(0).cast("long").alias("n_shouts"),
             counts.alias("_lines"),
             F.coalesce(repeated_words(t), F.lit(0)).cast("long").alias("n_repeat_words"),
         )

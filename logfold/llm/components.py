@@ -13,18 +13,31 @@ def _tidy(links: DataFrame) -> DataFrame:
     return links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _to_ends(merged: DataFrame) -> DataFrame:
+    """Points every ``old`` node at the end of its way over ``new`` nodes, doubling the stride each time."""
+    while True:
+        ahead = merged.select(F.col("old").alias("new"), F.col("new").alias("next"))
+        jumped = merged.join(ahead, "new", "left").select("old", F.coalesce("next", "new").alias("new"), F.col("next").isNotNull().alias("moved"))
+        jumped = written(jumped, "components")
+        merged = jumped.select("old", "new")
+        if jumped.filter("moved").isEmpty():
+            return merged
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links``.
 
     ``links`` has the long columns ``a`` and ``b``. In each round every node
-    merges into the smallest neighbour below it, and links are carried over
-    to the nodes that remain, so the graph shrinks until no link is left.
-    Tables are written between rounds, which keeps plans short.
+    points at the smallest neighbour below it and merges into the node where
+    these pointers end; links are carried over to the nodes that remain. Two
+    rounds at least halve the nodes with links, and a chain of pointers is
+    followed in steps that double, so long chains take few steps too.
+    Tables are written between steps, which keeps plans short.
     """
     links = written(_tidy(links), "components")
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
-        merged = written(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")), "components")
+        merged = _to_ends(written(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")), "components"))
         labels = labels.join(merged, F.col("component") == F.col("old"), "left")
         labels = written(labels.select("node", F.coalesce("new", "component").alias("component")), "components")
         links = links.join(merged, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b").distinct()

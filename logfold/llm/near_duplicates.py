@@ -1,15 +1,15 @@
 """Near-duplicate documents through MinHash bands, odd sketches and exact checks.
 
-A document is the set of its word shingles. Equal sets are one node. Nodes that
-share a band of MinHash values are gathered into families, and only inside a
-family can two sets be alike. There every node carries an odd sketch: its
-MinHash values folded into a bitmap of parities, so that the population count
-of two XORed bitmaps tells precisely how many values differ. Pairs that could
-be alike by that count are confirmed on their full sets.
-
-Large families are cut into blocks that meet in pairs, each pair a task of its
-own, and a node already linked to a group is not compared again, so a family of
-near copies costs about one comparison per member, not one per pair.
+A document is the set of its word shingles. Equal sets are one node. Every node
+carries an odd sketch: its MinHash values folded into a bitmap of parities, so
+that the population count of two XORed bitmaps tells precisely how many values
+differ. Nodes that share a band of MinHash values are compared by their sketches
+alone, and those that could be alike form families. Only within a family are
+texts brought together, to confirm links on their full sets.
+
+Large bands and families are cut into blocks that meet in pairs, each pair a
+task of its own, and a node already linked to a group is not compared again, so
+near copies cost about one comparison per member, not one per pair.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from logfold.llm.common import read_table, written
 from logfold.llm.components import components
 
-#: MinHash values per set, bits of its odd sketch, and members up to which a family is one block.
-SAMPLES, BITS, BLOCK = 160, 512, 128
+#: MinHash values per set and bits of its odd sketch.
+SAMPLES, BITS = 160, 512
+#: Members up to which a band (of sketches) and a family (of texts) are one block.
+BAND_BLOCK, FAMILY_BLOCK = 4096, 128
 
 _RANDOM = np.random.default_rng(5)
 _FLIPS = _RANDOM.integers(0, 2**32, SAMPLES, np.uint32)
@@ -77,30 +79,33 @@ def sketch_distance(share: float) -> float:
     return BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * SAMPLES * (1 - share)))
 
 
-def link(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> np.ndarray:
+def link(sizes: np.ndarray, sketches: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
     """For every set the first one that it is linked with, over any number of links.
 
     Sets are linked if 100 * intersection >= ``percent`` * union. A sketch
     rules a pair out only when it differs by what is typical of a similarity
-    lower by 0.25, about six standard deviations from the limit.
+    lower by 0.25, about six standard deviations from the limit. Without the
+    ``sets``, all pairs that are not ruled out by sketch and size are linked.
     """
-    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum([len(s) for s in sets])[:-1])
-    sizes, limit = np.array([len(s) for s in sets]), sketch_distance(percent / 100 - 0.25)
-    roots, waiting = np.arange(len(sets)), np.arange(len(sets))
-    inside = np.zeros(max(c.max() for c in codes) + 1, bool)
+    limit = sketch_distance(percent / 100 - 0.25)
+    roots, waiting = np.arange(len(sizes)), np.arange(len(sizes))
+    if sets:
+        codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        inside = np.zeros(max(c.max() for c in codes) + 1, bool)
     while len(waiting):
         root, queue, waiting = waiting[0], [waiting[0]], waiting[1:]
         while queue and len(waiting):
             node = queue.pop()
             apart = np.bitwise_count(sketches[waiting] ^ sketches[node]).sum(axis=1)
             ratio = 100 * np.minimum(sizes[waiting], sizes[node]) >= percent * np.maximum(sizes[waiting], sizes[node])
-            inside[codes[node]] = True
-            linked = np.zeros(len(waiting), bool)
-            for i in np.flatnonzero((apart <= limit) & ratio):
-                other = waiting[i]
-                shared = int(inside[codes[other]].sum())
-                linked[i] = 100 * shared >= percent * (sizes[node] + sizes[other] - shared)
-            inside[codes[node]] = False
+            linked = (apart <= limit) & ratio
+            if sets:
+                inside[codes[node]] = True
+                for i in np.flatnonzero(linked):
+                    other = waiting[i]
+                    shared = int(inside[codes[other]].sum())
+                    linked[i] = 100 * shared >= percent * (sizes[node] + sizes[other] - shared)
+                inside[codes[node]] = False
             roots[waiting[linked]] = root
             queue += waiting[linked].tolist()
             waiting = waiting[~linked]
@@ -131,8 +136,26 @@ def _signatures(docs: DataFrame, words: int, rows: int) -> DataFrame:
     return docs.select("key", F.xxhash64("text").alias("mark"), F.monotonically_increasing_id().alias("row"), sign("text").alias("s")).select("key", "mark", "row", "s.*")
 
 
-def _confirmed(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the nodes of each ``pair`` of blocks, enough to connect all that are linked."""
+def _in_pairs(members: DataFrame, group: str, block: int, spread: float) -> DataFrame:
+    """Adds ``pair``: the pairs of blocks of its ``group`` in which a row of ``members`` takes part.
+
+    The column ``members`` holds the size of the group. Up to ``block``
+    members are one block; more are cut into ``spread`` times the square root
+    of their number, so that both the blocks and their number grow slowly.
+    """
+    blocks = F.when(F.col("members") <= block, 1).otherwise(F.ceil(F.sqrt("members") * spread)).cast("int")
+    cut = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("block")) | (F.col("blocks") == 1))
+    pair = F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")
+    return cut.withColumn("other", F.explode(others)).withColumn("pair", pair).withColumnRenamed(group, "group")
+
+
+def _links(members: DataFrame, percent: int, words: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` between the nodes of each ``pair`` of blocks, enough to connect all that are linked.
+
+    With ``words`` links are confirmed on the shingle sets of ``text``,
+    without it they are all that sketches and sizes do not rule out.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, tuple] = {}
@@ -140,24 +163,27 @@ def _confirmed(members: DataFrame, words: int, percent: int) -> DataFrame:
 
         def close() -> None:
             if len(held) > 1:
-                nodes, sets = list(held), [s for s, _ in held.values()]
-                roots = link(sets, np.stack([np.frombuffer(x, np.uint64) for _, x in held.values()]), percent)
+                nodes, (sizes, sketches, sets) = list(held), zip(*held.values())
+                bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(nodes), -1)
+                roots = link(np.array(sizes), bits, percent, list(sets) if words else None)
                 out.extend((nodes[i], nodes[r]) for i, r in enumerate(roots) if i != r)
             held.clear()
 
         for batch in batches:
-            for group, node, sketch, text in zip(zip(batch["family"], batch["pair"]), batch["node"], batch["sketch"], batch["text"]):
+            texts = batch["text"] if words else batch["node"]
+            for group, node, n, sketch, text in zip(zip(batch["group"], batch["pair"]), batch["node"], batch["n"], batch["sketch"], texts):
                 if group != current:
                     close()
                     current = group
                 if node not in held:
-                    held[node] = (shingle_set(text, words), sketch)
+                    held[node] = (n, sketch, shingle_set(text, words) if words else None)
             yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
             out.clear()
         close()
         yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return members.repartition("family", "pair").sortWithinPartitions("family", "pair", "node").mapInPandas(run, "a long, b long")
+    rows = members.select("group", "pair", "node", "n", "sketch", *["text"] * bool(words))
+    return rows.repartition("group", "pair").sortWithinPartitions("group", "pair", "node").mapInPandas(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,28 +205,18 @@ def near_duplicates(docs: DataFrame, key: str, text: str, words: int = 5, percen
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     signed = written(_signatures(docs, words, rows), "near_duplicates")
     sets = signed.filter("n > 0").groupBy("digest").agg(
-        F.min(F.struct("row", "key", "mark", "sketch", "bands")).alias("first"), F.min("key").alias("low")
+        F.min(F.struct("row", "key", "mark", "n", "sketch", "bands")).alias("first"), F.min("key").alias("low")
     )
     sets = written(sets.select("digest", "low", "first.*").withColumnRenamed("row", "node"), "near_duplicates")
     banded = sets.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("far")).filter("hub < far")
-    links = banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    families = components(links).select("node", F.col("component").alias("family"))
+    crowded = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    met = banded.join(crowded, "band").join(sets.select("node", "n", "sketch"), "node")
+    families = components(_links(_in_pairs(met, "band", BAND_BLOCK, BAND_BLOCK**-0.5), percent))
 
-    sizes = families.groupBy("family").agg(F.count("*").alias("members"))
-    blocks = F.when(F.col("members") <= BLOCK, 1).otherwise(F.ceil(F.sqrt("members") * 0.4)).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("block")) | (F.col("blocks") == 1))
-    pair = F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")
-    members = (
-        sets.select("node", F.col("key").alias("of"), F.col("mark").alias("text_mark"), "sketch")
-        .join(families, "node")
-        .join(sizes.withColumn("blocks", blocks), "family")
-        .withColumn("block", block)
-    )
+    sizes = families.groupBy("component").agg(F.count("*").alias("members"))
+    members = sets.select("node", F.col("key").alias("of"), F.col("mark").alias("text_mark"), "n", "sketch").join(families, "node").join(sizes, "component")
     texts = docs.join(members, F.col("key").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_mark")))
-    texts = texts.withColumn("other", F.explode(others)).select("family", pair.alias("pair"), "node", "sketch", "text")
-    groups = components(_confirmed(texts, words, percent))
+    groups = components(_links(_in_pairs(texts, "component", FAMILY_BLOCK, 0.4), percent, words))
 
     lows = sets.select("node", "low").join(groups, "node").groupBy("component").agg(F.min("low").alias("group_low"))
     joined = groups.join(lows, "component").select("node", "group_low")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from logfold.llm import components as graph
 from logfold.llm import near_duplicates, topk_search
 from logfold.llm.components import components
 
@@ -30,6 +31,25 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(200)}, 500: 500, 501: 500}
 
 
+def test_a_rising_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "written", lambda df, job, write=graph.written: steps.append(job) or write(df, job))
+    links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    assert components(links).filter("component = 0").count() == 1001
+    assert len(steps) <= 16
+
+
+def test_texts_meet_only_where_sketches_are_alike(spark, monkeypatch):
+    """Texts that share a fifth of their words: they meet in bands by chance, but no text is moved."""
+    monkeypatch.setattr(near_duplicates, "band_rows", lambda share: 1)
+    moved = []
+    monkeypatch.setattr(near_duplicates, "_links", lambda m, p, words=None, find=near_duplicates._links: (words and moved.append(m.count())) or find(m, p, words))
+    texts = [" ".join([*(f"common{j}" for j in range(40)), *(f"own{i}x{j}" for j in range(160))]) for i in range(60)]
+    df = spark.createDataFrame([*enumerate(texts), (99, texts[7] + " more")], "doc_id long, text string")
+    groups = near_duplicates.near_duplicates(df, "doc_id", "text").collect()
+    assert {r.doc_id for r in groups if not r.kept} == {99} and moved == [2]
+
+
 def test_groups_equal_pairwise_comparison(spark):
     rng = np.random.default_rng(6)
     word = lambda: "".join(rng.choice(list("abcdefgh"), 5))

@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame. All but the
 last return the columns of ``docs``; ``run`` writes what a stage returns and
 reads it again as the next one's input.
+
+An empty table gives an empty result in every stage. Documents with a null or
+empty text are linked with no other, have nothing to mask and weigh nothing in
+the mix, which leaves them out; packed on their own they are one closing token.
 """
 
 from __future__ import annotations
@@ -35,11 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data in the texts by its kind and brings ``n_chars`` up to date."""
+    """Replaces personal data in the texts by its kind and brings ``n_chars``, where there is one, up to date."""
     found = written(docs.select(F.struct(*docs.columns).alias("doc"), proposals(F.col("text")).alias("spans")), "personal_data")
     text = masked(F.col("doc.text"), F.filter("spans", train(found, "spans").accepts))
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return found.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]).withColumn("n_chars", n_chars)
+    hidden = found.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

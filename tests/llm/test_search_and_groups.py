@@ -24,6 +24,22 @@ def test_top_k_equals_a_full_search(spark):
     assert topk_search.top_k(df.limit(0), "vec_id", "v", F.lit(True)).count() == 0
 
 
+def test_queries_skip_regions_out_of_reach(spark, monkeypatch):
+    """Vectors made up in 16 tight clusters: results equal a full search though most regions are skipped."""
+    monkeypatch.setattr(topk_search, "PART", 100)
+    sent = []
+    monkeypatch.setattr(topk_search, "_reached", lambda *a, find=topk_search._reached: sent.append(find(*a)) or sent[0])
+    rng = np.random.default_rng(8)
+    centres = np.linalg.qr(rng.normal(0, 1, (16, 16)))[0]
+    x = centres[np.arange(1600) % 16] + rng.normal(0, 0.01, (1600, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, v array<double>")
+    got = topk_search.top_k(df, "vec_id", "v", F.col("vec_id") % 50 == 0, k=5).collect()
+    whole = np.floor(1024 * x).astype(int)
+    expected = [(q, n, i, int(whole[q] @ whole[i])) for q in range(0, 1600, 50) for n, i in enumerate(sorted((i for i in range(1600) if i != q), key=lambda i: (-(whole[q] @ whole[i]), i))[:5], 1)]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    assert sent[0].count() < 0.3 * 32 * 16
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(4).permutation(200).tolist()
     links = [(a, b) for a, b in zip(order, order[1:])] + [(500, 501), (501, 500), (502, 502)]

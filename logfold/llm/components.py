@@ -17,7 +17,7 @@ def _to_ends(merged: DataFrame) -> DataFrame:
     """Points every ``old`` node at the end of its way over ``new`` nodes, doubling the stride each time."""
     while True:
         ahead = merged.select(F.col("old").alias("new"), F.col("new").alias("next"))
-        jumped = merged.join(ahead, "new", "left").select("old", F.coalesce("next", "new").alias("new"), F.col("next").isNotNull().alias("moved"))
+        jumped = merged.join(ahead.hint("merge"), "new", "left").select("old", F.coalesce("next", "new").alias("new"), F.col("next").isNotNull().alias("moved"))
         jumped = written(jumped, "components")
         merged = jumped.select("old", "new")
         if jumped.filter("moved").isEmpty():
@@ -32,15 +32,17 @@ def components(links: DataFrame) -> DataFrame:
     these pointers end; links are carried over to the nodes that remain. Two
     rounds at least halve the nodes with links, and a chain of pointers is
     followed in steps that double, so long chains take few steps too.
-    Tables are written between steps, which keeps plans short.
+    Tables are written between steps, which keeps plans short. Joins merge
+    sorted rows: these tables grow with the graph, but compress so well that
+    Spark would take them for small and broadcast them from the driver.
     """
     links = written(_tidy(links), "components")
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         merged = _to_ends(written(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")), "components"))
-        labels = labels.join(merged, F.col("component") == F.col("old"), "left")
+        labels = labels.join(merged.hint("merge"), F.col("component") == F.col("old"), "left")
         labels = written(labels.select("node", F.coalesce("new", "component").alias("component")), "components")
-        links = links.join(merged, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b").distinct()
-        links = links.join(merged, F.col("b") == F.col("old"), "left").select("a", F.coalesce("new", "b").alias("b"))
+        links = links.join(merged.hint("merge"), F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b").distinct()
+        links = links.join(merged.hint("merge"), F.col("b") == F.col("old"), "left").select("a", F.coalesce("new", "b").alias("b"))
         links = written(_tidy(links), "components")
     return labels

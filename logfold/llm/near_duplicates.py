@@ -10,6 +10,9 @@ texts brought together, to confirm links on their full sets.
 Large bands and families are cut into blocks that meet in pairs, each pair a
 task of its own, and a node already linked to a group is not compared again, so
 near copies cost about one comparison per member, not one per pair.
+
+All joins merge sorted rows. Every table here grows with the documents, and the
+driver, through which a broadcast would go, need not hold any of them.
 """
 
 from __future__ import annotations
@@ -210,18 +213,19 @@ def near_duplicates(docs: DataFrame, key: str, text: str, words: int = 5, percen
     sets = written(sets.select("digest", "low", "first.*").withColumnRenamed("row", "node"), "near_duplicates")
     banded = sets.select("node", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
-    met = banded.join(crowded, "band").join(sets.select("node", "n", "sketch"), "node")
+    met = banded.join(crowded.hint("merge"), "band").join(sets.select("node", "n", "sketch").hint("merge"), "node")
     families = components(_links(_in_pairs(met, "band", BAND_BLOCK, BAND_BLOCK**-0.5), percent))
 
     sizes = families.groupBy("component").agg(F.count("*").alias("members"))
-    members = sets.select("node", F.col("key").alias("of"), F.col("mark").alias("text_mark"), "n", "sketch").join(families, "node").join(sizes, "component")
-    texts = docs.join(members, F.col("key").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_mark")))
+    members = sets.select("node", F.col("key").alias("of"), F.col("mark").alias("text_mark"), "n", "sketch")
+    members = members.join(families.hint("merge"), "node").join(sizes.hint("merge"), "component")
+    texts = docs.join(members.hint("merge"), F.col("key").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_mark")))
     groups = components(_links(_in_pairs(texts, "component", FAMILY_BLOCK, 0.4), percent, words))
 
-    lows = sets.select("node", "low").join(groups, "node").groupBy("component").agg(F.min("low").alias("group_low"))
-    joined = groups.join(lows, "component").select("node", "group_low")
-    found = sets.join(joined, "node", "left").select("digest", F.coalesce("group_low", "low").alias("component_id"))
-    own = signed.select("key", "n", "digest", "mark").join(found, "digest", "left")
+    lows = sets.select("node", "low").join(groups.hint("merge"), "node").groupBy("component").agg(F.min("low").alias("group_low"))
+    joined = groups.join(lows.hint("merge"), "component").select("node", "group_low")
+    found = sets.join(joined.hint("merge"), "node", "left").select("digest", F.coalesce("group_low", "low").alias("component_id"))
+    own = signed.select("key", "n", "digest", "mark").join(found.hint("merge"), "digest", "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key"))
     return own.select(
         F.col("key").alias(key),

@@ -93,3 +93,14 @@ def test_groups_equal_pairwise_comparison(spark):
     expected = [(k, len(s), smallest[g], k == smallest[g]) for (k, _), s, g in zip(rows, shingles, low)]
     assert sorted(((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got), key=repr) == sorted(expected, key=repr)
     assert near_duplicates.near_duplicates(df.limit(0), "doc_id", "text").count() == 0
+
+
+def test_tables_of_documents_are_never_broadcast(spark, monkeypatch, capsys):
+    for module in (graph, near_duplicates):
+        monkeypatch.setattr(module, "written", lambda df, job, write=module.written: df.explain() or write(df, job))
+    texts = [" ".join(f"word{i // 3}x{j}" for j in range(50)) + f" {i}" for i in range(30)]
+    groups = near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "doc_id", "text")
+    groups.explain()
+    plans = capsys.readouterr().out
+    assert groups.filter("kept").count() == 10
+    assert plans.count("SortMergeJoin") > 5 and "Broadcast" not in plans

@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     kept = near_duplicates(docs, "doc_id", "text").filter("kept").select(F.col("doc_id").alias("id"), F.col("mark").alias("of")).distinct()
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("of"))
     same = rows["id"].eqNullSafe(kept["id"]) & (rows["of"] == kept["of"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "of"]).select("doc.*")
+    return rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["id", "of"]).select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -60,3 +60,9 @@ def test_every_document_is_packed(spark, odd):
 def test_stages_take_empty_tables(spark, odd):
     for _, stage in stages.STAGES[1:]:
         assert stage(spark, odd.limit(0), "").count() == 0
+
+
+def test_kept_documents_are_not_broadcast(spark, odd, capsys):
+    stages.drop_near_duplicates(spark, odd, "").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

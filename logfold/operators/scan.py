@@ -118,7 +118,9 @@ def running_aggregate(
         sums = {n: F.lag(r.column).over(earlier) if r.kind == "previous" else _within(r).over(before) for n, r in prefixes.items()}
         prefix = totals.select(*part, *[c.alias(n) for n, c in sums.items()])
 
-    joined = detail.join(prefix, on=part, how="inner")
+    # Merged, since there can be nearly as many buckets as records, more than
+    # the driver could hold for a broadcast. The records are in place for it.
+    joined = detail.join(prefix.hint("merge"), on=part, how="inner")
     out = {}
     for n, r in aggs.items():
         if r.kind == "previous":

@@ -27,3 +27,11 @@ def test_levels_of_narrow_buckets_change_nothing(spark, monkeypatch, levels):
         expected.append((part, offset, len(earlier) + 1, sum(now), max(now, default=None), min(numbers, default=None), earlier[-1][1] if earlier else None))
         earlier.append((x, group))
     assert [tuple(r) for r in got.orderBy("partition", "offset").select("partition", "offset", *aggs).collect()] == expected
+
+
+def test_bucket_totals_are_merged_with_the_records(spark, capsys):
+    """Even those of few records: their size on disk says little about how many there are."""
+    log = spark.range(100).selectExpr("0 AS partition", "id AS offset", "id % 3 AS key")
+    running_aggregate(log, ["key"], ["partition", "offset"], {"n": Running("count")}).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -168,6 +168,12 @@ def test_late_records(spark, odd_dir, odd_records):
     assert sorted(tuple(r) for r in rows) == sorted(expected)
 
 
+def test_late_records_need_no_broadcast(spark, odd_dir, capsys):
+    bb.late_records(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stream_variants_equal_batch(spark, odd_dir, odd_records):
     bal, changelog, _ = brute.bank_job(odd_records)
     for f in (bb.bank_balance_stream, bb.bank_balance_exactly_once):

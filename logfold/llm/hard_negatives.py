@@ -4,8 +4,8 @@ Every vector is stored with its norm and its angles to a few reference
 directions. By the triangle inequality two vectors' angle lies between the
 difference and the sum of their angles to any reference, so stored angles and
 norms bound an inner product without computing it. Rows are kept in cells, by
-their nearest reference. An anchor visits only cells, blocks of a cell and rows
-whose bounds overlap the scores it looks for; only those are scored, in whole
+their nearest reference. An anchor visits only cells and blocks of a cell whose
+bounds overlap the scores it looks for; only their rows are scored, in whole
 numbers.
 
 The scores looked for are known early: an anchor's own cell gives a lower bound
@@ -23,8 +23,8 @@ from logfold.llm.common import written
 
 #: Reference directions, and rows from which they are chosen.
 REFERENCES, SAMPLE = 32, 2000
-#: Rows per block, and rows of a cell and anchors that meet in one task.
-BLOCK, PART, ANCHORS = 64, 8192, 16384
+#: Rows per block, rows of a cell and anchors that meet in one task, and anchors scored together.
+BLOCK, PART, ANCHORS, TOGETHER = 512, 16384, 16384, 256
 #: What rounding may add to an angle, in radians, and to a score, as a share of the norms.
 ANGLE_SLACK, SCORE_SLACK = 1e-6, 1e-9
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -105,36 +105,50 @@ class Cells:
 
 def whole_products(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Exact inner products of rows of whole numbers, held within the range of a long."""
-    if q.shape[1] * np.abs(q).max(initial=0) * np.abs(x).max(initial=0) < 2**53:
+    largest = q.shape[1] * np.abs(q).max(initial=0) * np.abs(x).max(initial=0)
+    if largest < 2**24:
+        return (q.astype(np.float32) @ x.T.astype(np.float32)).astype(np.int64)
+    if largest < 2**53:
         return (q @ x.T).astype(np.int64)
     exact = np.array([[int(v) for v in row] for row in q], object).dot(np.array([[int(v) for v in row] for row in x], object).T)
     return np.clip(exact, LEAST, MOST).astype(np.int64)
 
 
 def search_part(data: pd.DataFrame, asked: pd.DataFrame, same: bool, k: int) -> list[tuple]:
-    """For each wish (a range of scores) of each anchor its ``k`` best rows of the same label, or of other labels."""
+    """For each wish (a range of scores) of each anchor its ``k`` best rows of the same label, or of other labels.
+
+    Where a block's bounds reach a wish, all its rows are scored: that costs
+    less than bounds for single rows.
+    """
     x, angles, norm, rows, keys, labels = (np.stack(data[c].to_list()) for c in ("x", "angles", "norm", "row", "key", "code"))
-    q, q_angles, q_norm, anchors, q_labels = (np.stack(asked[c].to_list()) for c in ("x", "angles", "norm", "row", "code"))
-    least, most = np.array([min(w) for w in asked["low"]]), np.array([max(w) for w in asked["high"]])
-    scores, fits = np.zeros((len(q), len(x)), np.int64), np.zeros((len(q), len(x)), bool)
-    for start in range(0, len(x), BLOCK):
-        b = slice(start, start + BLOCK)
-        low, high = score_bounds(q_norm, q_angles, norm[b].min(), norm[b].max(), angles[b].min(axis=0), angles[b].max(axis=0))
-        near = np.flatnonzero((high >= least) & (low <= most))
-        if not len(near):
-            continue
-        low, high = score_bounds(q_norm[near, None], q_angles[near, None], norm[b], norm[b], angles[b], angles[b])
-        open_ = (high >= least[near, None]) & (low <= most[near, None]) & ((q_labels[near, None] == labels[b]) == same)
-        some = start + np.flatnonzero(open_.any(axis=0))
-        scores[np.ix_(near, some)] = whole_products(q[near], x[some])
-        fits[near, b] = open_ & (anchors[near, None] != rows[b])
+    all_q, all_angles, all_norms, all_anchors, all_labels = (np.stack(asked[c].to_list()) for c in ("x", "angles", "norm", "row", "code"))
+    wishes = list(zip(asked["low"], asked["high"]))
+    ties = np.empty(len(x), np.int64)
+    ties[np.lexsort((rows, keys))] = np.arange(len(x))
+    starts = np.arange(0, len(x), BLOCK)
+    ranges = [f.reduceat(of, starts, axis=0) for of in (norm, angles) for f in (np.minimum, np.maximum)]
     out = []
-    for i, (lows, highs) in enumerate(zip(asked["low"], asked["high"])):
-        at = np.flatnonzero(fits[i] & (scores[i] >= least[i]) & (scores[i] <= most[i]))
-        at = at[np.lexsort((rows[at], keys[at], ~scores[i, at]))]
-        for wish, (low, high) in enumerate(zip(lows, highs)):
-            top = at[(scores[i, at] >= low) & (scores[i, at] <= high)][:k]
-            out += [(anchors[i], wish, rows[t], keys[t], scores[i, t]) for t in top]
+    for first in range(0, len(all_q), TOGETHER):
+        some = slice(first, first + TOGETHER)
+        q, anchors, q_labels = all_q[some], all_anchors[some], all_labels[some]
+        least, most = (np.array([f(w[i]) for w in wishes[some]])[:, None] for i, f in enumerate((min, max)))
+        low, high = score_bounds(all_norms[some, None], all_angles[some, None], *ranges)
+        reached = (high >= least) & (low <= most)
+        scores, fits = np.zeros((len(q), len(x)), np.int64), np.zeros((len(q), len(x)), bool)
+        for start, near in zip(starts, reached.T):
+            if near.any():
+                b = slice(start, start + BLOCK)
+                found = whole_products(q[near], x[b])
+                scores[near, b] = found
+                fits[near, b] = (found >= least[near]) & (found <= most[near]) & ((q_labels[near, None] == labels[b]) == same)
+        for i, (lows, highs) in enumerate(wishes[some]):
+            at = np.flatnonzero(fits[i])
+            at = at[rows[at] != anchors[i]]
+            at = at[np.lexsort((ties[at], ~scores[i, at]))]
+            falling = ~scores[i, at]
+            for wish, (low, high) in enumerate(zip(lows, highs)):
+                begin, end = np.searchsorted(falling, ~np.int64(high)), np.searchsorted(falling, ~np.int64(low), "right")
+                out += [(anchors[i], wish, rows[t], keys[t], scores[i, t]) for t in at[begin : min(end, begin + k)]]
     return out
 
 
@@ -181,8 +195,7 @@ class Index:
                 codes = pd.factorize(pd.concat([data["label"], asked["label"]]))[0]
                 data, asked = data.assign(code=codes[: len(data)]), asked.assign(code=codes[len(data) :])
                 data = data.iloc[np.argsort(data["angles"].map(min), kind="stable")]
-                for i in range(0, len(asked), 256):
-                    out += search_part(data, asked.iloc[i : i + 256], same, k)
+                out = search_part(data, asked, same, k)
             return pd.DataFrame(out, columns=["anchor", "wish", "row", "key", "score"])
 
         group = F.floor(F.col("part") * self.groups / max(1, int(cells.parts.sum()))).cast("int")

@@ -1,6 +1,7 @@
 """Hard negatives against a comparison of all vectors."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,22 @@ def test_bounds_hold_for_scores_of_any_size():
     assert ((low <= scores) & (scores <= high)).all()
     huge = np.array([[2.0**60, 2.0**60, 1.0]])
     assert hard.whole_products(huge, np.array([[1.0, -1.0, 3.0], [2.0**60, 0, 0]])).tolist() == [[3, 2**63 - 1]]
+
+
+def test_rows_are_scored_without_bounds_of_their_own(monkeypatch):
+    """Vectors in all directions, where bounds exclude next to nothing: they are only taken for blocks."""
+    taken = []
+    monkeypatch.setattr(hard, "score_bounds", lambda *a, find=hard.score_bounds: taken.append(find(*a)) or taken[-1])
+    rng = np.random.default_rng(9)
+    x = np.floor(rng.normal(0, 99, (1500, 24)))
+    norms, angles = hard.norms_and_angles(x, x[:8])
+    data = pd.DataFrame({"x": list(x), "angles": list(angles), "norm": norms, "row": range(1500), "key": range(1500), "code": np.arange(1500) % 4})
+    asked = data[:300].assign(low=[[0, -500]] * 300, high=[[9000, 500]] * 300)
+    got = hard.search_part(data, asked, False, 2)
+    expected = []
+    for i, scores in enumerate(x[:300] @ x.T):
+        for wish, (low, high) in enumerate([(0, 9000), (-500, 500)]):
+            fits = sorted((-s, j) for j, s in enumerate(scores) if j % 4 != i % 4 and low <= s <= high)
+            expected += [(i, wish, j, j, -s) for s, j in fits[:2]]
+    assert got == expected
+    assert sum(low.size for low, _ in taken) < 300 * 1500 / 100

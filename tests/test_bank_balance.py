@@ -168,8 +168,8 @@ def test_late_records(spark, odd_dir, odd_records):
     assert sorted(tuple(r) for r in rows) == sorted(expected)
 
 
-def test_late_records_need_no_broadcast(spark, odd_dir, capsys):
-    bb.late_records(spark, odd_dir).explain()
+def test_late_records_need_no_broadcast(spark, capsys):
+    bb.late_txns(spark.range(9).selectExpr("0 AS partition", "id AS offset", "'a' AS account", "-id AS time_ms")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 

@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logfold.operators.scan import DEFAULT_BUCKET_WIDTH
+#: Offsets per run: at most so many records in one pandas call.
+RUN_WIDTH = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ RUN = ("_run_part", "_run_block")
 
 
 def partial_states(
-    df: DataFrame, key: str, order: list[str], fold: KeyedFold, bucket_width: int = DEFAULT_BUCKET_WIDTH
+    df: DataFrame, key: str, order: list[str], fold: KeyedFold, bucket_width: int = RUN_WIDTH
 ) -> DataFrame:
     """Folds every bucket of the log on its own: per key and bucket a partial state, with the ``RUN`` columns."""
     part_type = df.schema[order[0]].dataType.simpleString()
@@ -116,7 +117,7 @@ def fold_by_key(
     key: str,
     order: list[str],
     fold: KeyedFold,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int = RUN_WIDTH,
 ) -> DataFrame:
     """Applies ``fold`` to each key's records in ``order``.
 

@@ -26,8 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 16
-#: Buckets of one level in a bucket of the next, and levels of buckets: enough for 2**40 offsets a partition.
+#: Offsets per bucket: at most so many records of one key in a task. Logs have gaps, and narrow buckets
+#: would hold so few records of most keys that their totals were as many as the records.
+DEFAULT_BUCKET_WIDTH = 1 << 20
+#: Buckets of one level in a bucket of the next, and levels of buckets: enough for 2**44 offsets a partition.
 FAN_OUT = 1 << 12
 LEVELS = 2
 

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logfold.operators.fold import RUN, KeyedFold, combine_states, partial_states
-from logfold.operators.scan import DEFAULT_BUCKET_WIDTH
+from logfold.operators.fold import RUN, RUN_WIDTH, KeyedFold, combine_states, partial_states
 from logfold.streaming.changelog import kept
 from logfold.streaming.tables import KeyedTable
 
@@ -25,7 +24,7 @@ class RunningFold:
     ``finish_states(table.read(...))`` gives the results.
     """
 
-    def __init__(self, table: KeyedTable, order: list[str], fold: KeyedFold, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> None:
+    def __init__(self, table: KeyedTable, order: list[str], fold: KeyedFold, bucket_width: int = RUN_WIDTH) -> None:
         self.table, self.order, self.fold, self.bucket_width = table, order, fold, bucket_width
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ nearest ones are averaged by similarity.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
@@ -106,6 +106,10 @@ def fit(
     scored text constant, however many labels there are. Rows of ``labels``
     without a key or label are left out, and of contradicting labels the
     lower holds. A null text counts as empty.
+
+    The features, most of them 0, reach the driver compressed and are
+    unpacked a block at a time. Those that no labelled text has are left out
+    of the search for directions, which takes memory by their square.
     """
     chosen = labels.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).cast("double").alias("label"))
     chosen = chosen.filter("label IS NOT NULL").orderBy(F.xxhash64(key), key).limit(max_labelled)
@@ -114,19 +118,33 @@ def fit(
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([row.tobytes() for row in _features(texts.tolist())])
 
+    @F.pandas_udf("binary")
+    def packed(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: compress(row, 1))
+
+    def unpacked(rows: np.ndarray) -> np.ndarray:
+        return np.stack([np.frombuffer(decompress(row), np.float32) for row in rows])
+
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = docs.select(F.col(key), content.alias("text")).join(F.broadcast(chosen), key)
     rows = texts.select(key, "label", features("text").alias("features")).groupBy(key).agg(F.min(F.struct("features", "label")).alias("row"))
-    rows = rows.orderBy(key).select("row.*").toPandas()
+    rows = rows.orderBy(key).select(packed("row.features").alias("features"), "row.label").toPandas()
     if not len(rows):
         return NeighbourModel(np.zeros((1, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
-    x = np.stack([np.frombuffer(row, np.float32) for row in rows.pop("features")])
-    rarity = np.log1p(len(x) / (1 + (x > 0).sum(axis=0)))
-    products = sum((part * rarity).T @ (part * rarity) for part in np.array_split(x, 1 + len(x) // 512))
+    blocks = np.array_split(rows["features"].to_numpy(), 1 + len(rows) // 512)
+    having = sum((unpacked(block) > 0).sum(axis=0) for block in blocks)
+    used = np.flatnonzero(having)
+    rarity = np.log1p(len(rows) / (1 + having[used]))
+    products = np.zeros((len(used), len(used)))
+    for block in blocks:
+        weighted = unpacked(block)[:, used] * rarity
+        products += weighted.T @ weighted
     values, vectors = np.linalg.eigh(products)
-    weights = (rarity[:, None] * vectors[:, np.argsort(-values)[:directions]]).astype(np.float32)
-    model = NeighbourModel(weights, np.zeros((0, 1), np.float32), rows["label"].to_numpy(np.float32), neighbours)
-    model.vectors = model.project(x)
+    main = np.argsort(-values)[:directions]
+    weights = np.zeros((len(having), len(main)), np.float32)
+    weights[used] = rarity[:, None] * vectors[:, main]
+    model = NeighbourModel(weights, np.zeros((0, len(main)), np.float32), rows["label"].to_numpy(np.float32), neighbours)
+    model.vectors = np.concatenate([model.project(unpacked(block)) for block in blocks])
     return model
 
 

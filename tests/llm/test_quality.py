@@ -1,6 +1,7 @@
 """Quality classifier and controlled rules."""
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,6 +42,25 @@ def test_texts_that_differ_in_wording_alone_are_told_apart(spark):
     assert all((r.score >= 0.7) == (r.quality == 1) for r in scored)
 
 
+def test_fitting_takes_little_memory_of_the_driver(spark):
+    docs = corpus(spark, 4000)
+    neighbour_quality.fit_quality(docs, docs.filter("doc_id < 100"))
+    tracemalloc.start()
+    try:
+        model = neighbour_quality.fit_quality(docs, docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.labels) > 2500 and peak < 50e6
+
+
+def test_texts_without_words_say_nothing(spark):
+    docs = spark.createDataFrame([(i, "", i % 2) for i in range(1, 9)], "doc_id long, text string, quality int")
+    model = neighbour_quality.fit_quality(docs, docs)
+    scores = docs.select(neighbour_quality.score(spark, model, F.lit("a few words"))).collect()
+    assert {r[0] for r in scores} == {float(model.labels.mean())}
+
+
 def test_documents_are_kept_if_no_label_is_usable(spark, tmp_path):
     docs = corpus(spark, 40)
     for name, labels in (("empty", docs.limit(0)), ("unlabelled", docs.withColumn("quality", F.lit(None).cast("int")))):
